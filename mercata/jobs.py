@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercata.plans import gold
+from mercata.plans import analytics, audits, gold, rejections
+from mercata.plans.commerce import ENTITIES
 from mercata.plans.silver import Silver
 from mercata.sources.bronze import BronzeFolder
 
@@ -101,3 +102,221 @@ def payment_success_rate(spark: SparkSession, folder: str) -> DataFrame:
 def shipment_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Shipments by status, mean delivery hours and delivery rate per day, country and carrier."""
     return gold.shipment_delivery_summary(silver_of(spark, folder).shipments)
+
+
+def marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return gold.build_marts(silver_of(spark, folder))
+
+
+# Audits and accounting ------------------------------------------------------
+
+
+def _latest(spark: SparkSession, folder: str) -> audits.LatestBronze:
+    return audits.LatestBronze(BronzeFolder(spark, folder).__getitem__)
+
+
+def audit_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest landed child rows whose parent id is missing, for the five foreign keys."""
+    return audits.orphans(_latest(spark, folder))
+
+
+def audit_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest landed lines and orders whose money identities fail."""
+    return audits.arithmetic(_latest(spark, folder))
+
+
+def audit_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest landed orders whose subtotal differs from their line sum."""
+    return audits.subtotals(_latest(spark, folder))
+
+
+def audit_chronology(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments and shipments before their order, deliveries before shipment."""
+    return audits.chronology(_latest(spark, folder))
+
+
+def audit_duplicate_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails used by more than one landed customer id."""
+    return audits.duplicate_emails(_latest(spark, folder))
+
+
+def audit_payment_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment attempts against bounds relative to the number of orders."""
+    return audits.payment_volume(_latest(spark, folder))
+
+
+def audit_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver tables against their declared types, non-null columns and keys."""
+    s = silver_of(spark, folder)
+    return audits.contract_audit({e: s.table(e) for e in ENTITIES})
+
+
+def audit_orders_before_signup(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver orders placed before their customer's signup date."""
+    s = silver_of(spark, folder)
+    return audits.orders_before_signup(s.orders, s.customers)
+
+
+def layer_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows and ids against silver rows per entity."""
+    s = silver_of(spark, folder)
+    return audits.layer_row_reconciliation(s.bronze, s)
+
+
+def silver_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bronze row that misses silver, with the stage and rule that removed it."""
+    return rejections.silver_rejections(silver_of(spark, folder))
+
+
+def gold_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each of the six marts."""
+    return audits.row_counts(marts(spark, folder))
+
+
+def gold_null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs in the key and measure columns of each mart."""
+    return audits.null_counts(marts(spark, folder), audits.GOLD_NULL_COLUMNS)
+
+
+def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs, blanks and distinct values of every column of the six bronze tables."""
+    bronze = BronzeFolder(spark, folder)
+    return audits.column_profile({f"bronze_{e}": bronze[e] for e in ENTITIES})
+
+
+# Analytics ------------------------------------------------------------------
+
+
+def monthly_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders and customers by year, month and country, with subtotals."""
+    s = silver_of(spark, folder)
+    return analytics.monthly_revenue_rollup(s.orders, s.customers)
+
+
+def category_country_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Line revenue and units by category and country with every subtotal combination."""
+    s = silver_of(spark, folder)
+    return analytics.category_country_cube(s.order_items, s.orders, s.products, s.customers)
+
+
+def payment_method_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily paid amount per payment method, one column per method."""
+    return analytics.payment_method_pivot(silver_of(spark, folder).payments)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retention of cohorts by month of first completed order."""
+    return analytics.customer_cohort_retention(silver_of(spark, folder).orders)
+
+
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary scores 1 to 5 per customer."""
+    return analytics.rfm_scores(silver_of(spark, folder).orders)
+
+
+def repeat_purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours between consecutive completed orders of each customer."""
+    return analytics.repeat_purchase_intervals(silver_of(spark, folder).orders)
+
+
+def running_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue on a gap-free calendar with running and trailing seven-day sums."""
+    return analytics.daily_series(daily_revenue(spark, folder))
+
+
+def daily_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's revenue scored against the previous four weeks."""
+    return analytics.daily_revenue_anomalies(running_revenue(spark, folder))
+
+
+def category_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue, discounts, cost and margin per product category."""
+    s = silver_of(spark, folder)
+    return analytics.category_margin(s.order_items, s.orders, s.products)
+
+
+def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly share of orders completed, pending and cancelled."""
+    return analytics.order_status_funnel(silver_of(spark, folder).orders)
+
+
+def first_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """New customers per month and country by their first completed order."""
+    s = silver_of(spark, folder)
+    return analytics.first_orders_by_month(s.orders, s.customers)
+
+
+def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buying customers per day (HyperLogLog++)."""
+    return analytics.approx_daily_distinct_customers(silver_of(spark, folder).orders)
+
+
+def approx_delivery_hours_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate delivery-hour percentiles per carrier."""
+    return analytics.approx_delivery_hours_quantiles(silver_of(spark, folder).shipments)
+
+
+def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products on at least one percent of all order lines."""
+    return analytics.heavy_hitter_products(silver_of(spark, folder).order_items)
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate order-value percentiles per customer country."""
+    s = silver_of(spark, folder)
+    return analytics.approx_order_value_quantiles(s.orders, s.customers)
+
+
+def order_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's total against what its paid attempts collected."""
+    s = silver_of(spark, folder)
+    return analytics.order_payment_reconciliation(s.orders, s.payments)
+
+
+def payment_retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """First against last attempt for orders paid in several attempts."""
+    return analytics.payment_retry_outcomes(silver_of(spark, folder).payments)
+
+
+def shipments_before_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shipment with its order's payment state as of the ship time."""
+    s = silver_of(spark, folder)
+    return analytics.shipments_before_payment(s.shipments, s.payments)
+
+
+def carrier_sla(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly on-time delivery per carrier and destination."""
+    return analytics.carrier_sla(silver_of(spark, folder).shipments)
+
+
+def shipping_country_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments sent to a country other than the customer's."""
+    s = silver_of(spark, folder)
+    return analytics.shipping_country_mismatch(s.shipments, s.orders, s.customers)
+
+
+def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Top five revenue ranks of products within each category."""
+    s = silver_of(spark, folder)
+    return analytics.top_products_per_category(s.order_items, s.orders, s.products)
+
+
+def reprice_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders repriced from their lines and customer country, flagged when they disagree."""
+    s = silver_of(spark, folder)
+    return analytics.reprice_orders(s.orders, s.order_items, s.customers)
+
+
+def top10_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers with the highest lifetime revenue."""
+    return analytics.top_customers(customer_revenue(spark, folder))
+
+
+def daily_revenue_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole daily revenue mart in date order, as charted."""
+    return daily_revenue(spark, folder).drop("_processed_timestamp").orderBy("order_date", "currency")
+
+
+def bronze_orders_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Any 20 rows of the bronze orders table."""
+    return BronzeFolder(spark, folder)["orders"].limit(20)
