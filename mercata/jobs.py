@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercata.plans import analytics, audits, gold, rejections
+from mercata.plans import analytics, audits, cdc, gold, rejections
 from mercata.plans.commerce import ENTITIES
 from mercata.plans.silver import Silver
 from mercata.sources.bronze import BronzeFolder
@@ -320,3 +320,35 @@ def daily_revenue_series(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_orders_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Any 20 rows of the bronze orders table."""
     return BronzeFolder(spark, folder)["orders"].limit(20)
+
+
+# Change feed ----------------------------------------------------------------
+
+
+def order_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return BronzeFolder(spark, folder).table("ops_order_changes")
+
+
+def cdc_merge_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Current state of operational orders rebuilt from the change feed."""
+    return cdc.merge_orders(order_changes(spark, folder))
+
+
+def cdc_state_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Operational orders as they stood on 2025-07-01 00:00 UTC."""
+    return cdc.state_as_of(order_changes(spark, folder))
+
+
+def cdc_order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Version history of each operational order with validity intervals."""
+    return cdc.order_history(order_changes(spark, folder))
+
+
+def cdc_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and mean durations of status transitions of operational orders."""
+    return cdc.status_transitions(order_changes(spark, folder))
+
+
+def cdc_capture_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly change-capture health: changes, redeliveries and lag."""
+    return cdc.capture_lag(order_changes(spark, folder))

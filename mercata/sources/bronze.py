@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, TimestampNTZType, TimestampType
 
 from mercata.session import pin_utc
 
@@ -15,14 +15,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _with_zone(t: DataType) -> DataType:
+    if isinstance(t, TimestampNTZType):
+        return TimestampType()
+    if isinstance(t, StructType):
+        return StructType([StructField(f.name, _with_zone(f.dataType), f.nullable) for f in t.fields])
+    if isinstance(t, ArrayType):
+        return ArrayType(_with_zone(t.elementType), t.containsNull)
+    if isinstance(t, MapType):
+        return MapType(_with_zone(t.keyType), _with_zone(t.valueType), t.valueContainsNull)
+    return t
+
+
 def as_utc_timestamps(df: DataFrame) -> DataFrame:
-    """Zone-less timestamps (meant as UTC) become session timestamps; the session zone is UTC."""
+    """Zone-less timestamps (meant as UTC), nested ones included, become session timestamps.
+
+    The session zone is pinned to UTC, so wall-clock values are unchanged.
+    """
     cols = []
     for f in df.schema.fields:
-        if isinstance(f.dataType, TimestampNTZType):
-            cols.append(F.col(f.name).cast("timestamp").alias(f.name))
+        target = _with_zone(f.dataType)
+        if target != f.dataType:
+            cols.append(F.col(f"`{f.name}`").cast(target).alias(f.name))
         else:
-            cols.append(F.col(f.name))
+            cols.append(F.col(f"`{f.name}`"))
     return df.select(*cols)
 
 
