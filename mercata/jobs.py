@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercata.plans import analytics, audits, cdc, gold, rejections
-from mercata.plans.commerce import ENTITIES
+from mercata.plans import analytics, audits, cdc, gold, refresh, rejections
+from mercata.plans.commerce import CONTRACTS, ENTITIES
 from mercata.plans.silver import Silver
+from mercata.session import new_work_dir
 from mercata.sources.bronze import BronzeFolder
+from mercata.sources.csv import read_raw_csv, write_csv
 
 
 def silver_of(spark: SparkSession, folder: str, compat: bool = False) -> Silver:
@@ -352,3 +354,48 @@ def cdc_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def cdc_capture_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly change-capture health: changes, redeliveries and lag."""
     return cdc.capture_lag(order_changes(spark, folder))
+
+
+# Storage, SQL and incremental loads -----------------------------------------
+
+#: Default ad-hoc statement: landed orders per normalised status.
+ADHOC_DEFAULT_SQL = (
+    "SELECT lower(trim(order_status)) AS order_status, count(*) AS orders "
+    "FROM bronze_orders GROUP BY lower(trim(order_status))"
+)
+
+
+def register_views(spark: SparkSession, folder: str) -> list[str]:
+    """Register bronze_*, silver_* and gold_* temporary views over a folder's landed tables."""
+    bronze = BronzeFolder(spark, folder)
+    s = silver_of(spark, folder)
+    names = []
+    for e in ENTITIES:
+        bronze[e].createOrReplaceTempView(f"bronze_{e}")
+        s.table(e).createOrReplaceTempView(f"silver_{e}")
+        names += [f"bronze_{e}", f"silver_{e}"]
+    for name, df in gold.build_marts(s).items():
+        df.createOrReplaceTempView(f"gold_{name}")
+        names.append(f"gold_{name}")
+    return names
+
+
+def adhoc_sql(spark: SparkSession, folder: str, text: str = ADHOC_DEFAULT_SQL) -> DataFrame:
+    """Run a user's SQL text against the bronze, silver and gold tables of a folder."""
+    register_views(spark, folder)
+    return spark.sql(text)
+
+
+def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export bronze products as headered CSV below the shared folder and read it back as text."""
+    data = BronzeFolder(spark, folder)["products"].select(*CONTRACTS["products"].columns)
+    path = new_work_dir(spark, "csv-export")
+    write_csv(data, path)
+    return read_raw_csv(spark, path, CONTRACTS["products"].columns)
+
+
+def incremental_silver_orders(spark: SparkSession, folder: str, loads_per_merge: int = 1) -> DataFrame:
+    """Silver orders built from loads up to 2025-01-01 and then merged batch by batch."""
+    s = silver_of(spark, folder)
+    inc = refresh.IncrementalOrders(spark, new_work_dir(spark, "silver-orders"), s.customers)
+    return inc.run(s.bronze("orders"), loads_per_merge=loads_per_merge)
