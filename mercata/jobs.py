@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercata.plans import analytics, audits, cdc, gold, refresh, rejections
 from mercata.plans.commerce import CONTRACTS, ENTITIES
-from mercata.plans.silver import Silver
+from mercata.plans.commerce import CUSTOMERS
+from mercata.plans.silver import Silver, conform_rows
 from mercata.session import new_work_dir
 from mercata.sources.bronze import BronzeFolder
 from mercata.sources.csv import read_raw_csv, write_csv
@@ -399,3 +400,24 @@ def incremental_silver_orders(spark: SparkSession, folder: str, loads_per_merge:
     s = silver_of(spark, folder)
     inc = refresh.IncrementalOrders(spark, new_work_dir(spark, "silver-orders"), s.customers)
     return inc.run(s.bronze("orders"), loads_per_merge=loads_per_merge)
+
+
+# Baskets and identities -----------------------------------------------------
+
+
+def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs bought together in at least three completed orders."""
+    s = silver_of(spark, folder)
+    return analytics.product_pairs(s.order_items, s.orders)
+
+
+def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Product sets in at least 0.1% of completed-order baskets."""
+    s = silver_of(spark, folder)
+    return analytics.frequent_itemsets(s.order_items, s.orders)
+
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer records grouped into persons by shared email or identical name, city and signup."""
+    bronze = BronzeFolder(spark, folder)
+    return analytics.customer_identity_clusters(conform_rows(bronze["customers"], CUSTOMERS))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercata.functions import columns as C
+from mercata.operators import baskets
+from mercata.operators.graph import connected_components, star_edges
 from mercata.operators.ranking import quintile_score, sequence_within, value_ranks
 from mercata.plans import commerce as K
 from mercata.plans.gold import completed
@@ -557,3 +559,43 @@ def top_customers(customer_revenue: DataFrame, n: int = 10) -> DataFrame:
     ).limit(n).select(
         "customer_id", "currency", "email", "country", "customer_segment", "completed_orders", "lifetime_revenue"
     )
+
+
+def completed_baskets(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distinct (basket, item) of completed orders' silver lines."""
+    lines = order_items.join(completed(orders).select("order_id"), "order_id", "left_semi")
+    return baskets.basket_items(lines)
+
+
+def product_pairs(order_items: DataFrame, orders: DataFrame, min_orders: int = 3) -> DataFrame:
+    """Products bought together in completed orders: counts, support, confidence and lift."""
+    return baskets.pair_statistics(completed_baskets(order_items, orders), min_orders)
+
+
+def frequent_itemsets(order_items: DataFrame, orders: DataFrame, min_support: float = 0.001) -> DataFrame:
+    """All product sets held by at least ``min_support`` of completed-order baskets."""
+    return baskets.frequent_itemsets(completed_baskets(order_items, orders), min_support)
+
+
+def customer_identity_clusters(customers_per_id: DataFrame) -> DataFrame:
+    """Customer records of one person: linked by a shared non-empty email, or equal name, city and signup.
+
+    Clusters are connected components, so chains of links join records that
+    share nothing directly; each is named by its smallest customer id.
+    """
+    by_email = star_edges(
+        customers_per_id.filter(F.col("email").isNotNull() & (F.col("email") != "")),
+        "customer_id",
+        [F.col("email")],
+    )
+    person = ["first_name", "last_name", "city", "signup_date"]
+    complete = customers_per_id
+    for c in person:
+        complete = complete.filter(F.col(c).isNotNull())
+    by_person = star_edges(complete, "customer_id", [F.col(c) for c in person])
+    nodes = customers_per_id.select(F.col("customer_id").alias("node"))
+    comp = connected_components(nodes, by_email.unionByName(by_person))
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comp.join(sizes, "component").select(
+        F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"), "cluster_size"
+    )

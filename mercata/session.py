@@ -49,3 +49,10 @@ def ensure_checkpoint_dir(spark: SparkSession, default_path: str) -> str:
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def use_shared_checkpoints(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write below the folder named by ``spark.checkpoint.dir``."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return spark.sparkContext.getCheckpointDir()
