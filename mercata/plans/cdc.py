@@ -25,14 +25,15 @@ STATE_COLUMNS = ("order_id", *AFTER_FIELDS, "last_lsn", "updated_at")
 
 
 def distinct_changes(feed: DataFrame) -> DataFrame:
-    """Each lsn once (copies agree on every field but ``captured_at``)."""
-    return feed.groupBy("lsn").agg(
-        F.first("op").alias("op"),
-        F.first("commit_ts").alias("commit_ts"),
-        F.first("order_id").alias("order_id"),
-        F.first("after").alias("after"),
+    """Each change once: copies share (order_id, lsn) and agree on all but ``captured_at``.
+
+    Should two copies disagree, the greatest (op, commit_ts, after) is kept so
+    the choice never depends on read order; ``captured_at`` is the earliest.
+    """
+    return feed.groupBy("order_id", "lsn").agg(
+        F.max(F.struct("op", "commit_ts", "after")).alias("_c"),
         F.min("captured_at").alias("captured_at"),
-    )
+    ).select("lsn", "_c.op", "_c.commit_ts", "order_id", "_c.after", "captured_at")
 
 
 def last_changes(feed: DataFrame) -> DataFrame:
@@ -90,13 +91,14 @@ def order_history(feed: DataFrame) -> DataFrame:
     )
     seq = _ordered_changes(changes)
     closings = seq.filter(F.col("_prev_lsn").isNotNull()).select(
+        "order_id",
         F.col("_prev_lsn").alias("lsn"),
         F.col("commit_ts").alias("valid_to"),
         (F.col("op") == "d").alias("ended_by_delete"),
     )
     return (
         changes.filter(F.col("op") != "d")
-        .join(closings, "lsn", "left")
+        .join(closings, ["order_id", "lsn"], "left")
         .select(
             "order_id",
             "lsn",
