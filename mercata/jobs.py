@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mercata.models import commerce_models as models
 from mercata.plans import analytics, audits, cdc, gold, refresh, rejections
 from mercata.plans.commerce import CONTRACTS, ENTITIES
 from mercata.plans.commerce import CUSTOMERS
@@ -421,3 +422,68 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Customer records grouped into persons by shared email or identical name, city and signup."""
     bronze = BronzeFolder(spark, folder)
     return analytics.customer_identity_clusters(conform_rows(bronze["customers"], CUSTOMERS))
+
+
+# Models ---------------------------------------------------------------------
+
+
+def _store_model(spark: SparkSession, trained: models.TrainedModel, purpose: str) -> str:
+    path = new_work_dir(spark, purpose)
+    trained.model.write().overwrite().save(path)
+    return path
+
+
+def _report(spark: SparkSession, trained: models.TrainedModel, path: str) -> DataFrame:
+    return spark.createDataFrame(
+        [(path, trained.train_rows, trained.scored_rows, trained.auc)],
+        "model_path string, train_rows bigint, scored_rows bigint, held_out_auc double",
+    )
+
+
+def payment_failure_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure probability of payment attempts from 2025-07-01 on, learned from earlier attempts."""
+    s = silver_of(spark, folder)
+    trained = models.payment_failure_model(s.payments, s.orders)
+    _store_model(spark, trained, "payment-failure-model")
+    return trained.scored
+
+
+def payment_failure_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the payment failure model is stored, its training size and held-out ROC AUC."""
+    s = silver_of(spark, folder)
+    trained = models.payment_failure_model(s.payments, s.orders)
+    return _report(spark, trained, _store_model(spark, trained, "payment-failure-model"))
+
+
+def delivery_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay probability of shipments from 2025-07-01 on, learned from earlier shipments."""
+    s = silver_of(spark, folder)
+    trained = models.delivery_delay_model(s.shipments, s.orders)
+    _store_model(spark, trained, "delivery-delay-model")
+    return trained.scored
+
+
+def customer_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a customer places no completed order in the 60 days after 2025-09-01."""
+    s = silver_of(spark, folder)
+    trained = models.customer_churn_model(s.orders, s.payments, s.shipments)
+    _store_model(spark, trained, "customer-churn-model")
+    return trained.scored
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten product recommendations per customer from similar customers' purchases (ALS)."""
+    s = silver_of(spark, folder)
+    return models.product_recommendations(s.order_items, s.orders)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per category for the four weeks after the last week of order lines."""
+    s = silver_of(spark, folder)
+    return models.demand_forecast(s.order_items, s.orders, s.products)
+
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Behavioural customer segments by k-means."""
+    s = silver_of(spark, folder)
+    return models.customer_segments(s.orders, s.payments, s.shipments)
