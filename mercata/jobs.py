@@ -19,9 +19,10 @@ from mercata.sources.bronze import BronzeFolder
 from mercata.sources.csv import read_raw_csv, write_csv
 
 
-def silver_of(spark: SparkSession, folder: str, compat: bool = False) -> Silver:
+def silver_of(spark: SparkSession, folder: str, compat: bool = False, materialize: bool = False) -> Silver:
+    """The silver tables of a folder; ``materialize`` checkpoints each one for jobs that use several."""
     bronze = BronzeFolder(spark, folder)
-    return Silver(bronze.__getitem__, compat=compat)
+    return Silver(bronze.__getitem__, compat=compat, materialize=materialize)
 
 
 # Silver ---------------------------------------------------------------------
@@ -109,7 +110,7 @@ def shipment_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return gold.build_marts(silver_of(spark, folder))
+    return gold.build_marts(silver_of(spark, folder, materialize=True))
 
 
 # Audits and accounting ------------------------------------------------------
@@ -151,7 +152,7 @@ def audit_payment_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Silver tables against their declared types, non-null columns and keys."""
-    s = silver_of(spark, folder)
+    s = silver_of(spark, folder, materialize=True)
     return audits.contract_audit({e: s.table(e) for e in ENTITIES})
 
 
@@ -163,13 +164,13 @@ def audit_orders_before_signup(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows and ids against silver rows per entity."""
-    s = silver_of(spark, folder)
+    s = silver_of(spark, folder, materialize=True)
     return audits.layer_row_reconciliation(s.bronze, s)
 
 
 def silver_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Every bronze row that misses silver, with the stage and rule that removed it."""
-    return rejections.silver_rejections(silver_of(spark, folder))
+    return rejections.silver_rejections(silver_of(spark, folder, materialize=True))
 
 
 def gold_row_counts(spark: SparkSession, folder: str) -> DataFrame:

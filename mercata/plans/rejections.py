@@ -12,7 +12,9 @@ Per table, bronze rows = silver rows + rejection rows. Superseded versions are
 found by joining each valid row to its key's single winner (a join whose right
 side is unique per key, so adaptive skew splitting applies), and identical
 copies of a winner are counted with an aggregate; no window ever holds all
-versions of one key in one task.
+versions of one key in one task. When the silver tables are materialised,
+each entity's standardised rows and winners are stored once as well, since
+several branches read them.
 """
 
 from __future__ import annotations
@@ -78,11 +80,15 @@ def entity_rejections(
 ) -> DataFrame:
     """Rejections of one entity's bronze rows against the silver tables of ``silver``."""
     entity, key = contract.entity, contract.key
-    std = standardise(bronze, contract, keep_raw_id=True)
     ok = row_valid(contract)
-    invalid = _as_rejection(std.filter(~ok), entity, "invalid", first_failed_column(contract))
-    valid = std.filter(ok)
+    std = standardise(bronze, contract, keep_raw_id=True).withColumn("_ok", ok)
+    if silver.materialize:
+        std = std.checkpoint(eager=True)
+    invalid = _as_rejection(std.filter(~F.col("_ok")), entity, "invalid", first_failed_column(contract))
+    valid = std.filter(F.col("_ok")).drop("_ok")
     winners = latest_per_key(valid, key)
+    if silver.materialize:
+        winners = winners.checkpoint(eager=True)
     out = [invalid, _as_rejection(_superseded(valid, winners, key), entity, "superseded")]
 
     if entity == "customers":
