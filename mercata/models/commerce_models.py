@@ -283,11 +283,11 @@ def demand_forecast(
     aggregates, then extended forward; forecasts are floored at zero.
     """
     weekly = weekly_category_units(order_items, orders, products)
-    last_week = weekly.agg(F.max("week_start").alias("_last"))
+    last_week = weekly.agg(F.max("week_start")).scalar()
     cats = weekly.select("category").distinct()
-    grid = cats.crossJoin(last_week).select(
+    grid = cats.select(
         "category",
-        "_last",
+        last_week.alias("_last"),
         F.explode(F.sequence(F.lit(1 - history_weeks), F.lit(0))).alias("t"),
     ).withColumn("week_start", F.date_add("_last", F.col("t") * 7))
     history = grid.join(weekly, ["category", "week_start"], "left").fillna(0.0, ["units"])

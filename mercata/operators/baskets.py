@@ -27,7 +27,7 @@ def basket_items(lines: DataFrame, basket: str = "order_id", item: str = "produc
 
 def pair_statistics(items: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs (a < b) found together in at least ``min_baskets`` baskets, with support, confidence and lift."""
-    n_baskets = items.agg(F.count_distinct("basket").alias("_n"))
+    n_baskets = items.agg(F.count_distinct("basket")).scalar()
     item_counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("_baskets"))
     frequent = item_counts.filter(F.col("_baskets") >= min_baskets)
     use_shared_checkpoints(items.sparkSession)
@@ -41,11 +41,10 @@ def pair_statistics(items: DataFrame, min_baskets: int = 3) -> DataFrame:
     )
     ca = frequent.select(F.col("item").alias("product_a"), F.col("_baskets").alias("_na"))
     cb = frequent.select(F.col("item").alias("product_b"), F.col("_baskets").alias("_nb"))
-    n = F.col("_n").cast("double")
+    n = n_baskets.cast("double")
     return (
         pairs.join(ca, "product_a")
         .join(cb, "product_b")
-        .crossJoin(n_baskets)
         .select(
             "product_a",
             "product_b",

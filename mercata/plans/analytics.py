@@ -371,10 +371,9 @@ def heavy_hitter_products(order_items: DataFrame, share: float = 0.01) -> DataFr
     row per task. The counts are exact, which meets any approximation bound.
     """
     per_product = order_items.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
-    total = per_product.agg(F.sum("approx_lines").alias("_total"))
+    total = order_items.agg(F.count(F.lit(1))).scalar()
     return (
-        per_product.crossJoin(total)
-        .filter(F.col("approx_lines") >= F.lit(share) * F.col("_total"))
+        per_product.filter(F.col("approx_lines") >= F.lit(share) * total)
         .select("product_id", F.col("approx_lines").cast("bigint"))
     )
 

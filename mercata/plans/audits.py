@@ -154,14 +154,16 @@ def payment_volume(
 
     Bounds use exact integer arithmetic on the ratios' numerators and denominators.
     """
-    n_orders = latest["orders"].agg(F.count(F.lit(1)).alias("order_count"))
-    n_pay = latest["payments"].agg(F.count(F.lit(1)).alias("payment_count"))
+    spark = latest["orders"].sparkSession
+    n_orders = latest["orders"].agg(F.count(F.lit(1))).scalar()
+    n_pay = latest["payments"].agg(F.count(F.lit(1))).scalar()
     low_bound = F.expr(
         f"div(order_count * {low.numerator} + {low.denominator - 1}, {low.denominator})"
     )
     high_bound = F.expr(f"div(order_count * {high.numerator}, {high.denominator})")
     return (
-        n_orders.crossJoin(n_pay)
+        spark.range(1)
+        .select(n_orders.alias("order_count"), n_pay.alias("payment_count"))
         .select(
             "order_count",
             "payment_count",
@@ -242,9 +244,9 @@ def layer_row_reconciliation(bronze, silver) -> DataFrame:
             F.count(F.lit(1)).alias("bronze_rows"),
             F.count_distinct(C.upper(key)).alias("bronze_ids"),
         )
-        s = silver.table(entity).agg(F.count(F.lit(1)).alias("silver_rows"))
+        silver_rows = silver.table(entity).agg(F.count(F.lit(1))).scalar()
         frames.append(
-            b.crossJoin(s).select(
+            b.withColumn("silver_rows", silver_rows).select(
                 F.lit(entity).alias("entity"),
                 "bronze_rows",
                 "bronze_ids",
