@@ -339,3 +339,20 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 def empty_findings(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], FINDING_SCHEMA)
+
+
+def _profile_select(table: str, column: str, text: bool) -> str:
+    blank = f"count(*) FILTER (WHERE trim({column}) = '')" if text else "0"
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, "
+        f"count(*) - count({column}) AS null_count, {blank} AS blank_count, "
+        f"count(DISTINCT {column}) AS distinct_count FROM {table}"
+    )
+
+
+#: The bronze column profile as plain SQL over tables named bronze_<entity>, used to test ``column_profile``.
+BRONZE_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_select(f"bronze_{entity}", column, column != "_ingestion_timestamp")
+    for entity in K.ENTITIES
+    for column in (*K.CONTRACTS[entity].columns, "_ingestion_timestamp", "_source_file")
+)

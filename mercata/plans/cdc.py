@@ -146,3 +146,68 @@ def capture_lag(feed: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
         (F.sum("_sum_lag") / F.sum("_rows")).cast("double").alias("avg_lag_seconds"),
         F.count_if(F.col("_first_lag") > late_after_seconds).alias("late_changes"),
     )
+
+
+# Reference statements of the change-feed results, in plain SQL over a table
+# named ops_order_changes, used to test the DataFrame plans above.
+
+_LAST_CHANGE_SQL = """
+WITH ranked AS (
+  SELECT order_id, lsn, op, commit_ts, after,
+         row_number() OVER (PARTITION BY order_id ORDER BY lsn DESC) AS rn
+  FROM ops_order_changes{where}
+)
+SELECT order_id, after.customer_id AS customer_id, after.order_timestamp AS order_timestamp,
+       after.status AS status, after.currency AS currency, after.total_amount AS total_amount,
+       after.payment_method AS payment_method, lsn AS last_lsn, commit_ts AS updated_at
+FROM ranked WHERE rn = 1 AND op <> 'd'
+"""
+
+CURRENT_ORDERS_SQL = _LAST_CHANGE_SQL.format(where="")
+
+ORDERS_AS_OF_SQL = _LAST_CHANGE_SQL.format(
+    where=" WHERE commit_ts <= TIMESTAMP '2025-07-01 00:00:00'"
+)
+
+ORDER_HISTORY_SQL = """
+WITH changes AS (
+  SELECT DISTINCT order_id, lsn, op, commit_ts, after.status AS status, after.total_amount AS total_amount
+  FROM ops_order_changes
+), ordered AS (
+  SELECT *, lead(commit_ts) OVER w AS next_ts, lead(op) OVER w AS next_op
+  FROM changes WINDOW w AS (PARTITION BY order_id ORDER BY lsn)
+)
+SELECT order_id, lsn, status, total_amount, commit_ts AS valid_from, next_ts AS valid_to,
+       next_ts IS NULL AS is_current, coalesce(next_op = 'd', false) AS ended_by_delete
+FROM ordered WHERE op <> 'd'
+"""
+
+STATUS_TRANSITIONS_SQL = """
+WITH changes AS (
+  SELECT DISTINCT order_id, lsn, commit_ts, after.status AS status
+  FROM ops_order_changes WHERE op <> 'd'
+), ordered AS (
+  SELECT order_id, status, commit_ts,
+         lag(status) OVER w AS prev_status, lag(commit_ts) OVER w AS prev_ts, lag(lsn) OVER w AS prev_lsn
+  FROM changes WINDOW w AS (PARTITION BY order_id ORDER BY lsn)
+)
+SELECT prev_status AS from_status, status AS to_status, count(*) AS transitions,
+       count(DISTINCT order_id) AS orders,
+       avg((epoch_us(commit_ts) - epoch_us(prev_ts)) / 3600000000.0) AS avg_hours
+FROM ordered WHERE prev_lsn IS NOT NULL
+GROUP BY prev_status, status
+"""
+
+CAPTURE_LAG_SQL = """
+WITH per_change AS (
+  SELECT lsn, date_trunc('hour', commit_ts) AS hour, count(*) AS n,
+         max((epoch_us(captured_at) - epoch_us(commit_ts)) / 1000000.0) AS max_lag,
+         sum((epoch_us(captured_at) - epoch_us(commit_ts)) / 1000000.0) AS sum_lag,
+         min((epoch_us(captured_at) - epoch_us(commit_ts)) / 1000000.0) AS first_lag
+  FROM ops_order_changes GROUP BY lsn, date_trunc('hour', commit_ts)
+)
+SELECT hour, count(*) AS changes, sum(n) AS deliveries, sum(n) - count(*) AS redelivered,
+       max(max_lag) AS max_lag_seconds, sum(sum_lag) / sum(n) AS avg_lag_seconds,
+       count(*) FILTER (WHERE first_lag > 3600) AS late_changes
+FROM per_change GROUP BY hour
+"""
