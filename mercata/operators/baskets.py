@@ -3,8 +3,8 @@
 A basket is the set of distinct products of one order. Pair counting prunes
 products below the support threshold before pairing (a pair can never be
 more frequent than either of its products), stores the pruned baskets once
-(a checkpoint, so both sides of the pairing read them rather than recompute
-them), then pairs products within each basket by a self-join on the order id and counts pairs with a partial
+(as Parquet in the shared folder, so both sides of the pairing read them
+rather than recompute them), then pairs products within each basket by a self-join on the order id and counts pairs with a partial
 aggregate, so a product on a tenth of all baskets is combined map-side.
 Frequent itemsets of any size use Spark's parallel FP-Growth.
 """
@@ -17,7 +17,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercata.session import use_shared_checkpoints
+from mercata.session import materialize
 
 
 def basket_items(lines: DataFrame, basket: str = "order_id", item: str = "product_id") -> DataFrame:
@@ -30,8 +30,7 @@ def pair_statistics(items: DataFrame, min_baskets: int = 3) -> DataFrame:
     n_baskets = items.agg(F.count_distinct("basket")).scalar()
     item_counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("_baskets"))
     frequent = item_counts.filter(F.col("_baskets") >= min_baskets)
-    use_shared_checkpoints(items.sparkSession)
-    kept = items.join(frequent.select("item"), "item", "left_semi").checkpoint(eager=True)
+    kept = materialize(items.join(frequent.select("item"), "item", "left_semi"), "frequent-baskets")
     a, b = kept.alias("a"), kept.alias("b")
     pairs = (
         a.join(b, (F.col("a.basket") == F.col("b.basket")) & (F.col("a.item") < F.col("b.item")))

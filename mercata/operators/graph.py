@@ -4,8 +4,8 @@ Records sharing a value are linked to the group's smallest id (a star), not
 to each other, so a value shared by a third of all records yields one edge
 per record rather than all pairs. Components are then found by min-label
 propagation: every round, each node takes the smallest label among itself
-and its neighbours, until no label changes. Each round's labels are
-checkpointed to the cluster's checkpoint folder so lineage stays short.
+and its neighbours, until no label changes. Each round's labels are written
+as Parquet below the cluster's checkpoint folder so lineage stays short.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercata.session import use_shared_checkpoints
+from mercata.session import materialize
 
 
 def star_edges(df: DataFrame, node: str, group: Sequence[Column]) -> DataFrame:
@@ -31,10 +31,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``.
     """
-    use_shared_checkpoints(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    both = materialize(both.distinct(), "component-edges")
+    labels = materialize(nodes.select("node", F.col("node").alias("label")), "component-labels")
     for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("label").alias("offer")
@@ -44,7 +43,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .groupBy("node", "label")
             .agg(F.min("offer").alias("_best"))
             .select("node", F.least("label", F.coalesce("_best", "label")).alias("new_label"), "label")
-        ).checkpoint()
+        )
+        updated = materialize(updated, "component-labels")
         changed = updated.filter(F.col("new_label") != F.col("label")).limit(1).count()
         labels = updated.select("node", F.col("new_label").alias("label"))
         if changed == 0:

@@ -35,6 +35,7 @@ from mercata.operators.conform import (
 from mercata.plans import commerce as K
 from mercata.plans.contracts import EntityContract
 from mercata.plans.silver import Silver
+from mercata.session import materialize
 
 OUTPUT = ["table_name", "record_id", "_source_file", "_ingestion_timestamp", "stage", "rule"]
 
@@ -83,12 +84,12 @@ def entity_rejections(
     ok = row_valid(contract)
     std = standardise(bronze, contract, keep_raw_id=True).withColumn("_ok", ok)
     if silver.materialize:
-        std = std.checkpoint(eager=True)
+        std = materialize(std, f"standardised-{entity}")
     invalid = _as_rejection(std.filter(~F.col("_ok")), entity, "invalid", first_failed_column(contract))
     valid = std.filter(F.col("_ok")).drop("_ok")
     winners = latest_per_key(valid, key)
     if silver.materialize:
-        winners = winners.checkpoint(eager=True)
+        winners = materialize(winners, f"winners-{entity}")
     out = [invalid, _as_rejection(_superseded(valid, winners, key), entity, "superseded")]
 
     if entity == "customers":

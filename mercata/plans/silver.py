@@ -28,7 +28,7 @@ from mercata.operators.conform import (
 )
 from mercata.plans import commerce as K
 from mercata.plans.contracts import EntityContract
-from mercata.session import use_shared_checkpoints
+from mercata.session import materialize
 
 
 def conform_rows(bronze: DataFrame, contract: EntityContract) -> DataFrame:
@@ -94,10 +94,10 @@ class Silver:
     ``compat=True`` customers and products follow the original jobs' rules
     (no VIP customers, floating-point cost band), and every child follows.
 
-    With ``materialize=True`` each table is checkpointed to the folder named
-    by ``spark.checkpoint.dir`` the first time it is built, so jobs that use
-    several silver tables compute every table once and read parents from
-    stored files, as they would from a stored silver layer.
+    With ``materialize=True`` each table is written once as Parquet below the
+    folder named by ``spark.checkpoint.dir`` the first time it is built, so
+    jobs that use several silver tables compute every table once and read
+    parents from stored files, as they would from a stored silver layer.
     """
 
     def __init__(self, bronze: Callable[[str], DataFrame], compat: bool = False, materialize: bool = False):
@@ -105,38 +105,37 @@ class Silver:
         self.compat = compat
         self.materialize = materialize
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, entity: str) -> DataFrame:
         if not self.materialize:
             return df
-        use_shared_checkpoints(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return materialize(df, f"silver-{entity}")
 
     def bronze(self, entity: str) -> DataFrame:
         return self._bronze(entity)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._keep(silver_customers(self.bronze("customers"), compat=self.compat))
+        return self._keep(silver_customers(self.bronze("customers"), compat=self.compat), "customers")
 
     @cached_property
     def products(self) -> DataFrame:
-        return self._keep(silver_products(self.bronze("products"), compat=self.compat))
+        return self._keep(silver_products(self.bronze("products"), compat=self.compat), "products")
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self._keep(silver_orders(self.bronze("orders"), self.customers))
+        return self._keep(silver_orders(self.bronze("orders"), self.customers), "orders")
 
     @cached_property
     def order_items(self) -> DataFrame:
-        return self._keep(silver_order_items(self.bronze("order_items"), self.orders, self.products))
+        return self._keep(silver_order_items(self.bronze("order_items"), self.orders, self.products), "order_items")
 
     @cached_property
     def payments(self) -> DataFrame:
-        return self._keep(silver_payments(self.bronze("payments"), self.orders))
+        return self._keep(silver_payments(self.bronze("payments"), self.orders), "payments")
 
     @cached_property
     def shipments(self) -> DataFrame:
-        return self._keep(silver_shipments(self.bronze("shipments"), self.orders))
+        return self._keep(silver_shipments(self.bronze("shipments"), self.orders), "shipments")
 
     def table(self, entity: str) -> DataFrame:
         if entity not in K.ENTITIES:

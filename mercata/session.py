@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Lake times are UTC wall-clock values; day keys and parsing follow the session zone.
 LAKE_TIME_ZONE = "UTC"
@@ -51,8 +51,13 @@ def ensure_checkpoint_dir(spark: SparkSession, default_path: str) -> str:
     return current
 
 
-def use_shared_checkpoints(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write below the folder named by ``spark.checkpoint.dir``."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return spark.sparkContext.getCheckpointDir()
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table below the shared folder and return a scan of it.
+
+    This cuts lineage like a reliable checkpoint but computes the plan once
+    and stores it column by column, so later scans read only the columns
+    they use. The folder is new for every call.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
