@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercata.functions import columns as C
+from mercata.plans import silver as silver_sql
 
 MART_NAMES = (
     "daily_revenue",
@@ -209,3 +210,18 @@ def build_marts(silver, run_time: dt.datetime | None = None) -> dict[str, DataFr
         "payment_success_rate": payment_success_rate(silver.payments, run_time),
         "shipment_delivery_summary": shipment_delivery_summary(silver.shipments, run_time),
     }
+
+
+#: The daily revenue series as plain SQL (DuckDB dialect) over bronze_customers and
+#: bronze_orders, used to test the plans above. The mean is rounded half-up to
+#: 6 places and then to cents in integer arithmetic on cents.
+DAILY_REVENUE_SERIES_SQL = f"""WITH {silver_sql.SILVER_ORDERS_CTES}, per_day AS (
+  SELECT CAST(order_timestamp AS DATE) AS order_date, currency,
+         sum(total_amount) AS s, CAST(sum(total_amount) * 100 AS HUGEINT) AS s_cents, count(*) AS n
+  FROM silver_orders WHERE order_status = 'completed'
+  GROUP BY CAST(order_timestamp AS DATE), currency
+)
+SELECT order_date, currency, CAST(s AS DECIMAL(24,2)) AS daily_revenue, n AS order_count,
+       CAST(CAST(((20000 * s_cents + n) // (2 * n) + 5000) // 10000 AS DECIMAL(14,0)) * 0.01 AS DECIMAL(14,2))
+         AS avg_order_value
+FROM per_day ORDER BY order_date, currency"""

@@ -141,3 +141,97 @@ class Silver:
         if entity not in K.ENTITIES:
             raise ValueError(f"unknown entity {entity!r}")
         return getattr(self, entity)
+
+
+# Reference statements of silver customers and orders in plain SQL over tables
+# named bronze_customers and bronze_orders (DuckDB dialect), used to test the
+# plans above. Text is trimmed of spaces; title case lower-cases and then
+# capitalises each space-separated word; a bare year or year-month is the first
+# day; times with an explicit zone are converted to UTC.
+
+
+def _sql_title(c: str) -> str:
+    return f"array_to_string(list_transform(string_split(lower(trim({c})), ' '), lambda w: upper(w[1]) || w[2:]), ' ')"
+
+
+def _sql_date(c: str) -> str:
+    t = f"trim({c})"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}') THEN make_date(CAST({t} AS INTEGER), 1, 1) "
+        f"WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{1,2}}') THEN TRY_CAST({t} || '-1' AS DATE) "
+        f"ELSE TRY_CAST({t} AS DATE) END"
+    )
+
+
+def _sql_timestamp(c: str) -> str:
+    t = f"trim({c})"
+    zoned = r"[T ][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?\s*(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    return (
+        f"CASE WHEN regexp_matches({t}, '{zoned}') THEN timezone('UTC', TRY_CAST({t} AS TIMESTAMPTZ)) "
+        f"ELSE TRY_CAST({t} AS TIMESTAMP) END"
+    )
+
+
+def _sql_in(values) -> str:
+    return "(" + ", ".join(f"'{v}'" for v in values) + ")"
+
+
+def _sql_latest(table: str, key: str, rest: list[str]) -> str:
+    order = ", ".join(["_ingestion_timestamp DESC", "_source_file DESC"] + [f"{c} DESC NULLS LAST" for c in rest])
+    return (
+        f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn "
+        f"FROM {table}) WHERE rn = 1"
+    )
+
+
+_SQL_BOOL = (
+    "CASE WHEN lower(trim(is_active)) IN ('true', '1', 'yes', 'y') THEN true "
+    "WHEN lower(trim(is_active)) IN ('false', '0', 'no', 'n') THEN false END"
+)
+
+SILVER_CUSTOMERS_CTES = f"""
+customers_std AS (
+  SELECT upper(trim(customer_id)) AS customer_id, lower(trim(email)) AS email,
+         {_sql_title('first_name')} AS first_name, {_sql_title('last_name')} AS last_name,
+         upper(trim(country)) AS country, {_sql_title('city')} AS city,
+         {_sql_date('signup_date')} AS signup_date,
+         CASE WHEN lower(trim(customer_segment)) = 'vip' THEN 'VIP' ELSE {_sql_title('customer_segment')} END
+           AS customer_segment,
+         {_SQL_BOOL} AS is_active, _ingestion_timestamp, _source_file
+  FROM bronze_customers
+), customers_valid AS (
+  SELECT * FROM customers_std
+  WHERE regexp_full_match(customer_id, '{K.CUSTOMER_ID}') AND email IS NOT NULL AND signup_date IS NOT NULL
+    AND country IN {_sql_in(K.COUNTRIES)} AND customer_segment IN {_sql_in(K.SEGMENTS)}
+), customers_per_id AS (
+  {_sql_latest('customers_valid', 'customer_id', K.CUSTOMERS.columns[1:])}
+), silver_customers AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY email ORDER BY _ingestion_timestamp DESC, customer_id) AS rn
+    FROM customers_per_id) WHERE rn = 1
+)"""
+
+_MONEY = ("subtotal_amount", "tax_amount", "shipping_amount", "total_amount")
+
+SILVER_ORDERS_CTES = SILVER_CUSTOMERS_CTES + f""", orders_std AS (
+  SELECT upper(trim(order_id)) AS order_id, upper(trim(customer_id)) AS customer_id,
+         {_sql_timestamp('order_timestamp')} AS order_timestamp, lower(trim(order_status)) AS order_status,
+         upper(trim(currency)) AS currency,
+         {', '.join(f"TRY_CAST(trim({c}) AS DECIMAL(12,2)) AS {c}" for c in _MONEY)},
+         lower(trim(payment_method)) AS payment_method, _ingestion_timestamp, _source_file
+  FROM bronze_orders
+), orders_valid AS (
+  SELECT * FROM orders_std
+  WHERE regexp_full_match(order_id, '{K.ORDER_ID}') AND regexp_full_match(customer_id, '{K.CUSTOMER_ID}')
+    AND order_timestamp IS NOT NULL AND order_status IN {_sql_in(K.ORDER_STATUSES)} AND currency = 'USD'
+    AND subtotal_amount >= 0 AND tax_amount >= 0 AND shipping_amount >= 0
+    AND payment_method IN {_sql_in(K.PAYMENT_METHODS)}
+    AND total_amount = subtotal_amount + tax_amount + shipping_amount
+), orders_per_id AS (
+  {_sql_latest('orders_valid', 'order_id', K.ORDERS.columns[1:])}
+), silver_orders AS (
+  SELECT * FROM orders_per_id WHERE customer_id IN (SELECT customer_id FROM silver_customers)
+)"""
+
+SILVER_CUSTOMERS_SQL = f"WITH {SILVER_CUSTOMERS_CTES}\nSELECT * FROM silver_customers"
+SILVER_ORDERS_SQL = f"WITH {SILVER_ORDERS_CTES}\nSELECT * FROM silver_orders"

@@ -1,4 +1,4 @@
-"""The change-feed and profile plans against plain SQL statements of the same results, run in DuckDB."""
+"""Plans against plain SQL statements of the same results, run in DuckDB."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from mercata import jobs
-from mercata.plans import audits, cdc
+from mercata.plans import audits, cdc, gold, silver
 from mercata.plans import commerce as K
 
 CASES = [
@@ -19,6 +19,8 @@ CASES = [
     ("cdc_status_transitions", cdc.STATUS_TRANSITIONS_SQL),
     ("cdc_capture_lag", cdc.CAPTURE_LAG_SQL),
     ("bronze_column_profile", audits.BRONZE_COLUMN_PROFILE_SQL),
+    ("silver_customers", silver.SILVER_CUSTOMERS_SQL),
+    ("silver_orders", silver.SILVER_ORDERS_SQL),
 ]
 
 
@@ -49,3 +51,15 @@ def test_plan_matches_sql(spark, sf_small, duck, name, sql):
     got = _rows(getattr(jobs, name)(spark, sf_small).collect())
     expected = _rows(duck.execute(sql).fetchall())
     assert got == expected
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_daily_revenue_series_matches_sql_in_order(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} missing")
+    con = duckdb.connect()
+    for t in ("bronze_customers", "bronze_orders"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
+    got = [tuple(r) for r in jobs.daily_revenue_series(spark, folder).collect()]
+    assert got == [tuple(r) for r in con.execute(gold.DAILY_REVENUE_SERIES_SQL).fetchall()]
