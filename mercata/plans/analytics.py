@@ -18,6 +18,7 @@ from mercata.operators import baskets
 from mercata.operators.graph import connected_components, star_edges
 from mercata.operators.ranking import quintile_score, sequence_within, value_ranks
 from mercata.plans import commerce as K
+from mercata.plans import silver as silver_sql
 from mercata.plans.gold import completed
 
 # Sales tax by customer country, and the rate for any other country.
@@ -598,3 +599,75 @@ def customer_identity_clusters(customers_per_id: DataFrame) -> DataFrame:
     return comp.join(sizes, "component").select(
         F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+# Reference statements in plain SQL (DuckDB dialect) over bronze_customers and
+# bronze_orders, built on the silver reference statements; used to test the
+# plans above. Rates are rounded half-up to 4 places in integer arithmetic.
+
+def _sql_rate(part: str, whole: str) -> str:
+    return f"CASE WHEN {whole} = 0 THEN 1.0 ELSE ((20000 * {part} + {whole}) // (2 * {whole})) / 10000.0 END"
+
+
+_ORDERS = silver_sql.SILVER_ORDERS_CTES
+
+ORDER_STATUS_FUNNEL_SQL = f"""WITH {_ORDERS}, per_month AS (
+  SELECT CAST(date_trunc('month', order_timestamp) AS DATE) AS month, count(*) AS orders,
+         count(*) FILTER (WHERE order_status = 'completed') AS completed,
+         count(*) FILTER (WHERE order_status = 'pending') AS pending,
+         count(*) FILTER (WHERE order_status = 'cancelled') AS cancelled
+  FROM silver_orders GROUP BY 1
+)
+SELECT month, orders, completed, pending, cancelled,
+       {_sql_rate('completed', 'orders')} AS completion_rate, {_sql_rate('cancelled', 'orders')} AS cancel_rate
+FROM per_month"""
+
+ORDERS_BEFORE_SIGNUP_SQL = f"""WITH {_ORDERS}
+SELECT o.order_id, o.customer_id, o.order_timestamp, c.signup_date,
+       CAST(c.signup_date - CAST(o.order_timestamp AS DATE) AS INTEGER) AS days_early
+FROM silver_orders o JOIN silver_customers c USING (customer_id)
+WHERE CAST(o.order_timestamp AS DATE) < c.signup_date"""
+
+FIRST_ORDERS_BY_MONTH_SQL = f"""WITH {_ORDERS}, firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT customer_id, order_timestamp, total_amount,
+           row_number() OVER (PARTITION BY customer_id ORDER BY order_timestamp, order_id) AS rn
+    FROM silver_orders WHERE order_status = 'completed') WHERE rn = 1
+)
+SELECT CAST(date_trunc('month', f.order_timestamp) AS DATE) AS month, c.country,
+       count(*) AS new_customers, CAST(sum(f.total_amount) AS DECIMAL(24,2)) AS first_order_revenue
+FROM firsts f JOIN silver_customers c USING (customer_id)
+GROUP BY 1, 2"""
+
+REPEAT_PURCHASE_INTERVALS_SQL = f"""WITH {_ORDERS}, seq AS (
+  SELECT customer_id, order_id, order_timestamp,
+         lag(order_id) OVER w AS previous_order_id, lag(order_timestamp) OVER w AS previous_ts,
+         row_number() OVER w AS order_number
+  FROM silver_orders WHERE order_status = 'completed'
+  WINDOW w AS (PARTITION BY customer_id ORDER BY order_timestamp, order_id)
+)
+SELECT customer_id, order_id, previous_order_id, CAST(order_number AS INTEGER) AS order_number,
+       (epoch(order_timestamp) - epoch(previous_ts)) / 3600.0 AS gap_hours
+FROM seq WHERE order_number >= 2"""
+
+MONTHLY_REVENUE_ROLLUP_SQL = f"""WITH {_ORDERS}, base AS (
+  SELECT CAST(year(o.order_timestamp) AS INTEGER) AS order_year, CAST(month(o.order_timestamp) AS INTEGER) AS order_month,
+         c.country, o.order_id, o.customer_id, o.total_amount
+  FROM silver_orders o JOIN silver_customers c USING (customer_id)
+  WHERE o.order_status = 'completed'
+)
+SELECT order_year, order_month, country,
+       CASE grouping(order_year, order_month, country) WHEN 0 THEN 'country' WHEN 1 THEN 'month'
+            WHEN 3 THEN 'year' ELSE 'all' END AS level,
+       CAST(sum(total_amount) AS DECIMAL(24,2)) AS revenue, count(order_id) AS order_count,
+       count(DISTINCT customer_id) AS customer_count
+FROM base GROUP BY ROLLUP (order_year, order_month, country)"""
+
+TOP10_CUSTOMERS_SQL = f"""WITH {_ORDERS}, totals AS (
+  SELECT customer_id, currency, count(*) AS completed_orders, CAST(sum(total_amount) AS DECIMAL(24,2)) AS lifetime_revenue
+  FROM silver_orders WHERE order_status = 'completed' GROUP BY customer_id, currency
+)
+SELECT t.customer_id, t.currency, c.email, c.country, c.customer_segment, t.completed_orders, t.lifetime_revenue
+FROM totals t JOIN silver_customers c USING (customer_id)
+ORDER BY t.lifetime_revenue DESC, t.customer_id, t.currency
+LIMIT 10"""

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from mercata import jobs
-from mercata.plans import audits, cdc, gold, silver
+from mercata.plans import analytics, audits, cdc, gold, silver
 from mercata.plans import commerce as K
 
 CASES = [
@@ -21,6 +21,12 @@ CASES = [
     ("bronze_column_profile", audits.BRONZE_COLUMN_PROFILE_SQL),
     ("silver_customers", silver.SILVER_CUSTOMERS_SQL),
     ("silver_orders", silver.SILVER_ORDERS_SQL),
+    ("order_status_funnel", analytics.ORDER_STATUS_FUNNEL_SQL),
+    ("audit_orders_before_signup", analytics.ORDERS_BEFORE_SIGNUP_SQL),
+    ("first_orders_by_month", analytics.FIRST_ORDERS_BY_MONTH_SQL),
+    ("repeat_purchase_intervals", analytics.REPEAT_PURCHASE_INTERVALS_SQL),
+    ("monthly_revenue_rollup", analytics.MONTHLY_REVENUE_ROLLUP_SQL),
+    ("top10_customers", analytics.TOP10_CUSTOMERS_SQL),
 ]
 
 
