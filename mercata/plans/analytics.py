@@ -606,7 +606,8 @@ def customer_identity_clusters(customers_per_id: DataFrame) -> DataFrame:
 # plans above. Rates are rounded half-up to 4 places in integer arithmetic.
 
 def _sql_rate(part: str, whole: str) -> str:
-    return f"CASE WHEN {whole} = 0 THEN 1.0 ELSE ((20000 * {part} + {whole}) // (2 * {whole})) / 10000.0 END"
+    half_up = f"sign({part}) * ((20000 * abs({part}) + {whole}) // (2 * {whole})) / 10000.0"
+    return f"CASE WHEN {whole} = 0 THEN 1.0 ELSE {half_up} END"
 
 
 _ORDERS = silver_sql.SILVER_ORDERS_CTES
@@ -671,3 +672,74 @@ SELECT t.customer_id, t.currency, c.email, c.country, c.customer_segment, t.comp
 FROM totals t JOIN silver_customers c USING (customer_id)
 ORDER BY t.lifetime_revenue DESC, t.customer_id, t.currency
 LIMIT 10"""
+
+_ALL = silver_sql.SILVER_ALL_CTES
+
+ORDER_PAYMENT_RECONCILIATION_SQL = f"""WITH {_ALL}, per_order AS (
+  SELECT order_id, count(*) AS attempts,
+         sum(payment_amount) FILTER (WHERE payment_status = 'paid') AS paid,
+         count(*) FILTER (WHERE payment_status = 'paid') AS paid_n
+  FROM silver_payments GROUP BY order_id
+)
+SELECT o.order_id, o.order_status, o.total_amount, coalesce(p.attempts, 0) AS attempts,
+       CAST(coalesce(p.paid, 0) AS DECIMAL(24,2)) AS paid_amount,
+       CAST(o.total_amount - coalesce(p.paid, 0) AS DECIMAL(25,2)) AS balance,
+       CASE WHEN coalesce(p.paid_n, 0) = 0 THEN 'unpaid' WHEN coalesce(p.paid, 0) = o.total_amount THEN 'exact'
+            WHEN coalesce(p.paid, 0) < o.total_amount THEN 'under' ELSE 'over' END AS state
+FROM silver_orders o LEFT JOIN per_order p USING (order_id)"""
+
+PAYMENT_RETRY_OUTCOMES_SQL = f"""WITH {_ALL}, ranked AS (
+  SELECT order_id, payment_timestamp, payment_status, payment_method,
+         row_number() OVER (PARTITION BY order_id ORDER BY payment_timestamp, payment_id) AS first_rn,
+         row_number() OVER (PARTITION BY order_id ORDER BY payment_timestamp DESC, payment_id DESC) AS last_rn,
+         count(*) OVER (PARTITION BY order_id) AS attempts
+  FROM silver_payments
+)
+SELECT f.order_id, f.attempts, f.payment_status AS first_status, f.payment_method AS first_method,
+       l.payment_status AS last_status, l.payment_method AS last_method,
+       f.payment_status <> 'paid' AND l.payment_status = 'paid' AS recovered,
+       (epoch(l.payment_timestamp) - epoch(f.payment_timestamp)) / 60.0 AS minutes_to_last
+FROM ranked f JOIN ranked l ON f.order_id = l.order_id AND f.first_rn = 1 AND l.last_rn = 1
+WHERE f.attempts >= 2"""
+
+SHIPPING_COUNTRY_MISMATCH_SQL = f"""WITH {_ALL}
+SELECT s.shipment_id, s.order_id, o.customer_id, c.country AS customer_country, s.shipping_country
+FROM silver_shipments s JOIN silver_orders o USING (order_id) JOIN silver_customers c ON c.customer_id = o.customer_id
+WHERE c.country <> s.shipping_country"""
+
+CARRIER_SLA_SQL = f"""WITH {_ALL}, per_group AS (
+  SELECT CAST(date_trunc('month', shipment_timestamp) AS DATE) AS month, carrier, shipping_country,
+         count(*) AS shipments, count(*) FILTER (WHERE shipment_status = 'delivered') AS delivered,
+         count(*) FILTER (WHERE shipment_status = 'delivered' AND delivery_timestamp IS NOT NULL
+                          AND epoch(delivery_timestamp) - epoch(shipment_timestamp) <= 120 * 3600) AS on_time
+  FROM silver_shipments GROUP BY 1, 2, 3
+)
+SELECT month, carrier, shipping_country, shipments, delivered, on_time, {_sql_rate('on_time', 'shipments')} AS on_time_rate
+FROM per_group"""
+
+CATEGORY_MARGIN_SQL = f"""WITH {_ALL}, lines AS (
+  SELECT CAST(date_trunc('month', o.order_timestamp) AS DATE) AS month, p.category, i.quantity, i.unit_price,
+         i.discount_amount, i.line_total, p.cost AS unit_cost
+  FROM silver_order_items i JOIN silver_orders o USING (order_id) JOIN silver_products p USING (product_id)
+  WHERE o.order_status = 'completed'
+), per_group AS (
+  SELECT month, category, CAST(sum(quantity * unit_price) AS DECIMAL(28,2)) AS gross_sales,
+         CAST(sum(discount_amount) AS DECIMAL(24,2)) AS discounts, CAST(sum(line_total) AS DECIMAL(24,2)) AS revenue,
+         CAST(sum(quantity * unit_cost) AS DECIMAL(28,2)) AS cost
+  FROM lines GROUP BY month, category
+)
+SELECT month, category, gross_sales, discounts, revenue, cost, CAST(revenue - cost AS DECIMAL(29,2)) AS margin,
+       CASE WHEN revenue = 0 THEN NULL
+            ELSE {_sql_rate('CAST((revenue - cost) * 100 AS HUGEINT)', 'CAST(revenue * 100 AS HUGEINT)')} END AS margin_rate
+FROM per_group"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""WITH {_ALL}, per_product AS (
+  SELECT i.product_id, CAST(sum(i.line_total) AS DECIMAL(24,2)) AS product_revenue, sum(i.quantity) AS units_sold
+  FROM silver_order_items i JOIN silver_orders o USING (order_id)
+  WHERE o.order_status = 'completed' GROUP BY i.product_id
+), ranked AS (
+  SELECT p.category, r.product_id, p.product_name, r.product_revenue, r.units_sold,
+         CAST(dense_rank() OVER (PARTITION BY p.category ORDER BY r.product_revenue DESC) AS INTEGER) AS category_rank
+  FROM per_product r JOIN silver_products p USING (product_id)
+)
+SELECT * FROM ranked WHERE category_rank <= 5"""

@@ -235,3 +235,85 @@ SILVER_ORDERS_CTES = SILVER_CUSTOMERS_CTES + f""", orders_std AS (
 
 SILVER_CUSTOMERS_SQL = f"WITH {SILVER_CUSTOMERS_CTES}\nSELECT * FROM silver_customers"
 SILVER_ORDERS_SQL = f"WITH {SILVER_ORDERS_CTES}\nSELECT * FROM silver_orders"
+
+
+def _sql_integer(c: str) -> str:
+    t = f"regexp_replace(trim({c}), '\\.[0-9]*$', '')"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END"
+
+
+def _sql_money(c: str) -> str:
+    return f"TRY_CAST(trim({c}) AS DECIMAL(12,2))"
+
+
+SILVER_PRODUCTS_CTES = f"""
+products_std AS (
+  SELECT upper(trim(product_id)) AS product_id, trim(product_name) AS product_name,
+         {_sql_title('category')} AS category, {_sql_title('subcategory')} AS subcategory, trim(brand) AS brand,
+         {_sql_money('unit_price')} AS unit_price, {_sql_money('cost')} AS cost,
+         {_sql_timestamp('created_at')} AS created_at, {_SQL_BOOL} AS is_active, _ingestion_timestamp, _source_file
+  FROM bronze_products
+), products_valid AS (
+  SELECT * FROM products_std
+  WHERE regexp_full_match(product_id, '{K.PRODUCT_ID}') AND product_name IS NOT NULL AND created_at IS NOT NULL
+    AND category IN {_sql_in(K.CATEGORIES)} AND unit_price > 0 AND cost > 0 AND cost <= unit_price
+    AND cost >= round(unit_price * {K.COST_BAND[0]}, 2) AND cost <= round(unit_price * {K.COST_BAND[1]}, 2)
+), silver_products AS (
+  {_sql_latest('products_valid', 'product_id', K.PRODUCTS.columns[1:])}
+)"""
+
+SILVER_ALL_CTES = SILVER_ORDERS_CTES + "," + SILVER_PRODUCTS_CTES + f""", items_std AS (
+  SELECT upper(trim(order_item_id)) AS order_item_id, upper(trim(order_id)) AS order_id,
+         upper(trim(product_id)) AS product_id, {_sql_integer('quantity')} AS quantity,
+         {_sql_money('unit_price')} AS unit_price, {_sql_money('discount_amount')} AS discount_amount,
+         {_sql_money('line_total')} AS line_total, _ingestion_timestamp, _source_file
+  FROM bronze_order_items
+), items_valid AS (
+  SELECT * FROM items_std
+  WHERE regexp_full_match(order_item_id, '{K.ORDER_ITEM_ID}') AND regexp_full_match(order_id, '{K.ORDER_ID}')
+    AND regexp_full_match(product_id, '{K.PRODUCT_ID}') AND quantity BETWEEN 1 AND 5 AND unit_price > 0
+    AND discount_amount >= 0 AND line_total = round(quantity * unit_price - discount_amount, 2)
+), items_known AS (
+  SELECT * FROM ({_sql_latest('items_valid', 'order_item_id', K.ORDER_ITEMS.columns[1:])})
+  WHERE order_id IN (SELECT order_id FROM silver_orders) AND product_id IN (SELECT product_id FROM silver_products)
+), silver_order_items AS (
+  SELECT i.* FROM items_known i
+  WHERE i.order_id IN (
+    SELECT k.order_id FROM items_known k JOIN silver_orders o USING (order_id)
+    GROUP BY k.order_id, o.subtotal_amount HAVING sum(k.line_total) = o.subtotal_amount)
+), payments_std AS (
+  SELECT upper(trim(payment_id)) AS payment_id, upper(trim(order_id)) AS order_id,
+         {_sql_timestamp('payment_timestamp')} AS payment_timestamp, lower(trim(payment_method)) AS payment_method,
+         lower(trim(payment_status)) AS payment_status, {_sql_money('payment_amount')} AS payment_amount,
+         upper(trim(currency)) AS currency, _ingestion_timestamp, _source_file
+  FROM bronze_payments
+), payments_valid AS (
+  SELECT * FROM payments_std
+  WHERE regexp_full_match(payment_id, '{K.PAYMENT_ID}') AND regexp_full_match(order_id, '{K.ORDER_ID}')
+    AND payment_timestamp IS NOT NULL AND payment_method IN {_sql_in(K.PAYMENT_METHODS)}
+    AND payment_status IN {_sql_in(K.PAYMENT_STATUSES)} AND payment_amount >= 0 AND currency = 'USD'
+), silver_payments AS (
+  SELECT p.* FROM ({_sql_latest('payments_valid', 'payment_id', K.PAYMENTS.columns[1:])}) p
+  WHERE EXISTS (SELECT 1 FROM silver_orders o WHERE o.order_id = p.order_id AND p.payment_timestamp >= o.order_timestamp)
+), shipments_std AS (
+  SELECT upper(trim(shipment_id)) AS shipment_id, upper(trim(order_id)) AS order_id,
+         {_sql_timestamp('shipment_timestamp')} AS shipment_timestamp,
+         {_sql_timestamp('delivery_timestamp')} AS delivery_timestamp, lower(trim(shipment_status)) AS shipment_status,
+         trim(carrier) AS carrier, upper(trim(shipping_country)) AS shipping_country, _ingestion_timestamp, _source_file
+  FROM bronze_shipments
+), shipments_valid AS (
+  SELECT * FROM shipments_std
+  WHERE regexp_full_match(shipment_id, '{K.SHIPMENT_ID}') AND regexp_full_match(order_id, '{K.ORDER_ID}')
+    AND shipment_timestamp IS NOT NULL AND shipment_status IN {_sql_in(K.SHIPMENT_STATUSES)}
+    AND carrier IN {_sql_in(K.CARRIERS)} AND shipping_country IN {_sql_in(K.COUNTRIES)}
+    AND (delivery_timestamp IS NULL OR delivery_timestamp >= shipment_timestamp)
+), silver_shipments AS (
+  SELECT s.* FROM ({_sql_latest('shipments_valid', 'shipment_id', K.SHIPMENTS.columns[1:])}) s
+  WHERE EXISTS (SELECT 1 FROM silver_orders o WHERE o.order_id = s.order_id AND o.order_status <> 'cancelled'
+                AND o.order_timestamp <= s.shipment_timestamp)
+)"""
+
+SILVER_PRODUCTS_SQL = f"WITH {SILVER_PRODUCTS_CTES}\nSELECT * FROM silver_products"
+SILVER_ORDER_ITEMS_SQL = f"WITH {SILVER_ALL_CTES}\nSELECT * FROM silver_order_items"
+SILVER_PAYMENTS_SQL = f"WITH {SILVER_ALL_CTES}\nSELECT * FROM silver_payments"
+SILVER_SHIPMENTS_SQL = f"WITH {SILVER_ALL_CTES}\nSELECT * FROM silver_shipments"

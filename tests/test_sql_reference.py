@@ -27,6 +27,16 @@ CASES = [
     ("repeat_purchase_intervals", analytics.REPEAT_PURCHASE_INTERVALS_SQL),
     ("monthly_revenue_rollup", analytics.MONTHLY_REVENUE_ROLLUP_SQL),
     ("top10_customers", analytics.TOP10_CUSTOMERS_SQL),
+    ("silver_products", silver.SILVER_PRODUCTS_SQL),
+    ("silver_order_items", silver.SILVER_ORDER_ITEMS_SQL),
+    ("silver_payments", silver.SILVER_PAYMENTS_SQL),
+    ("silver_shipments", silver.SILVER_SHIPMENTS_SQL),
+    ("order_payment_reconciliation", analytics.ORDER_PAYMENT_RECONCILIATION_SQL),
+    ("payment_retry_outcomes", analytics.PAYMENT_RETRY_OUTCOMES_SQL),
+    ("shipping_country_mismatch", analytics.SHIPPING_COUNTRY_MISMATCH_SQL),
+    ("carrier_sla", analytics.CARRIER_SLA_SQL),
+    ("category_margin", analytics.CATEGORY_MARGIN_SQL),
+    ("top_products_per_category", analytics.TOP_PRODUCTS_PER_CATEGORY_SQL),
 ]
 
 
