@@ -743,3 +743,73 @@ TOP_PRODUCTS_PER_CATEGORY_SQL = f"""WITH {_ALL}, per_product AS (
   FROM per_product r JOIN silver_products p USING (product_id)
 )
 SELECT * FROM ranked WHERE category_rank <= 5"""
+
+PAYMENT_METHOD_PIVOT_SQL = f"""WITH {_ALL}, paid AS (
+  SELECT CAST(payment_timestamp AS DATE) AS payment_date, payment_method, payment_amount
+  FROM silver_payments WHERE payment_status = 'paid'
+)
+SELECT payment_date,
+       {', '.join(f"CAST(sum(payment_amount) FILTER (WHERE payment_method = '{m}') AS DECIMAL(24,2)) AS {m}" for m in K.PAYMENT_METHODS)},
+       CAST(sum(payment_amount) AS DECIMAL(24,2)) AS total_paid
+FROM paid GROUP BY payment_date"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""WITH {_ORDERS}, active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', order_timestamp) AS DATE) AS activity_month
+  FROM silver_orders WHERE order_status = 'completed'
+), cohorts AS (
+  SELECT customer_id, min(activity_month) AS cohort_month FROM active GROUP BY customer_id
+), sizes AS (
+  SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month
+), per_cell AS (
+  SELECT c.cohort_month, a.activity_month, count(*) AS active_customers
+  FROM active a JOIN cohorts c USING (customer_id) GROUP BY 1, 2
+)
+SELECT p.cohort_month, p.activity_month, CAST(datediff('month', p.cohort_month, p.activity_month) AS INTEGER) AS months_since,
+       p.active_customers, s.cohort_size, {_sql_rate('p.active_customers', 's.cohort_size')} AS retention
+FROM per_cell p JOIN sizes s USING (cohort_month)"""
+
+SHIPMENTS_BEFORE_PAYMENT_SQL = f"""WITH {_ALL}, candidates AS (
+  SELECT s.shipment_id, s.order_id, s.shipment_timestamp, p.payment_id, p.payment_status,
+         row_number() OVER (PARTITION BY s.shipment_id ORDER BY p.payment_timestamp DESC, p.payment_id DESC) AS rn,
+         count(*) FILTER (WHERE p.payment_status = 'paid') OVER (PARTITION BY s.shipment_id) AS paid_n
+  FROM silver_shipments s LEFT JOIN silver_payments p
+    ON p.order_id = s.order_id AND p.payment_timestamp <= s.shipment_timestamp
+)
+SELECT shipment_id, order_id, shipment_timestamp, payment_id AS asof_payment_id, payment_status AS asof_status,
+       paid_n > 0 AS paid_before_ship
+FROM candidates WHERE rn = 1"""
+
+REPRICE_ORDERS_SQL = f"""WITH {_ALL}, sums AS (
+  SELECT order_id, sum(line_total) AS lines FROM silver_order_items GROUP BY order_id
+), priced AS (
+  SELECT o.order_id, o.order_status, o.subtotal_amount, o.tax_amount, o.shipping_amount, o.total_amount,
+         CAST(coalesce(s.lines, 0) AS DECIMAL(22,2)) AS subtotal,
+         CASE c.country {' '.join(f"WHEN '{k}' THEN {v}" for k, v in TAX_RATES.items())} ELSE {DEFAULT_TAX_RATE} END AS rate
+  FROM silver_orders o LEFT JOIN sums s USING (order_id) LEFT JOIN silver_customers c USING (customer_id)
+), repriced AS (
+  SELECT *, CAST(round(subtotal * rate, 2) AS DECIMAL(22,2)) AS tax,
+         CAST(CASE WHEN order_status = 'cancelled' OR subtotal >= {FREE_SHIPPING_FROM} THEN 0 ELSE shipping_amount END
+              AS DECIMAL(12,2)) AS shipping
+  FROM priced
+)
+SELECT order_id, subtotal, tax, shipping, CAST(subtotal + tax + shipping AS DECIMAL(24,2)) AS total,
+       coalesce(subtotal = subtotal_amount AND tax = tax_amount AND shipping = shipping_amount
+                AND subtotal + tax + shipping = total_amount, false) AS matches_stored
+FROM repriced"""
+
+RUNNING_REVENUE_SQL = f"""WITH {_ORDERS}, daily AS (
+  SELECT CAST(order_timestamp AS DATE) AS order_date, currency, sum(total_amount) AS revenue, count(*) AS n
+  FROM silver_orders WHERE order_status = 'completed' GROUP BY 1, 2
+), span AS (
+  SELECT currency, min(order_date) AS lo, max(order_date) AS hi FROM daily GROUP BY currency
+), calendar AS (
+  SELECT currency, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS order_date FROM span
+), days AS (
+  SELECT c.currency, c.order_date, CAST(coalesce(d.revenue, 0) AS DECIMAL(24,2)) AS day_revenue,
+         coalesce(d.n, 0) AS order_count
+  FROM calendar c LEFT JOIN daily d USING (currency, order_date)
+)
+SELECT currency, order_date, day_revenue, order_count,
+       CAST(sum(day_revenue) OVER (PARTITION BY currency ORDER BY order_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS cumulative_revenue,
+       CAST(sum(day_revenue) OVER (PARTITION BY currency ORDER BY order_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS trailing_7d_revenue
+FROM days"""

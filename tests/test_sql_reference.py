@@ -37,6 +37,11 @@ CASES = [
     ("carrier_sla", analytics.CARRIER_SLA_SQL),
     ("category_margin", analytics.CATEGORY_MARGIN_SQL),
     ("top_products_per_category", analytics.TOP_PRODUCTS_PER_CATEGORY_SQL),
+    ("payment_method_pivot", analytics.PAYMENT_METHOD_PIVOT_SQL),
+    ("customer_cohort_retention", analytics.CUSTOMER_COHORT_RETENTION_SQL),
+    ("shipments_before_payment", analytics.SHIPMENTS_BEFORE_PAYMENT_SQL),
+    ("reprice_orders", analytics.REPRICE_ORDERS_SQL),
+    ("running_revenue", analytics.RUNNING_REVENUE_SQL),
 ]
 
 
