@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from mercata.functions import columns as C
 from mercata.operators.conform import latest_per_key, missing_parent, standardise
 from mercata.plans import commerce as K
+from mercata.plans import silver as silver_sql
 from mercata.plans.contracts import EntityContract
 
 FINDING_SCHEMA = "table_name string, check string, violations bigint"
@@ -356,3 +357,66 @@ BRONZE_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     for entity in K.ENTITIES
     for column in (*K.CONTRACTS[entity].columns, "_ingestion_timestamp", "_source_file")
 )
+
+
+# Reference statements of the landed-data audits in plain SQL (DuckDB dialect)
+# over the six bronze_<entity> tables, built on the silver reference's
+# standardised rows; used to test the plans above.
+
+def _latest_bronze_sql() -> str:
+    parts = [silver_sql.SILVER_ALL_CTES]
+    std = {"customers": "customers_std", "products": "products_std", "orders": "orders_std",
+           "order_items": "items_std", "payments": "payments_std", "shipments": "shipments_std"}
+    for entity, table in std.items():
+        c = K.CONTRACTS[entity]
+        inner = silver_sql.latest_sql(f"(SELECT * FROM {table} WHERE {c.key} IS NOT NULL)", c.key, c.columns[1:])
+        parts.append(f"latest_{entity} AS ({inner})")
+    return ",\n".join(parts)
+
+
+_LATEST = _latest_bronze_sql()
+
+AUDIT_ORPHANS_SQL = f"""WITH {_LATEST}
+SELECT 'orders' AS table_name, 'orphan_customer_id' AS "check", count(*) AS violations FROM latest_orders
+  WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM latest_customers)
+UNION ALL SELECT 'order_items', 'orphan_order_id', count(*) FROM latest_order_items
+  WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM latest_orders)
+UNION ALL SELECT 'order_items', 'orphan_product_id', count(*) FROM latest_order_items
+  WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM latest_products)
+UNION ALL SELECT 'payments', 'orphan_order_id', count(*) FROM latest_payments
+  WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM latest_orders)
+UNION ALL SELECT 'shipments', 'orphan_order_id', count(*) FROM latest_shipments
+  WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM latest_orders)"""
+
+AUDIT_ARITHMETIC_SQL = f"""WITH {_LATEST}
+SELECT 'order_items' AS table_name, 'line_total' AS "check", count(*) AS violations FROM latest_order_items
+  WHERE line_total <> round(quantity * unit_price - discount_amount, 2)
+UNION ALL SELECT 'orders', 'total_amount', count(*) FROM latest_orders
+  WHERE total_amount <> subtotal_amount + tax_amount + shipping_amount"""
+
+AUDIT_SUBTOTALS_SQL = f"""WITH {_LATEST}, sums AS (
+  SELECT order_id, sum(line_total) AS s FROM latest_order_items GROUP BY order_id
+)
+SELECT 'orders' AS table_name, 'subtotal_mismatch' AS "check", count(*) AS violations
+FROM latest_orders o LEFT JOIN sums USING (order_id)
+WHERE o.subtotal_amount IS NOT NULL AND o.subtotal_amount <> coalesce(sums.s, 0)"""
+
+AUDIT_CHRONOLOGY_SQL = f"""WITH {_LATEST}
+SELECT 'payments' AS table_name, 'payment_before_order' AS "check", count(*) AS violations
+  FROM latest_payments p JOIN latest_orders o USING (order_id) WHERE p.payment_timestamp < o.order_timestamp
+UNION ALL SELECT 'shipments', 'shipment_before_order', count(*)
+  FROM latest_shipments s JOIN latest_orders o USING (order_id) WHERE s.shipment_timestamp < o.order_timestamp
+UNION ALL SELECT 'shipments', 'delivery_before_shipment', count(*)
+  FROM latest_shipments WHERE delivery_timestamp < shipment_timestamp"""
+
+AUDIT_DUPLICATE_EMAILS_SQL = f"""WITH {_LATEST}
+SELECT email, count(DISTINCT customer_id) AS customer_count, min(customer_id) AS first_customer_id
+FROM latest_customers WHERE email IS NOT NULL AND email <> ''
+GROUP BY email HAVING count(DISTINCT customer_id) >= 2"""
+
+AUDIT_PAYMENT_VOLUME_SQL = f"""WITH {_LATEST}, n AS (
+  SELECT (SELECT count(*) FROM latest_orders) AS order_count, (SELECT count(*) FROM latest_payments) AS payment_count
+)
+SELECT order_count, payment_count, order_count AS low_bound, (order_count * 17) // 15 AS high_bound,
+       payment_count BETWEEN order_count AND (order_count * 17) // 15 AS passed
+FROM n"""

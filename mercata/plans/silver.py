@@ -176,7 +176,7 @@ def _sql_in(values) -> str:
     return "(" + ", ".join(f"'{v}'" for v in values) + ")"
 
 
-def _sql_latest(table: str, key: str, rest: list[str]) -> str:
+def latest_sql(table: str, key: str, rest: list[str]) -> str:
     order = ", ".join(["_ingestion_timestamp DESC", "_source_file DESC"] + [f"{c} DESC NULLS LAST" for c in rest])
     return (
         f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn "
@@ -204,7 +204,7 @@ customers_std AS (
   WHERE regexp_full_match(customer_id, '{K.CUSTOMER_ID}') AND email IS NOT NULL AND signup_date IS NOT NULL
     AND country IN {_sql_in(K.COUNTRIES)} AND customer_segment IN {_sql_in(K.SEGMENTS)}
 ), customers_per_id AS (
-  {_sql_latest('customers_valid', 'customer_id', K.CUSTOMERS.columns[1:])}
+  {latest_sql('customers_valid', 'customer_id', K.CUSTOMERS.columns[1:])}
 ), silver_customers AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY email ORDER BY _ingestion_timestamp DESC, customer_id) AS rn
@@ -228,7 +228,7 @@ SILVER_ORDERS_CTES = SILVER_CUSTOMERS_CTES + f""", orders_std AS (
     AND payment_method IN {_sql_in(K.PAYMENT_METHODS)}
     AND total_amount = subtotal_amount + tax_amount + shipping_amount
 ), orders_per_id AS (
-  {_sql_latest('orders_valid', 'order_id', K.ORDERS.columns[1:])}
+  {latest_sql('orders_valid', 'order_id', K.ORDERS.columns[1:])}
 ), silver_orders AS (
   SELECT * FROM orders_per_id WHERE customer_id IN (SELECT customer_id FROM silver_customers)
 )"""
@@ -259,7 +259,7 @@ products_std AS (
     AND category IN {_sql_in(K.CATEGORIES)} AND unit_price > 0 AND cost > 0 AND cost <= unit_price
     AND cost >= round(unit_price * {K.COST_BAND[0]}, 2) AND cost <= round(unit_price * {K.COST_BAND[1]}, 2)
 ), silver_products AS (
-  {_sql_latest('products_valid', 'product_id', K.PRODUCTS.columns[1:])}
+  {latest_sql('products_valid', 'product_id', K.PRODUCTS.columns[1:])}
 )"""
 
 SILVER_ALL_CTES = SILVER_ORDERS_CTES + "," + SILVER_PRODUCTS_CTES + f""", items_std AS (
@@ -274,7 +274,7 @@ SILVER_ALL_CTES = SILVER_ORDERS_CTES + "," + SILVER_PRODUCTS_CTES + f""", items_
     AND regexp_full_match(product_id, '{K.PRODUCT_ID}') AND quantity BETWEEN 1 AND 5 AND unit_price > 0
     AND discount_amount >= 0 AND line_total = round(quantity * unit_price - discount_amount, 2)
 ), items_known AS (
-  SELECT * FROM ({_sql_latest('items_valid', 'order_item_id', K.ORDER_ITEMS.columns[1:])})
+  SELECT * FROM ({latest_sql('items_valid', 'order_item_id', K.ORDER_ITEMS.columns[1:])})
   WHERE order_id IN (SELECT order_id FROM silver_orders) AND product_id IN (SELECT product_id FROM silver_products)
 ), silver_order_items AS (
   SELECT i.* FROM items_known i
@@ -293,7 +293,7 @@ SILVER_ALL_CTES = SILVER_ORDERS_CTES + "," + SILVER_PRODUCTS_CTES + f""", items_
     AND payment_timestamp IS NOT NULL AND payment_method IN {_sql_in(K.PAYMENT_METHODS)}
     AND payment_status IN {_sql_in(K.PAYMENT_STATUSES)} AND payment_amount >= 0 AND currency = 'USD'
 ), silver_payments AS (
-  SELECT p.* FROM ({_sql_latest('payments_valid', 'payment_id', K.PAYMENTS.columns[1:])}) p
+  SELECT p.* FROM ({latest_sql('payments_valid', 'payment_id', K.PAYMENTS.columns[1:])}) p
   WHERE EXISTS (SELECT 1 FROM silver_orders o WHERE o.order_id = p.order_id AND p.payment_timestamp >= o.order_timestamp)
 ), shipments_std AS (
   SELECT upper(trim(shipment_id)) AS shipment_id, upper(trim(order_id)) AS order_id,
@@ -308,7 +308,7 @@ SILVER_ALL_CTES = SILVER_ORDERS_CTES + "," + SILVER_PRODUCTS_CTES + f""", items_
     AND carrier IN {_sql_in(K.CARRIERS)} AND shipping_country IN {_sql_in(K.COUNTRIES)}
     AND (delivery_timestamp IS NULL OR delivery_timestamp >= shipment_timestamp)
 ), silver_shipments AS (
-  SELECT s.* FROM ({_sql_latest('shipments_valid', 'shipment_id', K.SHIPMENTS.columns[1:])}) s
+  SELECT s.* FROM ({latest_sql('shipments_valid', 'shipment_id', K.SHIPMENTS.columns[1:])}) s
   WHERE EXISTS (SELECT 1 FROM silver_orders o WHERE o.order_id = s.order_id AND o.order_status <> 'cancelled'
                 AND o.order_timestamp <= s.shipment_timestamp)
 )"""

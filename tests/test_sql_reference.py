@@ -42,6 +42,12 @@ CASES = [
     ("shipments_before_payment", analytics.SHIPMENTS_BEFORE_PAYMENT_SQL),
     ("reprice_orders", analytics.REPRICE_ORDERS_SQL),
     ("running_revenue", analytics.RUNNING_REVENUE_SQL),
+    ("audit_orphans", audits.AUDIT_ORPHANS_SQL),
+    ("audit_arithmetic", audits.AUDIT_ARITHMETIC_SQL),
+    ("audit_subtotals", audits.AUDIT_SUBTOTALS_SQL),
+    ("audit_chronology", audits.AUDIT_CHRONOLOGY_SQL),
+    ("audit_duplicate_emails", audits.AUDIT_DUPLICATE_EMAILS_SQL),
+    ("audit_payment_volume", audits.AUDIT_PAYMENT_VOLUME_SQL),
 ]
 
 
