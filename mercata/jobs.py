@@ -34,7 +34,7 @@ def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_customers_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers as the original jobs conform them: every VIP customer is lost."""
+    """Customers under the legacy rules, which lose every VIP customer, for side-by-side comparison."""
     return silver_of(spark, folder, compat=True).customers
 
 
@@ -44,7 +44,7 @@ def silver_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_products_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """Products with the cost band computed in floating point, as the original jobs do."""
+    """Products under the legacy rules, with the cost band computed in floating point."""
     return silver_of(spark, folder, compat=True).products
 
 
@@ -77,7 +77,7 @@ def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_revenue_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily revenue as the original jobs produce it, without VIP customers' orders."""
+    """Daily revenue under the legacy rules, without VIP customers' orders, to measure that loss."""
     return gold.daily_revenue(silver_of(spark, folder, compat=True).orders)
 
 

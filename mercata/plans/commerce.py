@@ -1,4 +1,4 @@
-"""The commerce contracts: six entities, and two variants matching the original jobs.
+"""The commerce contracts: six entities, and two variants that keep the legacy conform rules.
 
 Allowed values below are the commerce domain's fixed vocabularies.
 """
@@ -50,7 +50,7 @@ def _cost_band_exact():
 
 
 def _cost_band_float():
-    """The band as the original jobs compute it: binary doubles, rounded to 2 places."""
+    """The band under the legacy rules: binary doubles, rounded to 2 places."""
     price, cost = col("unit_price").cast("double"), col("cost")
     low = F.round(price * F.lit(float(COST_BAND[0])), 2)
     high = F.round(price * F.lit(float(COST_BAND[1])), 2)
@@ -74,7 +74,7 @@ CUSTOMERS = EntityContract(
     ),
 )
 
-#: Customers as the original jobs conform them: the segment is only title-cased, so
+#: Customers under the legacy rules: the segment is only title-cased, so
 #: ``VIP`` becomes ``Vip`` and fails the allow-list, dropping every VIP customer.
 CUSTOMERS_COMPAT = CUSTOMERS.with_field(
     "customer_segment",
@@ -98,7 +98,7 @@ PRODUCTS = EntityContract(
     ),
 )
 
-#: Products with the cost band computed in floating point, as the original jobs do.
+#: Products under the legacy rules, with the cost band computed in floating point.
 PRODUCTS_COMPAT = PRODUCTS.with_field("cost", test=_cost_band_float)
 
 ORDERS = EntityContract(

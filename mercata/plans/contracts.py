@@ -27,7 +27,7 @@ class Field:
     ``test`` is a predicate over the standardised row (columns referenced by
     name); a row passes only when it is TRUE, so NULL fails. Tests that relate
     several columns (arithmetic identities, cost bands) belong to the column
-    they judge, which is how rejections name the failing column.
+    they check, which is how rejections name the failing column.
     """
 
     name: str

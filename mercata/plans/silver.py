@@ -91,7 +91,7 @@ class Silver:
     """The silver tables of one bronze source, built lazily and on demand.
 
     ``bronze`` maps an entity name to its bronze DataFrame. With
-    ``compat=True`` customers and products follow the original jobs' rules
+    ``compat=True`` customers and products follow the legacy rules
     (no VIP customers, floating-point cost band), and every child follows.
 
     With ``materialize=True`` each table is written once as Parquet below the

@@ -120,7 +120,7 @@ def _with(entity, column, value):
     return tuple(row)
 
 
-def _verdicts(spark, entity, rows):
+def _failing_columns(spark, entity, rows):
     contract = K.CONTRACTS[entity]
     df = standardise(bronze_frame(spark, entity, rows), contract)
     return [r[0] for r in df.select(first_failed_column(contract)).collect()]
@@ -128,7 +128,7 @@ def _verdicts(spark, entity, rows):
 
 @pytest.mark.parametrize("entity", sorted(GOOD))
 def test_good_rows_pass(spark, entity):
-    assert _verdicts(spark, entity, [GOOD[entity]]) == [None]
+    assert _failing_columns(spark, entity, [GOOD[entity]]) == [None]
 
 
 @pytest.mark.parametrize("entity,column,value", FAILING)
@@ -137,24 +137,24 @@ def test_failing_and_null_values(spark, entity, column, value):
     nullable = K.CONTRACTS[entity].field(column).nullable or K.CONTRACTS[entity].field(column).test is None
     if not nullable and column != "delivery_timestamp":
         rows.append(_with(entity, column, None))
-    verdicts = _verdicts(spark, entity, rows)
-    assert verdicts == [column] * len(rows)
+    failing = _failing_columns(spark, entity, rows)
+    assert failing == [column] * len(rows)
 
 
 def test_nullable_columns_accept_null(spark):
-    assert _verdicts(spark, "shipments", [_with("shipments", "delivery_timestamp", None)]) == [None]
-    assert _verdicts(spark, "shipments", [_with("shipments", "delivery_timestamp", "not a time")]) == [None]
-    assert _verdicts(spark, "customers", [_with("customers", "first_name", None)]) == [None]
+    assert _failing_columns(spark, "shipments", [_with("shipments", "delivery_timestamp", None)]) == [None]
+    assert _failing_columns(spark, "shipments", [_with("shipments", "delivery_timestamp", "not a time")]) == [None]
+    assert _failing_columns(spark, "customers", [_with("customers", "first_name", None)]) == [None]
 
 
 def test_boundaries(spark):
     edges = [("ITEM00000001", "ORD00000001", "PROD000001", q, "10", "0", t) for q, t in (("1", "10"), ("5", "50"))]
-    assert _verdicts(spark, "order_items", edges) == [None, None]
+    assert _failing_columns(spark, "order_items", edges) == [None, None]
     equal = _with("shipments", "delivery_timestamp", "2024-03-02 10:00:00")
-    assert _verdicts(spark, "shipments", [equal]) == [None]
+    assert _failing_columns(spark, "shipments", [equal]) == [None]
     negative = ("ITEM00000001", "ORD00000001", "PROD000001", "1", "10.00", "12.00", "-2.00")
-    assert _verdicts(spark, "order_items", [negative]) == [None]
-    assert _verdicts(spark, "shipments", [_with("shipments", "carrier", " FedEx ")]) == [None]
+    assert _failing_columns(spark, "order_items", [negative]) == [None]
+    assert _failing_columns(spark, "shipments", [_with("shipments", "carrier", " FedEx ")]) == [None]
 
 
 def test_cost_band_exact_and_compat(spark):
