@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from mercata.functions import columns as C
 from mercata.operators.conform import latest_per_key, missing_parent, standardise
 from mercata.plans import commerce as K
+from mercata.plans import gold as gold_sql
 from mercata.plans import silver as silver_sql
 from mercata.plans.contracts import EntityContract
 
@@ -420,3 +421,23 @@ AUDIT_PAYMENT_VOLUME_SQL = f"""WITH {_LATEST}, n AS (
 SELECT order_count, payment_count, order_count AS low_bound, (order_count * 17) // 15 AS high_bound,
        payment_count BETWEEN order_count AND (order_count * 17) // 15 AS passed
 FROM n"""
+
+GOLD_NULL_COUNTS_SQL = f"WITH {gold_sql.MART_CTES}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{mart}' AS table_name, '{c}' AS column_name, count(*) - count({c}) AS null_count FROM mart_{mart}"
+    for mart, cols in GOLD_NULL_COLUMNS.items()
+    for c in cols
+)
+
+_SILVER_TABLES = {e: f"silver_{e}" for e in K.ENTITIES}
+
+LAYER_ROW_RECONCILIATION_SQL = f"WITH {silver_sql.SILVER_ALL_CTES}, counts AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{e}' AS entity, (SELECT count(*) FROM bronze_{e}) AS bronze_rows, "
+    f"(SELECT count(DISTINCT upper(trim({K.CONTRACTS[e].key}))) FROM bronze_{e}) AS bronze_ids, "
+    f"(SELECT count(*) FROM {_SILVER_TABLES[e]}) AS silver_rows"
+    for e in K.ENTITIES
+) + """
+)
+SELECT entity, bronze_rows, bronze_ids, silver_rows, bronze_ids - silver_rows AS lost_ids,
+       CASE WHEN bronze_ids = 0 THEN 1.0 ELSE ((20000 * silver_rows + bronze_ids) // (2 * bronze_ids)) / 10000.0 END
+         AS kept_rate
+FROM counts"""

@@ -225,3 +225,37 @@ SELECT order_date, currency, CAST(s AS DECIMAL(24,2)) AS daily_revenue, n AS ord
        CAST(CAST(((20000 * s_cents + n) // (2 * n) + 5000) // 10000 AS DECIMAL(14,0)) * 0.01 AS DECIMAL(14,2))
          AS avg_order_value
 FROM per_day ORDER BY order_date, currency"""
+
+
+#: The six marts' groupings as plain SQL (DuckDB dialect) over the bronze tables,
+#: without the run-time column; used to test counts over the marts.
+MART_CTES = silver_sql.SILVER_ALL_CTES + """, completed_orders AS (
+  SELECT * FROM silver_orders WHERE order_status = 'completed'
+), mart_daily_revenue AS (
+  SELECT CAST(order_timestamp AS DATE) AS order_date, currency, sum(total_amount) AS daily_revenue
+  FROM completed_orders GROUP BY 1, 2
+), mart_sales_by_country AS (
+  SELECT CAST(o.order_timestamp AS DATE) AS order_date, c.country, o.currency, sum(o.total_amount) AS gross_revenue
+  FROM completed_orders o JOIN silver_customers c USING (customer_id) GROUP BY 1, 2, 3
+), product_sales AS (
+  SELECT i.product_id, o.currency, sum(i.quantity) AS units_sold, sum(i.line_total) AS product_revenue
+  FROM silver_order_items i JOIN completed_orders o USING (order_id) GROUP BY 1, 2
+), mart_top_products AS (
+  SELECT * FROM (
+    SELECT s.*, dense_rank() OVER (ORDER BY s.product_revenue DESC) AS revenue_rank
+    FROM product_sales s JOIN silver_products p USING (product_id)) WHERE revenue_rank <= 100
+), mart_customer_revenue AS (
+  SELECT o.customer_id, o.currency, sum(o.total_amount) AS lifetime_revenue
+  FROM completed_orders o JOIN silver_customers c USING (customer_id) GROUP BY 1, 2
+), mart_payment_success_rate AS (
+  SELECT CAST(payment_timestamp AS DATE) AS payment_date, payment_method, currency,
+         count(*) FILTER (WHERE payment_status = 'paid') / count(*) AS success_rate
+  FROM silver_payments GROUP BY 1, 2, 3
+), mart_shipment_delivery_summary AS (
+  SELECT CAST(shipment_timestamp AS DATE) AS shipment_date, shipping_country, carrier, count(*) AS shipment_count
+  FROM silver_shipments GROUP BY 1, 2, 3
+)"""
+
+GOLD_ROW_COUNTS_SQL = f"WITH {MART_CTES}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS table_name, count(*) AS row_count FROM mart_{m}" for m in MART_NAMES
+)

@@ -48,6 +48,9 @@ CASES = [
     ("audit_chronology", audits.AUDIT_CHRONOLOGY_SQL),
     ("audit_duplicate_emails", audits.AUDIT_DUPLICATE_EMAILS_SQL),
     ("audit_payment_volume", audits.AUDIT_PAYMENT_VOLUME_SQL),
+    ("gold_row_counts", gold.GOLD_ROW_COUNTS_SQL),
+    ("gold_null_counts", audits.GOLD_NULL_COUNTS_SQL),
+    ("layer_row_reconciliation", audits.LAYER_ROW_RECONCILIATION_SQL),
 ]
 
 
