@@ -813,3 +813,30 @@ SELECT currency, order_date, day_revenue, order_count,
        CAST(sum(day_revenue) OVER (PARTITION BY currency ORDER BY order_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS cumulative_revenue,
        CAST(sum(day_revenue) OVER (PARTITION BY currency ORDER BY order_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS trailing_7d_revenue
 FROM days"""
+
+RFM_SCORES_SQL = f"""WITH {_ORDERS}, m AS (
+  SELECT customer_id, datediff('day', max(CAST(order_timestamp AS DATE)), DATE '2026-03-02') AS recency_days,
+         count(*) AS frequency, CAST(sum(total_amount) AS DECIMAL(24,2)) AS monetary
+  FROM silver_orders WHERE order_status = 'completed' GROUP BY customer_id
+), ranked AS (
+  SELECT *, rank() OVER (ORDER BY recency_days DESC) AS rr, rank() OVER (ORDER BY frequency) AS fr,
+         rank() OVER (ORDER BY monetary) AS mr, count(*) OVER () AS n
+  FROM m
+), scored AS (
+  SELECT customer_id, CAST(recency_days AS INTEGER) AS recency_days, frequency, monetary,
+         CAST(1 + (5 * (rr - 1)) // n AS INTEGER) AS r_score, CAST(1 + (5 * (fr - 1)) // n AS INTEGER) AS f_score,
+         CAST(1 + (5 * (mr - 1)) // n AS INTEGER) AS m_score
+  FROM ranked
+)
+SELECT *, CAST(r_score * 100 + f_score * 10 + m_score AS INTEGER) AS rfm FROM scored"""
+
+CATEGORY_COUNTRY_CUBE_SQL = f"""WITH {_ALL}, lines AS (
+  SELECT p.category, c.country, i.line_total, i.quantity, i.order_id
+  FROM silver_order_items i JOIN silver_orders o USING (order_id) JOIN silver_products p USING (product_id)
+       JOIN silver_customers c ON c.customer_id = o.customer_id
+  WHERE o.order_status = 'completed'
+)
+SELECT category, country, CAST(grouping(category, country) AS INTEGER) AS grouping_id,
+       CAST(sum(line_total) AS DECIMAL(24,2)) AS revenue, sum(quantity) AS units, count(*) AS line_count,
+       count(DISTINCT order_id) AS order_count
+FROM lines GROUP BY CUBE (category, country)"""

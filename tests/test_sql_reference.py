@@ -51,6 +51,8 @@ CASES = [
     ("gold_row_counts", gold.GOLD_ROW_COUNTS_SQL),
     ("gold_null_counts", audits.GOLD_NULL_COUNTS_SQL),
     ("layer_row_reconciliation", audits.LAYER_ROW_RECONCILIATION_SQL),
+    ("rfm_scores", analytics.RFM_SCORES_SQL),
+    ("category_country_cube", analytics.CATEGORY_COUNTRY_CUBE_SQL),
 ]
 
 
