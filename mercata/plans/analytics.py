@@ -840,3 +840,21 @@ SELECT category, country, CAST(grouping(category, country) AS INTEGER) AS groupi
        CAST(sum(line_total) AS DECIMAL(24,2)) AS revenue, sum(quantity) AS units, count(*) AS line_count,
        count(DISTINCT order_id) AS order_count
 FROM lines GROUP BY CUBE (category, country)"""
+
+PRODUCT_PAIRS_SQL = f"""WITH {_ALL}, items AS (
+  SELECT DISTINCT i.order_id AS basket, i.product_id AS item
+  FROM silver_order_items i JOIN silver_orders o USING (order_id) WHERE o.order_status = 'completed'
+), n AS (
+  SELECT CAST(count(DISTINCT basket) AS DOUBLE) AS n FROM items
+), holding AS (
+  SELECT item, count(*) AS baskets FROM items GROUP BY item
+), pairs AS (
+  SELECT a.item AS product_a, b.item AS product_b, count(*) AS order_count
+  FROM items a JOIN items b ON a.basket = b.basket AND a.item < b.item
+  GROUP BY 1, 2 HAVING count(*) >= 3
+)
+SELECT p.product_a, p.product_b, p.order_count, p.order_count / n.n AS support,
+       p.order_count / CAST(ha.baskets AS DOUBLE) AS confidence_a_b,
+       p.order_count / CAST(hb.baskets AS DOUBLE) AS confidence_b_a,
+       (p.order_count * n.n) / (CAST(ha.baskets AS DOUBLE) * hb.baskets) AS lift
+FROM pairs p JOIN holding ha ON ha.item = p.product_a JOIN holding hb ON hb.item = p.product_b, n"""

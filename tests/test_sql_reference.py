@@ -53,6 +53,7 @@ CASES = [
     ("layer_row_reconciliation", audits.LAYER_ROW_RECONCILIATION_SQL),
     ("rfm_scores", analytics.RFM_SCORES_SQL),
     ("category_country_cube", analytics.CATEGORY_COUNTRY_CUBE_SQL),
+    ("product_pairs", analytics.PRODUCT_PAIRS_SQL),
 ]
 
 
