@@ -113,38 +113,44 @@ def order_history(feed: DataFrame) -> DataFrame:
 
 
 def status_transitions(feed: DataFrame) -> DataFrame:
-    """How orders move between statuses (deletes ignored), with mean hours per transition."""
+    """How orders move between statuses (deletes ignored), with mean hours per transition.
+
+    Durations are summed as whole microseconds and divided once, so the mean
+    does not depend on the order in which partial sums meet.
+    """
     changes = distinct_changes(feed).filter(F.col("op") != "d").select(
         "lsn", "op", "commit_ts", "order_id", F.col("after.status").alias("status")
     )
     pairs = _ordered_changes(changes).filter(F.col("_prev_lsn").isNotNull())
-    hours = (F.unix_micros("commit_ts") - F.unix_micros("_prev_commit_ts")) / F.lit(3.6e9)
+    micros = F.unix_micros("commit_ts") - F.unix_micros("_prev_commit_ts")
     return pairs.groupBy(F.col("_prev_status").alias("from_status"), F.col("status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct("order_id").alias("orders"),
-        F.avg(hours).alias("avg_hours"),
+        (F.sum(micros) / F.count(F.lit(1)) / F.lit(3.6e9)).alias("avg_hours"),
     )
 
 
 def capture_lag(feed: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per UTC hour of commit: changes, deliveries, redeliveries and capture lag.
 
-    Rows are first combined per lsn (copies share the commit hour), then per hour.
+    Rows are first combined per lsn (copies share the commit hour), then per
+    hour. Lags are summed as whole microseconds and divided once, so the mean
+    does not depend on the order in which partial sums meet.
     """
-    lag = (F.unix_micros("captured_at") - F.unix_micros("commit_ts")) / F.lit(1e6)
+    lag_us = F.unix_micros("captured_at") - F.unix_micros("commit_ts")
     per_change = feed.groupBy("lsn", F.date_trunc("hour", "commit_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.max(lag).alias("_max_lag"),
-        F.sum(lag).alias("_sum_lag"),
-        F.min(lag).alias("_first_lag"),
+        F.max(lag_us).alias("_max_lag"),
+        F.sum(lag_us).alias("_sum_lag"),
+        F.min(lag_us).alias("_first_lag"),
     )
     return per_change.groupBy("hour").agg(
         F.count(F.lit(1)).alias("changes"),
         F.sum("_rows").cast("bigint").alias("deliveries"),
         (F.sum("_rows") - F.count(F.lit(1))).cast("bigint").alias("redelivered"),
-        F.max("_max_lag").cast("double").alias("max_lag_seconds"),
-        (F.sum("_sum_lag") / F.sum("_rows")).cast("double").alias("avg_lag_seconds"),
-        F.count_if(F.col("_first_lag") > late_after_seconds).alias("late_changes"),
+        (F.max("_max_lag") / F.lit(1e6)).alias("max_lag_seconds"),
+        (F.sum("_sum_lag") / F.sum("_rows") / F.lit(1e6)).alias("avg_lag_seconds"),
+        F.count_if(F.col("_first_lag") > late_after_seconds * 1_000_000).alias("late_changes"),
     )
 
 
@@ -193,7 +199,7 @@ WITH changes AS (
 )
 SELECT prev_status AS from_status, status AS to_status, count(*) AS transitions,
        count(DISTINCT order_id) AS orders,
-       avg((epoch_us(commit_ts) - epoch_us(prev_ts)) / 3600000000.0) AS avg_hours
+       CAST(sum(epoch_us(commit_ts) - epoch_us(prev_ts)) AS DOUBLE) / count(*) / 3600000000.0 AS avg_hours
 FROM ordered WHERE prev_lsn IS NOT NULL
 GROUP BY prev_status, status
 """
@@ -201,13 +207,13 @@ GROUP BY prev_status, status
 CAPTURE_LAG_SQL = """
 WITH per_change AS (
   SELECT lsn, date_trunc('hour', commit_ts) AS hour, count(*) AS n,
-         max((epoch_us(captured_at) - epoch_us(commit_ts)) / 1000000.0) AS max_lag,
-         sum((epoch_us(captured_at) - epoch_us(commit_ts)) / 1000000.0) AS sum_lag,
-         min((epoch_us(captured_at) - epoch_us(commit_ts)) / 1000000.0) AS first_lag
+         max(epoch_us(captured_at) - epoch_us(commit_ts)) AS max_lag,
+         sum(epoch_us(captured_at) - epoch_us(commit_ts)) AS sum_lag,
+         min(epoch_us(captured_at) - epoch_us(commit_ts)) AS first_lag
   FROM ops_order_changes GROUP BY lsn, date_trunc('hour', commit_ts)
 )
 SELECT hour, count(*) AS changes, sum(n) AS deliveries, sum(n) - count(*) AS redelivered,
-       max(max_lag) AS max_lag_seconds, sum(sum_lag) / sum(n) AS avg_lag_seconds,
-       count(*) FILTER (WHERE first_lag > 3600) AS late_changes
+       max(max_lag) / 1000000.0 AS max_lag_seconds, CAST(sum(sum_lag) AS DOUBLE) / sum(n) / 1000000.0 AS avg_lag_seconds,
+       count(*) FILTER (WHERE first_lag > 3600000000) AS late_changes
 FROM per_change GROUP BY hour
 """
