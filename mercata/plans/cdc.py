@@ -17,7 +17,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercata.functions import columns as C
 from mercata.operators.ranking import sequence_within
 
 AFTER_FIELDS = ("customer_id", "order_timestamp", "status", "currency", "total_amount", "payment_method")
@@ -68,14 +67,23 @@ def state_as_of(feed: DataFrame, as_of: dt.datetime = dt.datetime(2025, 7, 1)) -
     return merge_orders(feed.filter(F.col("commit_ts") <= F.lit(as_of).cast("timestamp")))
 
 
+#: Width of an lsn segment for ordering an order's changes in parallel pieces
+#: (lsn values count nanoseconds of log time, so this is about one day of log).
+LSN_SEGMENT = 86_400_000_000_000
+
+
 def _ordered_changes(changes: DataFrame) -> DataFrame:
-    """Changes with their predecessor in lsn order within the order."""
+    """Changes with their predecessor in lsn order within the order.
+
+    Segments are ranges of lsn, so they follow lsn order whatever the commit
+    times say.
+    """
     return sequence_within(
         changes,
         "order_id",
         ["lsn"],
         ["lsn", "op", "commit_ts", "status"],
-        C.utc_date("commit_ts"),
+        F.floor(F.col("lsn") / F.lit(LSN_SEGMENT)),
     )
 
 
@@ -176,9 +184,15 @@ ORDERS_AS_OF_SQL = _LAST_CHANGE_SQL.format(
 )
 
 ORDER_HISTORY_SQL = """
-WITH changes AS (
-  SELECT DISTINCT order_id, lsn, op, commit_ts, after.status AS status, after.total_amount AS total_amount
-  FROM ops_order_changes
+WITH copies AS (
+  SELECT order_id, lsn, {'op': op, 'commit_ts': commit_ts, 'after': after} AS c FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, lsn
+                                 ORDER BY op DESC, commit_ts DESC, after IS NULL, after DESC) AS rn
+    FROM ops_order_changes) WHERE rn = 1
+), changes AS (
+  SELECT order_id, lsn, c.op AS op, c.commit_ts AS commit_ts, c.after.status AS status,
+         c.after.total_amount AS total_amount
+  FROM copies
 ), ordered AS (
   SELECT *, lead(commit_ts) OVER w AS next_ts, lead(op) OVER w AS next_op
   FROM changes WINDOW w AS (PARTITION BY order_id ORDER BY lsn)
@@ -189,9 +203,13 @@ FROM ordered WHERE op <> 'd'
 """
 
 STATUS_TRANSITIONS_SQL = """
-WITH changes AS (
-  SELECT DISTINCT order_id, lsn, commit_ts, after.status AS status
-  FROM ops_order_changes WHERE op <> 'd'
+WITH copies AS (
+  SELECT order_id, lsn, {'op': op, 'commit_ts': commit_ts, 'after': after} AS c FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, lsn
+                                 ORDER BY op DESC, commit_ts DESC, after IS NULL, after DESC) AS rn
+    FROM ops_order_changes) WHERE rn = 1
+), changes AS (
+  SELECT order_id, lsn, c.commit_ts AS commit_ts, c.after.status AS status FROM copies WHERE c.op <> 'd'
 ), ordered AS (
   SELECT order_id, status, commit_ts,
          lag(status) OVER w AS prev_status, lag(commit_ts) OVER w AS prev_ts, lag(lsn) OVER w AS prev_lsn
