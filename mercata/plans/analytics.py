@@ -858,3 +858,9 @@ SELECT p.product_a, p.product_b, p.order_count, p.order_count / n.n AS support,
        p.order_count / CAST(hb.baskets AS DOUBLE) AS confidence_b_a,
        (p.order_count * n.n) / (CAST(ha.baskets AS DOUBLE) * hb.baskets) AS lift
 FROM pairs p JOIN holding ha ON ha.item = p.product_a JOIN holding hb ON hb.item = p.product_b, n"""
+
+HEAVY_HITTER_PRODUCTS_SQL = f"""WITH {_ALL}, per_product AS (
+  SELECT product_id, count(*) AS approx_lines FROM silver_order_items GROUP BY product_id
+)
+SELECT product_id, approx_lines FROM per_product
+WHERE approx_lines >= CAST(0.01 AS DOUBLE) * (SELECT count(*) FROM silver_order_items)"""

@@ -54,6 +54,7 @@ CASES = [
     ("rfm_scores", analytics.RFM_SCORES_SQL),
     ("category_country_cube", analytics.CATEGORY_COUNTRY_CUBE_SQL),
     ("product_pairs", analytics.PRODUCT_PAIRS_SQL),
+    ("approx_heavy_hitter_products", analytics.HEAVY_HITTER_PRODUCTS_SQL),
 ]
 
 
