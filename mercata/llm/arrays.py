@@ -25,6 +25,11 @@ POSITION = np.uint64((1 << 20) - 1)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+#: Upper to lower case for A to Z, and the bytes that end a plain word: ASCII characters other than letters and digits.
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_BREAK = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
+
 _powers = np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)
 
 
@@ -81,6 +86,11 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
+def plain_words(data: np.ndarray) -> np.ndarray:
+    """Hashes of a text's words without regard to letter case (A to Z) and ASCII punctuation."""
+    return word_hashes(_LOWER[data], *word_spans(data, _BREAK))
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every ``width`` consecutive values."""
     n = len(values)

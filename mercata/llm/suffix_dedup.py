@@ -67,12 +67,14 @@ def remove_repeated_strings(
     id_col: str = "doc_id",
     text_col: str = "text",
     carry: tuple[str, ...] = (),
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Cut every byte covered by a ``length``-byte string that also starts anywhere else in the corpus.
 
     Strings are judged on the texts as given and never cross documents.
     Returns the id, ``carry`` columns, ``n_bytes``, ``spans`` (the maximal
-    removed runs, as byte offsets) and ``kept`` (the remaining bytes).
+    removed runs, as byte offsets) and ``kept`` (the remaining bytes). A cut can
+    leave part of a character behind; ``whole_characters`` drops such parts.
     """
     texts = keyed(docs, id_col, text_col, carry)
     family = SuffixArrayFamily(length)
@@ -85,7 +87,8 @@ def remove_repeated_strings(
             kept, sizes, removed = [], [], []
             for data, runs in zip(utf8_rows(batch.column(1)), span_rows(batch.column(3))):
                 edges = [0, *runs.ravel().tolist(), len(data)]
-                kept.append(b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])))
+                left = [data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])]
+                kept.append(b"".join(x.decode("utf-8", "ignore").encode() for x in left) if whole_characters else b"".join(left))
                 sizes.append(len(data))
                 removed.append([{"start": a, "stop": b} for a, b in runs.tolist()])
             yield pa.record_batch(
