@@ -2,10 +2,10 @@
 
 Records sharing a value are linked to the group's smallest id (a star), not
 to each other, so a value shared by a third of all records yields one edge
-per record rather than all pairs. Components are then found by min-label
-propagation: every round, each node takes the smallest label among itself
-and its neighbours, until no label changes. Each round's labels are written
-as Parquet below the cluster's checkpoint folder so lineage stays short.
+per record rather than all pairs. Components are then found by rewiring edges
+towards each component's smallest node, which takes a logarithmic number of
+rounds. Each round's edges are written as Parquet below the cluster's
+checkpoint folder so lineage stays short.
 """
 
 from __future__ import annotations
@@ -26,29 +26,43 @@ def star_edges(df: DataFrame, node: str, group: Sequence[Column]) -> DataFrame:
     return keyed.join(hubs, gcols).filter(F.col("src") != F.col("dst")).select("src", "dst")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node id in the node's component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``.
+    Edges are rewired until every node hangs on its component's smallest node:
+    one half-round links each node's larger neighbours to the smallest node it
+    sees, the other its smaller ones. Paths shrink by a constant factor per
+    round, so even a long chain takes a logarithmic number of rounds.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.distinct(), "component-edges")
-    labels = materialize(nodes.select("node", F.col("node").alias("label")), "component-labels")
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        updated = (
-            labels.join(offers, "node", "left")
-            .groupBy("node", "label")
-            .agg(F.min("offer").alias("_best"))
-            .select("node", F.least("label", F.coalesce("_best", "label")).alias("new_label"), "label")
-        )
-        updated = materialize(updated, "component-labels")
-        changed = updated.filter(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = updated.select("node", F.col("new_label").alias("label"))
-        if changed == 0:
+    links = _ordered(edges.select("src", "dst"))
+    state = None
+    while True:
+        links = materialize(links, "component-links")
+        seen = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if seen == state or not seen[0]:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+        state = seen
+        links = _link_smaller(_link_larger(links))
+    found = links.groupBy("src").agg(F.min("dst").alias("component"))
+    return nodes.join(found, nodes["node"] == found["src"], "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def _ordered(edges: DataFrame) -> DataFrame:
+    """Distinct edges from the larger to the smaller node, without loops."""
+    pair = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    return pair.filter("src != dst").distinct()
+
+
+def _link_larger(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node that the node sees."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("_least"))
+    return _ordered(both.filter("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("_least").alias("dst")))
+
+
+def _link_smaller(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("_least"))
+    moved = edges.join(least, "src").select(F.col("dst").alias("src"), F.col("_least").alias("dst"))
+    return _ordered(moved.unionByName(least.withColumnRenamed("_least", "dst")))
