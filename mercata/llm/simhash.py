@@ -19,7 +19,7 @@ the values around it and linked to one other per value, never to all.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations, repeat
 
 import numpy as np
@@ -132,10 +132,15 @@ def plan_search(n: int, both: np.ndarray, distance: int) -> list[tuple[list[int]
     return [(part, t) for part, t in zip(parts, thresholds) if t >= 0]
 
 
+def mask(bits: Iterable[int]) -> int:
+    """The signed 64-bit number that has just these bits set; bit 0 is the highest."""
+    value = sum(1 << (BITS - 1 - b) for b in bits)
+    return value - (1 << BITS) if value >> (BITS - 1) else value
+
+
 def masks(bits: list[int], most: int) -> list[int]:
-    """All values with up to ``most`` of the given bits set, as signed 64-bit numbers; bit 0 is the highest."""
-    sets = (sum(1 << (BITS - 1 - b) for b in chosen) for k in range(most + 1) for chosen in combinations(bits, k))
-    return [v - (1 << BITS) if v >> (BITS - 1) else v for v in sets]
+    """All numbers with up to ``most`` of the given bits set."""
+    return [mask(chosen) for k in range(most + 1) for chosen in combinations(bits, k)]
 
 
 def _around(prints: DataFrame, flips: list[int], name: str) -> DataFrame:
@@ -149,9 +154,9 @@ def near_links(prints: DataFrame, distance: int, bucket_limit: int = 64) -> Data
     plan = plan_search(*bit_statistics(prints), distance)
     links, crowded = [], []
     for part, threshold in plan:
-        mask = F.lit(masks(part, len(part))[-1]).cast("bigint")
-        index = prints.select(F.col("fingerprint").alias("other"), F.col("fingerprint").bitwiseAND(mask).alias("value"))
-        probes = _around(prints, masks(part, threshold), "probe").select("fingerprint", F.col("probe").bitwiseAND(mask).alias("value"))
+        own = F.lit(mask(part)).cast("bigint")
+        index = prints.select(F.col("fingerprint").alias("other"), F.col("fingerprint").bitwiseAND(own).alias("value"))
+        probes = _around(prints, masks(part, threshold), "probe").select("fingerprint", F.col("probe").bitwiseAND(own).alias("value"))
         sizes = index.groupBy("value").agg(F.count(F.lit(1)).alias("size"))
         small, large = sizes.filter(F.col("size") <= bucket_limit), sizes.filter(F.col("size") > bucket_limit)
         close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= distance
