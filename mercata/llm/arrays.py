@@ -133,6 +133,13 @@ def window_hashes(values: np.ndarray, first: int, last: int, window: int) -> np.
     return slice_hash(sums, starts, starts + window)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds what a task makes of them at a time."""
+    for batch in batches:
+        for at in range(0, max(batch.num_rows, 1), rows):
+            yield batch.slice(at, rows)
+
+
 def utf8_rows(column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
     """The bytes of each text of an Arrow column, without copying; null counts as empty."""
     for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.llm.arrays import MIX_A, MIX_B, mix, plain_words, utf8_rows
+from mercata.llm.arrays import MIX_A, MIX_B, mix, plain_words, slices, utf8_rows
 from mercata.session import materialize
 
 #: Words of a seed.
@@ -81,7 +81,7 @@ def _seed_documents(texts: DataFrame, index: SeedIndex) -> dict[int, int]:
     """Number of documents that hold each seed; at most one number per seed reaches the driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [np.unique(index.find(plain_words(data))[2]) for data in utf8_rows(batch.column(0))]
             seeds, n = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
             yield pa.record_batch([pa.array(seeds.view(np.int64)), pa.array(n.astype(np.int64))], names=["seed", "n"])
@@ -101,7 +101,7 @@ def _matches(texts: DataFrame, items: list[np.ndarray], ids: list[int | None], l
     index = SeedIndex(seeds[rare], owners[rare])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for row, data in enumerate(utf8_rows(batch.column(1))):
                 words = plain_words(data)

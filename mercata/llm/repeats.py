@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercata.llm.arrays import flat, stretches, utf8_rows, window_hashes, word_hashes, word_spans
+from mercata.llm.arrays import flat, slices, stretches, utf8_rows, window_hashes, word_hashes, word_spans
 from mercata.session import materialize
 
 KEY = ["_id", "_text_hash"]
@@ -51,7 +51,7 @@ def anchored_stretches(docs: DataFrame, window: int, unit: str) -> DataFrame:
     gram = min(GRAM[unit], window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found, rows = [], []
             for i, data in enumerate(utf8_rows(batch.column(2))):
                 if len(data) >= window:
@@ -116,7 +116,7 @@ def _pieces(docs: DataFrame, window: int, unit: str) -> DataFrame:
     """The units of each wanted stretch, as bytes."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             wanted = batch.column(3)
             inner, ends = wanted.flatten(), np.diff(wanted.offsets.to_numpy())
             first, last = (inner.field(k).to_numpy() for k in (0, 1))
@@ -180,7 +180,7 @@ def _compare(pieces: DataFrame, window: int, unit: str, earlier_only: bool) -> D
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for batch in batches:
+        for batch in slices(batches):
             if not batch.num_rows:
                 continue
             anchors = batch.column(2).to_numpy()
@@ -205,17 +205,17 @@ def _compare_widely(pieces: DataFrame, window: int, unit: str, earlier_only: boo
     """The same for anchors with any number of pieces: one row per window, counted across all tasks."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                hashes = _piece_windows(part.column(4), window, unit)
-                sizes = np.array([len(h) for h in hashes])
-                owner = pa.array(np.repeat(np.arange(len(sizes)), sizes))
-                start = np.repeat(part.column(3).to_numpy(), sizes) + np.concatenate([np.arange(n) for n in sizes])
-                yield pa.record_batch(
-                    [*[part.column(k).take(owner) for k in range(3)], pa.array(start.astype(np.int32)), pa.array(flat(hashes, np.int64))],
-                    names=["_id", "_text_hash", "anchor", "start", "hash"],
-                )
+        for batch in slices(batches, 500):
+            if not batch.num_rows:
+                continue
+            hashes = _piece_windows(batch.column(4), window, unit)
+            sizes = np.array([len(h) for h in hashes])
+            owner = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+            start = np.repeat(batch.column(3).to_numpy(), sizes) + np.concatenate([np.arange(n) for n in sizes])
+            yield pa.record_batch(
+                [*[batch.column(k).take(owner) for k in range(3)], pa.array(start.astype(np.int32)), pa.array(flat(hashes, np.int64))],
+                names=["_id", "_text_hash", "anchor", "start", "hash"],
+            )
 
     windows = pieces.select("_id", "_text_hash", "anchor", "first", "piece").mapInArrow(
         explode, "_id bigint, _text_hash int, anchor bigint, start int, hash bigint"

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.llm.arrays import utf8_rows, word_spans
+from mercata.llm.arrays import slices, utf8_rows, word_spans
 from mercata.llm.repeats import anchored_stretches, beside, keyed, repeated_spans, span_rows
 from mercata.session import materialize
 
@@ -39,7 +39,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
     spans = repeated_spans(texts, seeds, length, "words", earlier_only=True)
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in slices(rows):
             kept, sizes, removed = [], [], []
             for data, runs in zip(utf8_rows(batch.column(1)), span_rows(batch.column(2))):
                 starts, ends = word_spans(data)

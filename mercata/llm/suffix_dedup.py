@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mercata.llm.arrays import utf8_rows
+from mercata.llm.arrays import slices, utf8_rows
 from mercata.llm.repeats import anchored_stretches, beside, keyed, repeated_spans, span_rows
 from mercata.session import materialize
 
@@ -83,7 +83,7 @@ def remove_repeated_strings(
     spans = repeated_spans(texts, family.shared_suffixes(), length, "bytes", earlier_only=False)
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in slices(rows):
             kept, sizes, removed = [], [], []
             for data, runs in zip(utf8_rows(batch.column(1)), span_rows(batch.column(3))):
                 edges = [0, *runs.ravel().tolist(), len(data)]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.llm.arrays import MIX_A, MIX_B, mix, plain_words, utf8_rows
+from mercata.llm.arrays import MIX_A, MIX_B, mix, plain_words, slices, utf8_rows
 
 #: Features are hashed to this many coordinates; the last one is the bias.
 WIDTH = 1 << 20
@@ -72,7 +72,7 @@ def train(examples: DataFrame, sample: int = 15_000, passes: int = 6, text_col:
     share = min(1.0, sample / max(1, usable.count()))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             made = [text_features(data).astype(np.int32) for data in utf8_rows(batch.column(1))]
             ends = np.cumsum([0, *map(len, made)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *made])))
