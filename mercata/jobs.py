@@ -397,11 +397,11 @@ def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw_csv(spark, path, CONTRACTS["products"].columns)
 
 
-def incremental_silver_orders(spark: SparkSession, folder: str, loads_per_merge: int = 1) -> DataFrame:
-    """Silver orders built from loads up to 2025-01-01 and then merged batch by batch."""
+def incremental_silver_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver orders built from loads up to 2025-01-01, with every later load merged by key."""
     s = silver_of(spark, folder)
     inc = refresh.IncrementalOrders(spark, new_work_dir(spark, "silver-orders"), s.customers)
-    return inc.run(s.bronze("orders"), loads_per_merge=loads_per_merge)
+    return inc.run(s.bronze("orders"))
 
 
 # Baskets and identities -----------------------------------------------------

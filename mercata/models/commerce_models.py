@@ -22,6 +22,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercata.session import materialize
 from mercata.functions import columns as C
 from mercata.plans.gold import completed
 
@@ -274,22 +275,24 @@ def demand_forecast(
     orders: DataFrame,
     products: DataFrame,
     horizon_weeks: int = 4,
-    history_weeks: int = 26,
 ) -> DataFrame:
     """Weekly units per category for the next ``horizon_weeks``, from a least-squares trend.
 
-    The trend is fitted per category over the last ``history_weeks`` complete
-    weeks (missing weeks count as zero) with ``regr_slope``/``regr_intercept``
-    aggregates, then extended forward; forecasts are floored at zero.
+    The trend is fitted per category over all complete weeks since the first
+    sale of any category (missing weeks count as zero) with
+    ``regr_slope``/``regr_intercept`` aggregates, then extended forward;
+    forecasts are floored at zero. A week counts once completed orders reach its Sunday.
     """
-    weekly = weekly_category_units(order_items, orders, products)
-    last_week = weekly.agg(F.max("week_start")).scalar()
-    cats = weekly.select("category").distinct()
-    grid = cats.select(
-        "category",
-        last_week.alias("_last"),
-        F.explode(F.sequence(F.lit(1 - history_weeks), F.lit(0))).alias("t"),
-    ).withColumn("week_start", F.date_add("_last", F.col("t") * 7))
+    weekly = materialize(weekly_category_units(order_items, orders, products), "weekly-units")
+    newest = completed(orders).agg(F.max(F.to_date("order_timestamp"))).scalar()
+    last_week = F.date_sub(F.to_date(F.date_trunc("week", F.date_add(newest, 1))), 7)
+    first_week = weekly.agg(F.min("week_start")).scalar()
+    span = weekly.select("category").distinct().select("category", last_week.alias("_last"), first_week.alias("_first"))
+    grid = (
+        span.filter("_first <= _last")
+        .select("category", "_last", F.explode(F.sequence(F.expr("-datediff(_last, _first) div 7").cast("int"), F.lit(0))).alias("t"))
+        .withColumn("week_start", F.date_add("_last", F.col("t") * 7))
+    )
     history = grid.join(weekly, ["category", "week_start"], "left").fillna(0.0, ["units"])
     fit = history.groupBy("category", "_last").agg(
         F.expr("regr_slope(units, t)").alias("slope"),

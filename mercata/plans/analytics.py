@@ -307,14 +307,17 @@ def first_orders_by_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_distinct_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day and currency: exact completed orders and a HyperLogLog++ estimate of buying customers."""
+def approx_daily_distinct_customers(orders: DataFrame, log_size: int = 14) -> DataFrame:
+    """Per day and currency: exact completed orders and an estimate of buying customers.
+
+    The theta sketch is exact until it holds about 2**``log_size`` customers.
+    """
     return (
         completed(orders)
         .groupBy(C.utc_date("order_timestamp").alias("order_date"), "currency")
         .agg(
             F.count("order_id").alias("exact_orders"),
-            F.approx_count_distinct("customer_id", rsd).alias("_approx"),
+            F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log_size)).alias("_approx"),
         )
         .select(
             "order_date",
@@ -372,7 +375,7 @@ def heavy_hitter_products(order_items: DataFrame, share: float = 0.01) -> DataFr
     row per task. The counts are exact, which meets any approximation bound.
     """
     per_product = order_items.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
-    total = order_items.agg(F.count(F.lit(1))).scalar()
+    total = per_product.agg(F.sum("approx_lines")).scalar()
     return (
         per_product.filter(F.col("approx_lines") >= F.lit(share) * total)
         .select("product_id", F.col("approx_lines").cast("bigint"))

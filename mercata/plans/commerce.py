@@ -38,8 +38,8 @@ def col(name: str):
 
 
 def _segment(c):
-    """Title-case, but spell a case-insensitive VIP as ``VIP``."""
-    return F.when(C.lower(c) == "vip", F.lit("VIP")).otherwise(C.title(c))
+    """One of the segments as it is spelled in the lake; other text is title-cased and fails the row test."""
+    return F.coalesce(C.spelled({s.lower(): s for s in SEGMENTS})(c), C.title(c))
 
 
 def _cost_band_exact():
@@ -70,7 +70,7 @@ CUSTOMERS = EntityContract(
         Field("city", "string", C.title),
         Field("signup_date", "date", C.date, lambda: col("signup_date").isNotNull()),
         Field("customer_segment", "string", _segment, lambda: col("customer_segment").isin(*SEGMENTS)),
-        Field("is_active", "boolean", C.parse_boolean),
+        Field("is_active", "boolean", C.spelled(C.FLAGS)),
     ),
 )
 
@@ -94,7 +94,7 @@ PRODUCTS = EntityContract(
         Field("unit_price", "decimal(12,2)", C.money, lambda: col("unit_price") > 0),
         Field("cost", "decimal(12,2)", C.money, _cost_band_exact),
         Field("created_at", "timestamp", C.timestamp, lambda: col("created_at").isNotNull()),
-        Field("is_active", "boolean", C.parse_boolean),
+        Field("is_active", "boolean", C.spelled(C.FLAGS)),
     ),
 )
 

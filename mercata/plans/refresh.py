@@ -18,9 +18,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercata.operators.conform import latest_per_key, standardise, validate
 from mercata.plans import commerce as K
 from mercata.plans import gold, silver
-from mercata.plans.silver import conform_rows
+from mercata.session import materialize
 from mercata.sources.csv import land_csv
 from mercata.sources.store import LAYERS, LakeStore
 
@@ -95,101 +96,61 @@ def full_refresh(
 
 
 class IncrementalOrders:
-    """Silver orders kept current by merging bronze batches by key.
-
-    The stored table is versioned: each merge writes a new folder
-    ``<root>/v<n>-<watermark>`` from the previous version and the batch, where
-    the watermark is the newest load time merged so far (microseconds since
-    the epoch). A version is complete once Spark's ``_SUCCESS`` marker is in
-    its folder, so a stop mid-write leaves the previous version current and
-    the next run redoes the merge. Merging is idempotent: re-merging a batch
-    replaces its keys with the same rows.
-
-    Merging batch winners into the stored table gives the same table as
-    conforming all loads at once: a batch only holds newer loads, so its
-    valid winner of a key replaces the stored row (or removes the key when
-    the winner is an orphan), and keys without a valid batch row are kept.
-    For the same reason several pending batches may be merged in one step.
+    """Silver orders kept current by merging bronze loads by key.
+
+    The stored table is a Parquet table with one partition per load, which
+    holds the load's valid winner of every order it brought; winners whose
+    customer is unknown are kept but marked. Merging a load writes its own
+    partition only, and merging it again replaces that partition with the same
+    rows. The current table is the newest winner of each key, less the marked ones.
+
+    A write appears as a whole when its job commits, so after a stop the
+    next run goes on from the last load that was stored.
     """
 
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.customers = customers.select("customer_id")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path, path.getFileSystem(conf)
-
-    def versions(self) -> list[tuple[int, int]]:
-        """Complete versions as (number, watermark in epoch microseconds), oldest first."""
-        jvm, path, fs = self._fs()
-        if not fs.exists(path):
-            return []
-        out = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("v") and "-" in name:
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    n, mark = name[1:].split("-", 1)
-                    out.append((int(n), int(mark)))
-        return sorted(out)
-
-    def _path(self, n: int, mark: int) -> str:
-        return f"{self.root}/v{n:06d}-{mark}"
-
-    def current(self) -> DataFrame | None:
-        v = self.versions()
-        return None if not v else self.spark.read.parquet(self._path(*v[-1]))
-
-    def watermark(self) -> int | None:
-        v = self.versions()
-        return None if not v else v[-1][1]
-
-    def _write(self, df: DataFrame, mark: int) -> DataFrame:
-        v = self.versions()
-        n = v[-1][0] + 1 if v else 0
-        df.write.mode("overwrite").parquet(self._path(n, mark))
-        return self.spark.read.parquet(self._path(n, mark))
-
-    def merge(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        """``stored`` with one batch merged in by ``order_id`` (not written)."""
-        winners = conform_rows(batch, K.ORDERS)
-        kept = stored.join(winners.select("order_id"), "order_id", "left_anti")
-        upserts = winners.join(self.customers, "customer_id", "left_semi").select(*stored.columns)
-        return kept.unionByName(upserts)
-
-    def run(
-        self,
-        bronze: DataFrame,
-        cut: dt.datetime = dt.datetime(2025, 1, 1),
-        loads_per_merge: int = 1,
-    ) -> DataFrame:
-        """Initial load up to ``cut`` if nothing is stored, then merge every pending load in time order.
-
-        Pending load times are the distinct ``_ingestion_timestamp`` values
-        after the stored watermark: one per landed file batch, a list bounded
-        by the number of loads rather than rows. ``loads_per_merge`` merges
-        that many consecutive loads per stored version.
+        self.customers = materialize(customers.select("customer_id"), "known-customers")
+        self.schema = f"{K.ORDERS.ddl()}, known boolean, load bigint"
+
+    def stored(self) -> DataFrame:
+        """All stored winners, by ``load`` (microseconds since the epoch)."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
+        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.root)
+
+    def current(self) -> DataFrame:
+        """The newest valid version of every order of a known customer."""
+        newest = latest_per_key(self.stored(), K.ORDERS.key, ("load",))
+        return newest.filter("known").select(*K.ORDERS.output_columns)
+
+    def merge(self, loads: DataFrame, first: int = 0) -> None:
+        """Store bronze rows, each load in its own partition; times up to ``first`` are one load."""
+        load = F.greatest(F.unix_micros("_ingestion_timestamp"), F.lit(first))
+        valid = validate(standardise(loads, K.ORDERS), K.ORDERS).withColumn("load", load)
+        winners = latest_per_key(valid, [K.ORDERS.key, "load"])
+        parents = self.customers.withColumnRenamed("customer_id", "_parent")
+        marked = winners.join(parents, F.col("customer_id") == F.col("_parent"), "left").withColumn("known", F.col("_parent").isNotNull())
+        (
+            marked.select(*K.ORDERS.output_columns, "known", "load")
+            .hint("rebalance", "load")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load")
+            .parquet(self.root)
+        )
+
+    def run(self, bronze: DataFrame, cut: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+        """Store every load that is not stored yet, and return the current table.
+
+        All rows up to ``cut`` are the first load; later ones form one load per
+        ``_ingestion_timestamp``. Pending loads are written by one job.
         """
-        micros = F.unix_micros("_ingestion_timestamp")
-        if self.watermark() is None:
-            cut_micros = int(dt.datetime(cut.year, cut.month, cut.day, cut.hour, cut.minute, cut.second,
-                                         tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-            first = bronze.filter(micros <= cut_micros)
-            self._write(silver.silver_orders(first, self.customers), cut_micros)
-        mark = self.watermark()
-        pending = [
-            r[0]
-            for r in bronze.select(micros.alias("m")).filter(F.col("m") > mark).distinct().orderBy("m").collect()
-        ]
-        for i in range(0, len(pending), loads_per_merge):
-            lo, hi = mark, pending[min(i + loads_per_merge, len(pending)) - 1]
-            batch = bronze.filter((micros > lo) & (micros <= hi))
-            self._write(self.merge(batch, self.current()), hi)
-            mark = hi
+        first = int(cut.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+        mark = self.stored().agg(F.max("load")).first()[0]
+        self.merge(bronze if mark is None else bronze.filter(F.col("_ingestion_timestamp") > F.timestamp_micros(F.lit(mark))), first)
         return self.current()
 
 

@@ -20,6 +20,7 @@ READ_OPTIONS = {
     "quote": '"',
     "inferSchema": "false",
     "mode": "PERMISSIVE",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -42,15 +43,14 @@ def read_raw_csv(
     spark: SparkSession,
     path: str,
     columns: list[str] | None = None,
-    multiline: bool = False,
 ) -> DataFrame:
     """Read headered CSV file(s) at ``path`` with every column as text.
 
     With ``columns`` the schema is fixed (header names are not trusted);
     otherwise names come from the header. A missing path fails the read.
-    ``multiline`` allows quoted line breaks at the cost of unsplittable files.
+    Quoted fields may hold line breaks, so each file is read by one task.
     """
-    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower())
+    reader = spark.read.options(**READ_OPTIONS)
     if columns is not None:
         reader = reader.schema(text_schema(columns)).option("enforceSchema", "true")
     return reader.csv(path)

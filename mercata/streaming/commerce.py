@@ -75,27 +75,19 @@ def carrier_load_sliding(shipments: DataFrame, length: str = "24 hours", step: s
     )
 
 
-def start_distinct_rows(
-    stream: DataFrame,
-    sink_path: str,
-    checkpoint: str,
-    time_col: str = "_ingestion_timestamp",
-    delay: str = "1 hour",
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Append each distinct row of a stream once.
+def start_distinct_rows(stream: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each distinct row of a landed stream once, to one ``batch`` partition per micro-batch.
 
-    Identical copies share their load time, which is part of the compared
-    row, so the watermark on it bounds the deduplication state: once loads
-    are ``delay`` behind the newest, their keys are dropped from state.
+    Identical copies come from one landed file, and a file is never split
+    between micro-batches, so copies always meet in one. No state is kept
+    across batches, and a file may land any time late. A micro-batch that runs
+    again after a restart replaces its own partition.
     """
-    deduped = stream.withWatermark(time_col, delay).dropDuplicates(stream.columns)
-    writer = (
-        deduped.writeStream.format("parquet")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+
+    def store(rows: DataFrame, batch: int) -> None:
+        rows.distinct().write.mode("overwrite").parquet(f"{sink_path}/batch={batch}")
+
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

@@ -22,11 +22,18 @@ def one_column(spark, values, expr):
 
 
 def test_boolean(spark):
-    assert one_column(spark, [" YES ", "n", "t", "", None, "False", "1", "maybe"], C.parse_boolean) == [
+    assert one_column(spark, [" YES ", "n", "t", "", None, "False", "1", "maybe"], C.spelled(C.FLAGS)) == [
         True, False, None, None, None, False, True, None,
     ]
 
 
+def test_times_need_a_date(spark):
+    got = one_column(spark, ["12:30", "T1:02:03", "2024-01-05 12:30:00", " 2024-01-05T01:02:03Z "], lambda c: C.timestamp(c).cast("string"))
+    assert got == [None, None, "2024-01-05 12:30:00", "2024-01-05 01:02:03"]
+    got = one_column(spark, ["2024-01-05 x", "2024-1-5", "2024-01-05 10:00:00", "2022-02-30"], lambda c: C.date(c).cast("string"))
+    assert got == [None, "2024-01-05", "2024-01-05", None]
+
+
 def test_money(spark):
     got = one_column(spark, ["1.005", "1e2", " 2.5 ", "1,000", "99999999999", "NaN", "48.2", "N/A"], C.money)
     assert got == [Decimal("1.01"), Decimal("100.00"), Decimal("2.50"), None, None, None, Decimal("48.20"), None]

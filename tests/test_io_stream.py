@@ -118,10 +118,24 @@ def test_incremental_orders_match_full_build_and_are_idempotent(spark, workdir):
         return sorted(map(tuple, df.select(*K.ORDERS.output_columns).collect()))
 
     assert key(got) == key(expected)
-    versions = len(inc.versions())
-    assert key(inc.run(bronze)) == key(expected) and len(inc.versions()) == versions
-    again = inc.merge(bronze.filter(F.dayofmonth("_ingestion_timestamp") == 6), inc.current())
-    assert key(again) == key(expected)
+    stored = sorted(map(tuple, inc.stored().collect()), key=repr)
+    assert {r.load for r in inc.stored().select("load").distinct().collect()} == {
+        int(dt.datetime(2024, 1, day, hour, tzinfo=dt.timezone.utc).timestamp() * 1_000_000) for day, hour in ((2, 12), (3, 1), (5, 1), (6, 1))
+    }
+    assert key(inc.run(bronze)) == key(expected)
+    inc.merge(bronze.filter(F.dayofmonth("_ingestion_timestamp") == 6))
+    assert key(inc.current()) == key(expected)
+    assert sorted(map(tuple, inc.stored().collect()), key=repr) == stored
+
+
+def test_incremental_orders_resume_where_they_stopped(spark, workdir):
+    customers = silver_customers(bronze_frame(spark, "customers", CUSTOMERS))
+    bronze = bronze_frame(spark, "orders", [_load(o, day) for day, o in enumerate(ORDERS, 1)])
+    cut = dt.datetime(2024, 1, 1, 12)
+    IncrementalOrders(spark, f"{workdir}/resumed", customers).run(bronze.filter(F.dayofmonth("_ingestion_timestamp") < 4), cut)
+    got = IncrementalOrders(spark, f"{workdir}/resumed", customers).run(bronze, cut)
+    expected = silver_orders(bronze, customers).select(*K.ORDERS.output_columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_streaming_upsert_survives_restart_and_ignores_old_changes(spark, workdir):
