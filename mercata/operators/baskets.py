@@ -69,7 +69,3 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.001) -> DataFrame
         F.size("items").cast("int").alias("size"),
         F.col("freq").cast("bigint").alias("order_count"),
     )
-
-
-def support_threshold(n_baskets: int, min_support: float) -> int:
-    return math.ceil(min_support * n_baskets)

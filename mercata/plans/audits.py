@@ -339,10 +339,6 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def empty_findings(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], FINDING_SCHEMA)
-
-
 def _profile_select(table: str, column: str, text: bool) -> str:
     blank = f"count(*) FILTER (WHERE trim({column}) = '')" if text else "0"
     return (

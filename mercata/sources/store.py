@@ -88,7 +88,3 @@ class LakeStore:
 
     def row_count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
