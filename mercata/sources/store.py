@@ -85,6 +85,3 @@ class LakeStore:
     def sql(self, text: str) -> DataFrame:
         """Run SQL over the layer tables (``bronze.orders``, ``gold.daily_revenue`` ...)."""
         return self.spark.sql(text)
-
-    def row_count(self, layer: str, name: str) -> int:
-        return self.read(layer, name).count()
