@@ -2,7 +2,9 @@
 
 A folder holds one Parquet table per name (``bronze_orders.parquet`` and so
 on). Every job builds its result from the whole tables in that folder and
-returns a DataFrame; nothing is collected to the driver.
+returns a DataFrame; nothing is collected to the driver. Jobs of silver tables,
+marts, rejections and the change feed's tables replace the stored table, below
+``spark.checkpoint.dir``, and return it.
 """
 
 from __future__ import annotations
@@ -14,9 +16,10 @@ from mercata.plans import analytics, audits, cdc, gold, refresh, rejections
 from mercata.plans.commerce import CONTRACTS, ENTITIES
 from mercata.plans.commerce import CUSTOMERS
 from mercata.plans.silver import Silver, conform_rows
-from mercata.session import new_work_dir
+from mercata.session import new_work_dir, pin_utc, shared_dir
 from mercata.sources.bronze import BronzeFolder
 from mercata.sources.csv import read_raw_csv, write_csv
+from mercata.sources.store import OPS, LakeStore
 
 
 def silver_of(spark: SparkSession, folder: str, compat: bool = False, materialize: bool = False) -> Silver:
@@ -25,12 +28,18 @@ def silver_of(spark: SparkSession, folder: str, compat: bool = False, materializ
     return Silver(bronze.__getitem__, compat=compat, materialize=materialize)
 
 
+def publish(df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Replace the lake's table ``layer.name`` by ``df`` and return the stored table."""
+    spark = pin_utc(df.sparkSession)
+    return LakeStore(spark, f"{shared_dir(spark)}/lake").write(df, layer, name)
+
+
 # Silver ---------------------------------------------------------------------
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, valid customers, one per id and one per email."""
-    return silver_of(spark, folder).customers
+    return publish(silver_of(spark, folder).customers, "silver", "customers")
 
 
 def silver_customers_compat(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +49,7 @@ def silver_customers_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_products(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, valid catalog rows with cost inside the exact price band."""
-    return silver_of(spark, folder).products
+    return publish(silver_of(spark, folder).products, "silver", "products")
 
 
 def silver_products_compat(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,22 +59,22 @@ def silver_products_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, valid, reconciled orders of known customers."""
-    return silver_of(spark, folder).orders
+    return publish(silver_of(spark, folder).orders, "silver", "orders")
 
 
 def silver_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Valid lines of known orders and products whose totals match the order subtotal."""
-    return silver_of(spark, folder).order_items
+    return publish(silver_of(spark, folder).order_items, "silver", "order_items")
 
 
 def silver_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Valid payment attempts made on or after their known order."""
-    return silver_of(spark, folder).payments
+    return publish(silver_of(spark, folder).payments, "silver", "payments")
 
 
 def silver_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Valid shipments of known non-cancelled orders, sent after ordering."""
-    return silver_of(spark, folder).shipments
+    return publish(silver_of(spark, folder).shipments, "silver", "shipments")
 
 
 # Gold -----------------------------------------------------------------------
@@ -73,7 +82,7 @@ def silver_shipments(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Completed-order revenue, order count and average order value per day and currency."""
-    return gold.daily_revenue(silver_of(spark, folder).orders)
+    return publish(gold.daily_revenue(silver_of(spark, folder).orders), "gold", "daily_revenue")
 
 
 def daily_revenue_compat(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,29 +93,29 @@ def daily_revenue_compat(spark: SparkSession, folder: str) -> DataFrame:
 def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Completed-order count, revenue and mean order value per day, country and currency."""
     s = silver_of(spark, folder)
-    return gold.sales_by_country(s.orders, s.customers)
+    return publish(gold.sales_by_country(s.orders, s.customers), "gold", "sales_by_country")
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products of completed orders by revenue, best 100 dense ranks."""
     s = silver_of(spark, folder)
-    return gold.top_products(s.order_items, s.orders, s.products)
+    return publish(gold.top_products(s.order_items, s.orders, s.products), "gold", "top_products")
 
 
 def customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Completed orders, lifetime revenue, mean order and last order per customer."""
     s = silver_of(spark, folder)
-    return gold.customer_revenue(s.orders, s.customers)
+    return publish(gold.customer_revenue(s.orders, s.customers), "gold", "customer_revenue")
 
 
 def payment_success_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Payment attempts by outcome and success rate per day, method and currency."""
-    return gold.payment_success_rate(silver_of(spark, folder).payments)
+    return publish(gold.payment_success_rate(silver_of(spark, folder).payments), "gold", "payment_success_rate")
 
 
 def shipment_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Shipments by status, mean delivery hours and delivery rate per day, country and carrier."""
-    return gold.shipment_delivery_summary(silver_of(spark, folder).shipments)
+    return publish(gold.shipment_delivery_summary(silver_of(spark, folder).shipments), "gold", "shipment_delivery_summary")
 
 
 def marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -170,7 +179,7 @@ def layer_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Every bronze row that misses silver, with the stage and rule that removed it."""
-    return rejections.silver_rejections(silver_of(spark, folder, materialize=True))
+    return publish(rejections.silver_rejections(silver_of(spark, folder, materialize=True)), OPS, "silver_rejections")
 
 
 def gold_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,6 +187,17 @@ def gold_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.row_counts(marts(spark, folder))
 
 
+def gold_mart_previews(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten rows of each of the six marts, to look over after a refresh."""
+    return gold.mart_previews(marts(spark, folder))
+
+
+def silver_rejections_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows and their share of each load, by stage and rule, to follow data quality over loads."""
+    s = silver_of(spark, folder, materialize=True)
+    return rejections.summary(rejections.silver_rejections(s), {e: s.bronze(e) for e in ENTITIES})
+
+
 def gold_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """NULLs in the key and measure columns of each mart."""
     return audits.null_counts(marts(spark, folder), audits.GOLD_NULL_COLUMNS)
@@ -226,7 +246,7 @@ def repeat_purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue on a gap-free calendar with running and trailing seven-day sums."""
-    return analytics.daily_series(daily_revenue(spark, folder))
+    return analytics.daily_series(gold.daily_revenue(silver_of(spark, folder).orders))
 
 
 def daily_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,6 +298,18 @@ def order_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.order_payment_reconciliation(s.orders, s.payments)
 
 
+def order_fulfillment_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """When each order was paid, shipped and delivered, and the stage it has reached."""
+    s = silver_of(spark, folder)
+    return analytics.fulfillment_timeline(s.orders, s.payments, s.shipments)
+
+
+def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by lifetime revenue with the share of revenue that the best of them bring."""
+    s = silver_of(spark, folder)
+    return analytics.revenue_concentration(gold.customer_revenue(s.orders, s.customers))
+
+
 def payment_retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """First against last attempt for orders paid in several attempts."""
     return analytics.payment_retry_outcomes(silver_of(spark, folder).payments)
@@ -314,12 +346,13 @@ def reprice_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def top10_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customers with the highest lifetime revenue."""
-    return analytics.top_customers(customer_revenue(spark, folder))
+    s = silver_of(spark, folder)
+    return analytics.top_customers(gold.customer_revenue(s.orders, s.customers))
 
 
 def daily_revenue_series(spark: SparkSession, folder: str) -> DataFrame:
     """The whole daily revenue mart in date order, as charted."""
-    return daily_revenue(spark, folder).drop("_processed_timestamp").orderBy("order_date", "currency")
+    return gold.daily_revenue(silver_of(spark, folder).orders).drop("_processed_timestamp").orderBy("order_date", "currency")
 
 
 def bronze_orders_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,7 +369,7 @@ def order_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdc_merge_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Current state of operational orders rebuilt from the change feed."""
-    return cdc.merge_orders(order_changes(spark, folder))
+    return publish(cdc.merge_orders(order_changes(spark, folder)), OPS, "orders")
 
 
 def cdc_state_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,7 +379,7 @@ def cdc_state_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdc_order_history(spark: SparkSession, folder: str) -> DataFrame:
     """Version history of each operational order with validity intervals."""
-    return cdc.order_history(order_changes(spark, folder))
+    return publish(cdc.order_history(order_changes(spark, folder)), OPS, "order_history")
 
 
 def cdc_status_transitions(spark: SparkSession, folder: str) -> DataFrame:

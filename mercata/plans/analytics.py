@@ -20,6 +20,7 @@ from mercata.operators.ranking import quintile_score, sequence_within, value_ran
 from mercata.plans import commerce as K
 from mercata.plans import silver as silver_sql
 from mercata.plans.gold import completed
+from mercata.session import materialize
 
 # Sales tax by customer country, and the rate for any other country.
 TAX_RATES = {"US": "0.08", "CA": "0.12", "MX": "0.16", "CO": "0.19", "ES": "0.21", "BR": "0.17", "AR": "0.18", "CL": "0.19"}
@@ -32,6 +33,63 @@ def _orders_with_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return completed(orders).join(customers.select("customer_id", "country"), "customer_id")
 
 
+def fulfillment_timeline(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Every order with the times it was paid, shipped and wholly delivered, and the stage it has reached."""
+    paid = payments.filter("payment_status = 'paid'").groupBy("order_id").agg(F.min("payment_timestamp").alias("paid_at"))
+    all_arrived = F.count("delivery_timestamp") == F.count(F.lit(1))
+    sent = shipments.groupBy("order_id").agg(
+        F.min("shipment_timestamp").alias("shipped_at"), F.when(all_arrived, F.max("delivery_timestamp")).alias("delivered_at")
+    )
+    stage = F.when(F.col("order_status") == "cancelled", "cancelled")
+    for name in ("delivered", "shipped", "paid"):
+        stage = stage.when(F.col(f"{name}_at").isNotNull(), name)
+    steps = {"payment": "paid_at", "shipment": "shipped_at", "delivery": "delivered_at"}
+    return orders.join(paid, "order_id", "left").join(sent, "order_id", "left").select(
+        "order_id",
+        "order_status",
+        "order_timestamp",
+        *steps.values(),
+        *[C.hours_between("order_timestamp", at).alias(f"hours_to_{step}") for step, at in steps.items()],
+        stage.otherwise("placed").alias("stage"),
+    )
+
+
+def revenue_concentration(customer_revenue: DataFrame) -> DataFrame:
+    """Customers of each currency by lifetime revenue, with running totals and shares.
+
+    Rows are sorted into ranges across the cluster and numbered within their
+    range; totals of the ranges supply what comes before, so one currency may hold
+    nearly all customers.
+    """
+    ordered = customer_revenue.select("customer_id", "currency", "lifetime_revenue").orderBy("currency", F.desc("lifetime_revenue"), "customer_id")
+    ranges = materialize(ordered.withColumn("_range", F.spark_partition_id()), "customers-by-revenue")
+    sums = ranges.groupBy("currency", "_range").agg(F.count(F.lit(1)).alias("_n"), F.sum("lifetime_revenue").alias("_sum"))
+    whole = Window.partitionBy("currency")
+    before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        "currency",
+        "_range",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_sum_before"),
+        F.sum("_n").over(whole).alias("_customers"),
+        F.sum("_sum").over(whole).alias("_total"),
+    )
+    own = Window.partitionBy("currency", "_range").orderBy(F.desc("lifetime_revenue"), "customer_id").rowsBetween(Window.unboundedPreceding, 0)
+    placed = ranges.withColumns({"_row": F.row_number().over(own), "_running": F.sum("lifetime_revenue").over(own)}).join(offsets, ["currency", "_range"])
+    position, running = F.col("_n_before") + F.col("_row"), F.col("_sum_before") + F.col("_running")
+    share = lambda part: F.when(F.col("_total") != 0, part.cast("double") / F.col("_total").cast("double"))
+    return placed.select(
+        "customer_id",
+        "currency",
+        "lifetime_revenue",
+        position.cast("bigint").alias("revenue_position"),
+        running.cast("decimal(28,2)").alias("cumulative_revenue"),
+        share(F.col("lifetime_revenue")).alias("revenue_share"),
+        share(running).alias("cumulative_share"),
+        (position / F.col("_customers")).alias("customer_share"),
+    )
+
+
 def monthly_revenue_rollup(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, orders and customers by year, month and country with month, year and grand subtotals."""
     base = _orders_with_country(orders, customers).select(

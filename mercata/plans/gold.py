@@ -8,6 +8,7 @@ Output types are fixed by casts so they do not drift with expression typing.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -212,6 +213,42 @@ def build_marts(silver, run_time: dt.datetime | None = None) -> dict[str, DataFr
     }
 
 
+#: How each mart is ordered for a preview; a minus means descending.
+PREVIEW_ORDER = {
+    "daily_revenue": ("order_date", "currency"),
+    "sales_by_country": ("order_date", "country", "currency"),
+    "top_products": ("revenue_rank", "product_id", "currency"),
+    "customer_revenue": ("-lifetime_revenue", "customer_id", "currency"),
+    "payment_success_rate": ("-payment_date", "payment_method", "currency"),
+    "shipment_delivery_summary": ("-shipment_date", "shipping_country", "carrier"),
+}
+
+#: What identifies a row of any mart; these columns lead where marts are laid side by side.
+MART_KEYS = (
+    "order_date", "payment_date", "shipment_date", "country", "shipping_country",
+    "carrier", "payment_method", "currency", "product_id", "customer_id",
+)
+
+
+def stack_marts(marts: dict[str, DataFrame], *lead: str) -> DataFrame:
+    """All marts as one table: ``mart``, the ``lead`` columns, keys, then measures; what a mart lacks is null."""
+    named = [df.withColumn("mart", F.lit(name)) for name, df in marts.items()]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    first, last = ("mart", *lead, *MART_KEYS), "_processed_timestamp"
+    return rows.select(*first, *[c for c in rows.columns if c not in (*first, last)], last)
+
+
+def mart_previews(marts: dict[str, DataFrame], rows: int = 10) -> DataFrame:
+    """The first rows of each mart with their ``position``."""
+
+    def preview(name: str) -> DataFrame:
+        order = [F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in PREVIEW_ORDER[name]]
+        # Only the rows shown are numbered.
+        return marts[name].orderBy(*order).limit(rows).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+    return stack_marts({name: preview(name) for name in marts}, "position")
+
+
 #: The daily revenue series as plain SQL (DuckDB dialect) over bronze_customers and
 #: bronze_orders, used to test the plans above. The mean is rounded half-up to
 #: 6 places and then to cents in integer arithmetic on cents.

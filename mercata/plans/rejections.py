@@ -19,6 +19,8 @@ several branches read them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -140,3 +142,19 @@ def silver_rejections(silver: Silver) -> DataFrame:
     for f in frames[1:]:
         result = result.unionByName(f)
     return result.select(*OUTPUT)
+
+
+def summary(rejected: DataFrame, bronze: dict[str, DataFrame]) -> DataFrame:
+    """Rejected rows per table, load, stage and rule, with the size of the load and the share rejected.
+
+    A load is all rows of a table with one ingestion time; loads without
+    rejections have no row.
+    """
+    sizes = [
+        df.groupBy("_ingestion_timestamp").agg(F.count(F.lit(1)).alias("landed_rows")).select(F.lit(e).alias("_table"), F.col("_ingestion_timestamp").alias("_load"), "landed_rows")
+        for e, df in bronze.items()
+    ]
+    counts = rejected.groupBy("table_name", "_ingestion_timestamp", "stage", "rule").agg(F.count(F.lit(1)).alias("rejected_rows"))
+    same = (F.col("table_name") == F.col("_table")) & F.col("_ingestion_timestamp").eqNullSafe(F.col("_load"))
+    share = F.round(F.col("rejected_rows") / F.col("landed_rows"), 4).alias("rejected_share")
+    return counts.join(reduce(DataFrame.unionByName, sizes), same).select(*counts.columns, "landed_rows", share)

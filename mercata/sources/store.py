@@ -1,28 +1,35 @@
 """Layer tables: bronze, silver and gold namespaces in a catalog, backed by a folder.
 
-Each table lives at ``<root>/<layer>/<name>`` and is registered as
-``<layer>.<name>`` in the session catalog, so it can be queried by name with
-SQL. A write wholly replaces the table.
-
-With the default Parquet format a replace is an overwrite of the folder,
-which is not atomic: a failure mid-write leaves the table unreadable until
-the next successful write. A cluster with a transactional table format in a
-V2 catalog should pass ``table_format`` (for example ``"iceberg"`` or
-``"delta"``) so that replaces go through ``createOrReplace()``; that path
-needs the format's jars and is not exercised by the tests here.
+Each table is known as ``<layer>.<name>`` in the session catalog, so it can be
+queried by name with SQL. A write wholly replaces the table.
+
+With the default Parquet format every write makes a new folder below
+``<root>/<layer>/<name>`` and then points the name at it in one catalog change.
+Readers meet either the old table or the new one, a failed write leaves the old
+one in place, and a table can be replaced by rows read from itself. Old
+folders stay for readers that still use them. A cluster with a transactional
+table format in a V2 catalog can pass ``table_format`` (for example
+``"iceberg"`` or ``"delta"``) so that replaces go through
+``createOrReplace()``; that path needs the format's jars and is not exercised
+by the tests here.
+
+Beside the three layers, ``ops`` holds operational tables: rejected rows and
+what is kept from change feeds. They are listed only on request.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "gold")
+OPS = "ops"
 
 
 def check_layer(layer: str) -> str:
-    if layer not in LAYERS:
-        raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
+    if layer not in (*LAYERS, OPS):
+        raise ValueError(f"unknown layer {layer!r}; expected one of {(*LAYERS, OPS)}")
     return layer
 
 
@@ -55,12 +62,10 @@ class LakeStore:
         self.ensure_namespace(layer)
         qualified = self._qualified(layer, name)
         if self.table_format == "parquet":
-            (
-                df.write.mode("overwrite")
-                .format("parquet")
-                .option("path", self.path(layer, name))
-                .saveAsTable(qualified)
-            )
+            version = f"{self.path(layer, name)}/{uuid.uuid4().hex}"
+            df.write.parquet(version)
+            change = "ALTER" if self.spark.catalog.tableExists(qualified) else "CREATE"
+            self.spark.sql(f"{change} VIEW {qualified} AS SELECT * FROM parquet.`{version}`")
         else:
             df.writeTo(qualified).using(self.table_format).createOrReplace()
         return self.read(layer, name)

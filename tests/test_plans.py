@@ -14,6 +14,12 @@ CORE = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def unpublished(monkeypatch):
+    """Jobs return the plan that they would store."""
+    monkeypatch.setattr(jobs, "publish", lambda df, layer, name: df)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
