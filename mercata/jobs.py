@@ -272,7 +272,7 @@ def first_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct buying customers per day (HyperLogLog++)."""
+    """Estimated distinct buying customers per day (theta sketch, exact for small sets)."""
     return analytics.approx_daily_distinct_customers(silver_of(spark, folder).orders)
 
 
