@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mercata.plans.cdc import current_state, last_changes
-from mercata.streaming.upsert import VersionedKeyedTable
+from mercata.streaming.upsert import KeyedTable
 
 CHANGE_COLUMNS = ("order_id", "lsn", "op", "commit_ts", "after")
 
@@ -23,13 +23,13 @@ def start_order_upsert(
     root: str,
     checkpoint: str,
     available_now: bool = True,
-) -> tuple[VersionedKeyedTable, StreamingQuery]:
-    """Apply a stream of order changes to a versioned current-state table."""
-    table = VersionedKeyedTable(spark, root, "order_id", ("lsn",))
+) -> tuple[KeyedTable, StreamingQuery]:
+    """Apply a stream of order changes to a current-state table."""
+    table = KeyedTable(spark, root, "order_id", ("lsn",))
     query = table.start(changes.select(*CHANGE_COLUMNS), checkpoint, available_now)
     return table, query
 
 
-def current_orders(table: VersionedKeyedTable) -> DataFrame:
+def current_orders(table: KeyedTable) -> DataFrame:
     """Orders whose newest applied change is not a delete."""
     return current_state(last_changes(table.current()))

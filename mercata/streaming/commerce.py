@@ -2,7 +2,7 @@
 
 Bronze rows arrive in load order and may re-send a key months after its
 event time, so no row may be dropped as late. The streams therefore keep the
-newest valid version of every key in a ``VersionedKeyedTable`` (the same
+newest valid version of every key in a ``KeyedTable`` (the same
 version choice as silver: newest load, then greatest source file, then
 greatest values), and the hourly or sliding-window results are plain
 aggregates over that table. Row tests run on the stream before the merge.
@@ -16,9 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mercata.functions import columns as C
 from mercata.operators.conform import standardise, validate
-from mercata.plans import commerce as K
 from mercata.plans.contracts import LINEAGE_COLUMNS, EntityContract
-from mercata.streaming.upsert import VersionedKeyedTable
+from mercata.streaming.upsert import KeyedTable, write_batch
 
 
 def valid_rows(stream: DataFrame, contract: EntityContract) -> DataFrame:
@@ -33,9 +32,9 @@ def start_latest_versions(
     root: str,
     checkpoint: str,
     available_now: bool = True,
-) -> tuple[VersionedKeyedTable, StreamingQuery]:
+) -> tuple[KeyedTable, StreamingQuery]:
     """Keep the newest valid version of each key of a bronze stream."""
-    table = VersionedKeyedTable(spark, root, contract.key, LINEAGE_COLUMNS)
+    table = KeyedTable(spark, root, contract.key, LINEAGE_COLUMNS)
     query = table.start(valid_rows(stream, contract), checkpoint, available_now)
     return table, query
 
@@ -85,11 +84,8 @@ def start_distinct_rows(stream: DataFrame, sink_path: str, checkpoint: str, avai
     """
 
     def store(rows: DataFrame, batch: int) -> None:
-        rows.distinct().write.mode("overwrite").parquet(f"{sink_path}/batch={batch}")
+        write_batch(rows.distinct(), sink_path, batch)
 
     writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
-
-
-CONTRACTS = {"payments": K.PAYMENTS, "orders": K.ORDERS, "shipments": K.SHIPMENTS}

@@ -1,19 +1,15 @@
 """A keyed table kept current from a stream, exactly once across stops and restarts.
 
-Each micro-batch is merged into the table by key: the row with the greatest
-ordering struct wins per key, so redelivered rows and late, older versions
-change nothing. The table is versioned by batch id: batch ``k`` reads the
-newest complete version below ``k`` and writes ``<root>/b<k>``; a version is
-complete when Spark's ``_SUCCESS`` marker exists. Structured Streaming replays
-an unfinished batch with the same id and data after a restart, and the replay
-rewrites the same version, so no batch is lost or applied twice.
-
-Rows that mark a key as gone (such as deletes) are kept in the table as
-tombstones, so a late older change cannot revive the key; readers filter them.
-
-Each merge rewrites the whole current table, so a merge costs the table's
-size; a transactional table format with MERGE support would rewrite only the
-files holding touched keys.
+Each micro-batch is written to a partition of its own, named by the batch id,
+and holds only that batch's newest row per key. Structured Streaming replays an
+unfinished batch with the same id and rows after a restart, and the replay
+replaces its own partition, so no batch is lost or applied twice and a batch
+costs its own size, however large the table has grown.
+
+Readers take the row with the greatest ordering columns per key over all
+partitions; redelivered rows and late, older versions therefore change nothing.
+Rows that mark a key as gone (such as deletes) stay in the table, so a late
+older change cannot revive the key; readers filter them.
 """
 
 from __future__ import annotations
@@ -26,57 +22,30 @@ from pyspark.sql.streaming import StreamingQuery
 from mercata.operators.conform import latest_per_key
 
 
-class VersionedKeyedTable:
+def write_batch(rows: DataFrame, root: str, batch: int) -> None:
+    """Store one micro-batch as its own partition; a replay replaces it."""
+    rows.write.mode("overwrite").parquet(f"{root}/batch={batch}")
+
+
+class KeyedTable:
     def __init__(self, spark: SparkSession, root: str, key: str | Sequence[str], order: Sequence[str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.order = tuple(order)
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path, path.getFileSystem(conf)
-
-    def versions(self) -> list[int]:
-        """Batch ids of complete versions, oldest first."""
-        jvm, path, fs = self._fs()
-        if not fs.exists(path):
-            return []
-        out = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("b") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[1:]))
-        return sorted(out)
-
-    def _path(self, batch_id: int) -> str:
-        return f"{self.root}/b{batch_id:09d}"
-
-    def current(self, before: int | None = None) -> DataFrame | None:
-        """The newest complete version (below ``before`` when given)."""
-        v = [b for b in self.versions() if before is None or b < before]
-        return None if not v else self.spark.read.parquet(self._path(v[-1]))
+    def current(self) -> DataFrame:
+        """The newest row of every key."""
+        return latest_per_key(self.spark.read.parquet(self.root).drop("batch"), self.key, self.order)
 
-    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch; safe to call again with the same id and rows."""
-        previous = self.current(before=batch_id)
-        rows = batch if previous is None else previous.unionByName(batch.select(*previous.columns))
-        latest_per_key(rows, self.key, self.order).write.mode("overwrite").parquet(self._path(batch_id))
+    def merge_batch(self, rows: DataFrame, batch: int) -> None:
+        """Add one micro-batch; safe to call again with the same id and rows."""
+        write_batch(latest_per_key(rows, self.key, self.order), self.root, batch)
 
-    def start(
-        self,
-        stream: DataFrame,
-        checkpoint: str,
-        available_now: bool = True,
-        query_name: str | None = None,
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Run ``stream`` into the table with ``foreachBatch`` and a checkpoint."""
-        writer = stream.writeStream.foreachBatch(lambda df, bid: self.merge_batch(df, bid)).option(
-            "checkpointLocation", checkpoint
-        )
-        if query_name:
-            writer = writer.queryName(query_name)
+        # An empty partition gives the table its columns before the first batch has arrived.
+        write_batch(self.spark.createDataFrame([], stream.schema), self.root, -1)
+        writer = stream.writeStream.foreachBatch(self.merge_batch).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
         return writer.start()
