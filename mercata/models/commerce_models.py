@@ -10,6 +10,7 @@ into training.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,9 +23,9 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercata.session import materialize
 from mercata.functions import columns as C
 from mercata.plans.gold import completed
+from mercata.session import materialize
 
 PAYMENT_CUTOFF = dt.datetime(2025, 7, 1)
 
@@ -60,19 +61,23 @@ def _classifier(categorical: list[str], numeric: list[str], label: str, trees: b
 def _fit_and_score(
     features: DataFrame, train_filter: F.Column, pipeline: Pipeline, label: str, key: str, out_col: str
 ) -> TrainedModel:
-    train = features.filter(train_filter)
-    test = features.filter(~train_filter)
-    classes = train.select(label).distinct().limit(2).count()
-    if classes < 2:
+    """Fit on the rows of ``train_filter`` and score the others; the features are computed once and stored."""
+    features = materialize(features.withColumn("_train", train_filter), "model-features")
+    parts = {
+        row["_train"]: row
+        for row in features.groupBy("_train")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct(label).alias("classes"))
+        .collect()
+    }
+    if True not in parts or parts[True]["classes"] < 2:
         raise ValueError("the training window holds a single class; widen it or move the cut-off")
-    model = pipeline.fit(train)
-    predictions = model.transform(test)
-    if predictions.select(label).distinct().limit(2).count() < 2:
-        auc = float("nan")
-    else:
+    model = pipeline.fit(features.filter("_train"))
+    predictions = model.transform(features.filter("not _train"))
+    auc = float("nan")
+    if False in parts and parts[False]["classes"] == 2:
         auc = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction").evaluate(predictions)
     scored = predictions.select(key, _positive_probability().alias(out_col))
-    return TrainedModel(model, scored, train.count(), test.count(), float(auc))
+    return TrainedModel(model, scored, parts[True]["n"], parts[False]["n"] if False in parts else 0, float(auc))
 
 
 def payment_features(payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -146,53 +151,36 @@ def delivery_delay_model(
     return _fit_and_score(feats, before, pipe, "label", "shipment_id", "delay_probability")
 
 
-def customer_history(
-    orders: DataFrame, payments: DataFrame, shipments: DataFrame, as_of: dt.date
-) -> DataFrame:
-    """Per customer, behaviour strictly before ``as_of``: recency, frequency, spend, payment and delivery trouble."""
-    cut = F.lit(as_of).cast("timestamp")
-    past = orders.filter(F.col("order_timestamp") < cut)
-    done = completed(past)
-    per_customer = done.groupBy("customer_id").agg(
-        F.datediff(F.lit(as_of), F.max(C.utc_date("order_timestamp"))).cast("double").alias("recency_days"),
-        F.count(F.lit(1)).cast("double").alias("frequency"),
-        F.sum("total_amount").cast("double").alias("monetary"),
-    )
-    owners = past.select("order_id", "customer_id")
-    pay = (
-        payments.filter(F.col("payment_timestamp") < cut)
-        .join(owners, "order_id")
-        .groupBy("customer_id")
-        .agg(F.avg((F.col("payment_status") == "failed").cast("double")).alias("failed_share"))
-    )
-    ship = (
-        shipments.filter(F.col("shipment_timestamp") < cut)
-        .join(owners, "order_id")
-        .groupBy("customer_id")
-        .agg(F.avg((F.col("shipment_status") == "delayed").cast("double")).alias("delayed_share"))
-    )
-    cancelled = (
-        past.groupBy("customer_id")
-        .agg(F.avg((F.col("order_status") == "cancelled").cast("double")).alias("cancel_share"))
-    )
-    return (
-        per_customer.join(pay, "customer_id", "left")
-        .join(ship, "customer_id", "left")
-        .join(cancelled, "customer_id", "left")
-        .fillna(0.0, ["failed_share", "delayed_share", "cancel_share"])
-    )
+def customer_history(orders: DataFrame, payments: DataFrame, shipments: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Behaviour of each customer strictly before each of ``dates``, for customers with a completed order by then.
 
+    Holds recency, frequency, spend, and the shares of cancelled orders, failed
+    payments and delayed shipments. All dates share one pass over each table.
+    """
+    key = ["customer_id", "as_of"]
+
+    def past(events: DataFrame, time: str) -> DataFrame:
+        dated = events.withColumn("as_of", F.explode(F.array(*[F.lit(d) for d in dates])))
+        return dated.filter(F.col(time) < F.col("as_of").cast("timestamp"))
+
+    def share(column: str, value: str) -> F.Column:
+        return F.avg((F.col(column) == value).cast("double"))
 
-def churn_labels(orders: DataFrame, as_of: dt.date, horizon_days: int) -> DataFrame:
-    """Customers with a completed order in the horizon after ``as_of`` (they did not churn)."""
-    start = F.lit(as_of).cast("timestamp")
-    end = F.lit(as_of + dt.timedelta(days=horizon_days)).cast("timestamp")
+    done = F.col("order_status") == "completed"
+    bought = past(orders, "order_timestamp").groupBy(*key).agg(
+        F.datediff("as_of", F.max(F.when(done, C.utc_date("order_timestamp")))).cast("double").alias("recency_days"),
+        F.count_if(done).cast("double").alias("frequency"),
+        F.sum(F.when(done, F.col("total_amount"))).cast("double").alias("monetary"),
+        share("order_status", "cancelled").alias("cancel_share"),
+    )
+    owners = orders.select("order_id", "customer_id")
+    paid = past(payments.join(owners, "order_id"), "payment_timestamp").groupBy(*key)
+    sent = past(shipments.join(owners, "order_id"), "shipment_timestamp").groupBy(*key)
     return (
-        completed(orders)
-        .filter((F.col("order_timestamp") >= start) & (F.col("order_timestamp") < end))
-        .select("customer_id")
-        .distinct()
-        .withColumn("_active", F.lit(1.0))
+        bought.filter("frequency > 0")
+        .join(paid.agg(share("payment_status", "failed").alias("failed_share")), key, "left")
+        .join(sent.agg(share("shipment_status", "delayed").alias("delayed_share")), key, "left")
+        .fillna(0.0, ["failed_share", "delayed_share", "cancel_share"])
     )
 
 
@@ -203,25 +191,29 @@ def customer_churn_model(
     orders: DataFrame,
     payments: DataFrame,
     shipments: DataFrame,
-    train_as_of: dt.date = dt.date(2025, 3, 1),
     score_as_of: dt.date = dt.date(2025, 9, 1),
     horizon_days: int = 60,
+    train_dates: int = 8,
 ) -> TrainedModel:
-    """Churn = no completed order within ``horizon_days``; learn at one date, score and evaluate at a later one."""
+    """Churn = no completed order within ``horizon_days``; learn at earlier dates, score and evaluate at the last.
 
-    def labelled(as_of: dt.date) -> DataFrame:
-        hist = customer_history(orders, payments, shipments, as_of)
-        active = churn_labels(orders, as_of, horizon_days)
-        return hist.join(active, "customer_id", "left").withColumn(
-            "label", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0)
-        ).withColumn("_train", F.lit(as_of == train_as_of))
-
-    feats = labelled(train_as_of).unionByName(labelled(score_as_of))
+    The ``train_dates`` dates lie ``horizon_days`` apart, so what is learned from ends where scoring begins.
+    """
+    dates = [score_as_of - dt.timedelta(days=horizon_days * k) for k in range(train_dates + 1)]
+    ends = F.date_add("as_of", horizon_days).cast("timestamp")
+    times = completed(orders).select("customer_id", "order_timestamp")
+    returned = (
+        times.withColumn("as_of", F.explode(F.array(*[F.lit(d) for d in dates])))
+        .filter((F.col("order_timestamp") >= F.col("as_of").cast("timestamp")) & (F.col("order_timestamp") < ends))
+        .select("customer_id", "as_of", F.lit(0.0).alias("label"))
+        .distinct()
+    )
+    feats = customer_history(orders, payments, shipments, dates).join(returned, ["customer_id", "as_of"], "left").fillna(1.0, ["label"])
     assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features")
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=30, regParam=0.01)
     pipe = Pipeline(stages=[assembler, scaler, lr])
-    return _fit_and_score(feats, F.col("_train"), pipe, "label", "customer_id", "churn_probability")
+    return _fit_and_score(feats, F.col("as_of") < F.lit(score_as_of), pipe, "label", "customer_id", "churn_probability")
 
 
 def _numeric_id(col: str, prefix: str) -> F.Column:
@@ -236,7 +228,7 @@ def product_recommendations(
     Ratings are units bought per (customer, product); products a customer
     already bought are still eligible, as repeat purchase is common.
     """
-    ratings = (
+    ratings = materialize(
         order_items.join(completed(orders).select("order_id", "customer_id"), "order_id")
         .groupBy("customer_id", "product_id")
         .agg(F.sum("quantity").cast("float").alias("units"))
@@ -244,7 +236,8 @@ def product_recommendations(
             _numeric_id("customer_id", "CUST").alias("user"),
             _numeric_id("product_id", "PROD").alias("item"),
             "units",
-        )
+        ),
+        "ratings",
     )
     als = ALS(
         userCol="user", itemCol="item", ratingCol="units", implicitPrefs=True, rank=rank,
@@ -316,7 +309,7 @@ def customer_segments(
     orders: DataFrame, payments: DataFrame, shipments: DataFrame, as_of: dt.date = dt.date(2026, 3, 2), k: int = 4
 ) -> DataFrame:
     """Behavioural segments: k-means over standardised recency, frequency, spend and payment trouble."""
-    hist = customer_history(orders, payments, shipments, as_of)
+    hist = materialize(customer_history(orders, payments, shipments, [as_of]), "customer-history")
     assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
     km = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=7)
