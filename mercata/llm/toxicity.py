@@ -115,10 +115,16 @@ def learned_part(doc_id: str, folds: int, left_out: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % folds != left_out
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
-    """Weights from the ``toxic`` labels of all documents but those held out for tests."""
-    known = labels.filter(learned_part("doc_id", 3, 1)).groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return train(docs.select("doc_id", "text").join(known, "doc_id"))
+def train_on_labels(docs: DataFrame, labels: DataFrame, sample: int = 15_000) -> dict[int, float]:
+    """Weights from the ``toxic`` labels of at most about ``sample`` documents, none of them held out for tests.
+
+    The labels to learn from are chosen by hash before they meet the texts, so
+    their number is bounded and they travel to the texts, which stay in place.
+    """
+    known = labels.filter(learned_part("doc_id", 3, 1) & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    share = min(1.0, sample / max(1, known.count()))
+    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    return train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), sample)
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
