@@ -108,3 +108,14 @@ def test_mined_url_rules(spark):
     assert sorted((r.page_id or 0, r.verdict) for r in got.collect()) == [(0, "allow"), (1, "block"), (1, "block"), (2, "allow"), (3, "allow")]
     assert url_rules.judge_urls(pages.filter("false")).count() == 0
     assert {r.verdict for r in url_rules.judge_urls(pages).collect()} == {"allow"}
+
+
+def test_url_rules_come_from_document_labels(spark, tmp_path):
+    # Made-up pages: documents under /shop/ are poor or toxic, those under /es/ are fine, also on a blocked host.
+    urls = [f"http://{'a.net' if k % 3 else 'example.org'}/{'shop' if k % 2 else 'es'}/{k}{'.html' if k % 5 else '/?x=1'}" for k in range(200)]
+    urls += ["http://b.net/shop/900", "http://b.net/es/901", "http://b.net/rare/902", "http://b.net/rare/903", "http://c.net/rare/904"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(k, int(k % 4 != 1), int(k % 4 == 3)) for k in range(200)] + [(5, 1, 0), (902, 0, 0), (903, 0, 0), (7, None, None)]
+    spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = {r.page_id: r.verdict for r in url_rules.url_filter(spark, str(tmp_path)).collect()}
+    assert [got[k] for k in range(200, 205)] == ["block", "allow", "allow", "allow", "allow"]  # two URLs make no rule
