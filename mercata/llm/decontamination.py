@@ -1,10 +1,10 @@
 """Documents that hold test items, copied or edited.
 
-Test items are cut into short runs of words. How often each run occurs is counted
-over the whole corpus, and runs that are common for their item are dropped: what
-remains are rare seeds. Wherever a document has a seed, the passage around it is
-aligned with the item by Smith-Waterman, which tolerates changed, added and
-missing words. Items are handled in blocks of bounded size that travel to the
+Test items are cut into short runs of words, the seeds. Wherever a document has a
+seed, however common it is, the passage around it is aligned with the item by
+Smith-Waterman, which tolerates changed, added and missing words. Passages that
+share too few words with the item to reach the score asked for are passed over
+first, which loses no match. Items are handled in blocks of bounded size that travel to the
 texts, so texts are never shuffled and a passage in any number of documents
 costs each of them one alignment.
 
@@ -67,52 +67,44 @@ class SeedIndex:
     def slots(seeds: np.ndarray) -> np.ndarray:
         return (seeds >> np.uint64(42)).astype(np.int64)
 
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(place in the text, owner, seed) of every hit."""
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place in the text, owner) of every hit."""
         own = seeds_of(words)
         places = np.flatnonzero(self.maybe[self.slots(own)])
         low, high = (np.searchsorted(self.seeds, own[places], side) for side in ("left", "right"))
         counts = high - low
         at = np.repeat(low, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        return np.repeat(places, counts), self.owners[at], self.seeds[at]
+        return np.repeat(places, counts), self.owners[at]
 
 
-def _seed_documents(texts: DataFrame, index: SeedIndex) -> dict[int, int]:
-    """Number of documents that hold each seed; at most one number per seed reaches the driver."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = [np.unique(index.find(plain_words(data))[2]) for data in utf8_rows(batch.column(0))]
-            seeds, n = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
-            yield pa.record_batch([pa.array(seeds.view(np.int64)), pa.array(n.astype(np.int64))], names=["seed", "n"])
-
-    counts = texts.select("_text").mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n"))
-    return {row["seed"]: row["n"] for row in counts.collect()}
+def most_score(item: np.ndarray, passage: np.ndarray) -> float:
+    """No alignment of the two word lists scores more: every word that the other list lacks costs the penalty."""
+    bounds = []
+    for own, other in ((item, passage), (passage, item)):
+        sums = np.concatenate([[0], np.cumsum(np.where(np.isin(own, other), 1, -PENALTY))])
+        bounds.append(float((sums - np.minimum.accumulate(sums)).max()))
+    return min(bounds)
 
 
 def _matches(texts: DataFrame, items: list[np.ndarray], ids: list[int | None], least: float) -> DataFrame:
     """Alignments with one block of items."""
     owners = np.repeat(np.arange(len(items)), [len(w) - SEED + 1 for w in items])
     seeds = np.concatenate([seeds_of(w) for w in items])
-    uses = _seed_documents(texts, SeedIndex(seeds, owners))
-    n = np.array([uses.get(int(s), 0) for s in seeds.view(np.int64)])
-    middle = np.array([np.median(own) for own in np.split(n, np.flatnonzero(np.diff(owners)) + 1)])
-    rare = n <= 4 * middle[owners] + 8
-    index = SeedIndex(seeds[rare], owners[rare])
+    index = SeedIndex(seeds, owners)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             out = []
             for row, data in enumerate(utf8_rows(batch.column(1))):
                 words = plain_words(data)
-                places, found, _ = index.find(words)
+                places, found = index.find(words)
                 for k in np.unique(found):
                     item, best = items[k], (0.0, 0)
                     hits = places[found == k]
                     for near in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * len(item)) + 1):
                         begin = max(0, near[0] - 2 * len(item))
                         passage = words[begin : near[-1] + 2 * len(item)]
-                        if np.isin(item, passage).sum() >= least * len(item):  # no alignment can score more
+                        if most_score(item, passage) >= least * len(item):
                             score, stop = align(item, passage)
                             best = max(best, (score / len(item), int(begin + stop)))
                     if best[0] >= least:

@@ -44,7 +44,7 @@ def test_alignment_matches_plain_dynamic_program():
             for j in range(len(b)):
                 fit = 1 if a[i] == b[j] else -decontamination.PENALTY
                 score[i + 1, j + 1] = max(0, score[i, j] + fit, score[i, j + 1] - decontamination.PENALTY, score[i + 1, j] - decontamination.PENALTY)
-        assert decontamination.align(a, b)[0] == score.max()
+        assert decontamination.align(a, b)[0] == score.max() <= decontamination.most_score(a, b)
 
 
 @pytest.mark.parametrize("block", [7, 20_000])
@@ -71,6 +71,19 @@ def test_copied_and_edited_items_are_found(spark, documents, block):
     assert decontamination.find_test_items(documents(rows), asked.filter("false")).count() == 0
 
 
+def test_one_edited_copy_in_many_documents_is_found(spark, documents):
+    rng = random.Random(9)
+    item = [f"w{i}" for i in range(40)]
+    edited = [f"changed{i}" if i % 5 == 4 else w for i, w in enumerate(item)]
+    short = ["a", "b", "c", "d", "e"]  # one run of three words survives in its copy
+    other = lambda n: [f"other{rng.randrange(500)}" for _ in range(n)]
+    rows = [(k, " ".join([*other(60), *edited, *other(60), "a", "b", "c", "x", "e", *other(20)])) for k in range(50)]
+    rows += [(100 + k, " ".join([*other(60), *item[:3], *other(60)])) for k in range(50)]
+    asked = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in decontamination.find_test_items(documents(rows), asked).collect()}
+    assert found == {(k, i): score for k in range(50) for i, score in ((1, pytest.approx(28.5 / 40)), (2, pytest.approx(3.5 / 5)))}
+
+
 def plain_targets(sizes, weights, most):
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[k % len(weights)] for k, s in enumerate(order)}
