@@ -2,7 +2,8 @@
 
 Test items are cut into short runs of words, the seeds. Wherever a document has a
 seed, however common it is, the passage around it is aligned with the item by
-Smith-Waterman, which tolerates changed, added and missing words. Passages that
+Smith-Waterman, which tolerates changed, added and missing words. A match covers a large share of the item, or so many words that it
+is a copy whatever their share, as with an excerpt of a long item. Passages that
 share too few words with the item to reach the score asked for are passed over
 first, which loses no match. Items are handled in blocks of bounded size that travel to the
 texts, so texts are never shuffled and a passage in any number of documents
@@ -86,7 +87,7 @@ def most_score(item: np.ndarray, passage: np.ndarray) -> float:
     return min(bounds)
 
 
-def _matches(texts: DataFrame, items: list[np.ndarray], ids: list[int | None], least: float) -> DataFrame:
+def _matches(texts: DataFrame, items: list[np.ndarray], ids: list[int | None], least: float, enough: int) -> DataFrame:
     """Alignments with one block of items."""
     owners = np.repeat(np.arange(len(items)), [len(w) - SEED + 1 for w in items])
     seeds = np.concatenate([seeds_of(w) for w in items])
@@ -100,15 +101,16 @@ def _matches(texts: DataFrame, items: list[np.ndarray], ids: list[int | None], l
                 places, found = index.find(words)
                 for k in np.unique(found):
                     item, best = items[k], (0.0, 0)
+                    asked = min(least * len(item), enough)
                     hits = places[found == k]
                     for near in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * len(item)) + 1):
                         begin = max(0, near[0] - 2 * len(item))
                         passage = words[begin : near[-1] + 2 * len(item)]
-                        if most_score(item, passage) >= least * len(item):
+                        if most_score(item, passage) >= asked:
                             score, stop = align(item, passage)
-                            best = max(best, (score / len(item), int(begin + stop)))
-                    if best[0] >= least:
-                        out.append((row, ids[k], *best))
+                            best = max(best, (score, int(begin + stop)))
+                    if best[0] >= asked:
+                        out.append((row, ids[k], best[0] / len(item), best[1]))
             columns = list(zip(*out)) or [(), (), (), ()]
             kinds = (pa.int32(), pa.int64(), pa.float64(), pa.int64())
             rows, *rest = (pa.array(c, t) for c, t in zip(columns, kinds))
@@ -118,12 +120,19 @@ def _matches(texts: DataFrame, items: list[np.ndarray], ids: list[int | None], l
 
 
 def find_test_items(
-    docs: DataFrame, items: DataFrame, least: float = 0.5, block: int = 20_000, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    items: DataFrame,
+    least: float = 0.5,
+    block: int = 20_000,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    enough: int = 50,
 ) -> DataFrame:
-    """(id, text_hash, item_id, score, stop) for each document and (item_id, text) item whose alignment reaches ``least``.
+    """(id, text_hash, item_id, score, stop) for each document and (item_id, text) item whose alignment reaches ``least`` or ``enough`` words.
 
     The score is the share of the item's words that the best passage matches,
-    less penalties; ``stop`` is the passage's end, in words. ``block`` items
+    less penalties; ``enough`` holds for the same sum before it is divided by
+    the item's length. ``stop`` is the passage's end, in words. ``block`` items
     at a time are held against all documents.
     """
     text = F.col(f"`{text_col}`").cast("string")
@@ -136,7 +145,7 @@ def find_test_items(
         words = [(row["item_id"], plain_words(np.frombuffer(row["text"].encode(), dtype=np.uint8))) for row in rows]
         words = [(i, w) for i, w in words if len(w) >= SEED]
         if words:
-            found.append(_matches(texts, [w for _, w in words], [i for i, _ in words], least))
+            found.append(_matches(texts, [w for _, w in words], [i for i, _ in words], least, enough))
     return reduce(DataFrame.union, found, docs.sparkSession.createDataFrame([], MATCH)).withColumnRenamed("_id", id_col)
 
 

@@ -84,6 +84,13 @@ def test_one_edited_copy_in_many_documents_is_found(spark, documents):
     assert found == {(k, i): score for k in range(50) for i, score in ((1, pytest.approx(28.5 / 40)), (2, pytest.approx(3.5 / 5)))}
 
 
+def test_excerpts_of_long_items_are_found(spark, documents):
+    item, other = [f"w{i}" for i in range(600)], [f"other{i}" for i in range(100)]
+    rows = [(n, " ".join([*other, *item[200 : 200 + n], *other])) for n in (20, 49, 50, 250)]
+    found = decontamination.find_test_items(documents(rows), spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string"))
+    assert {r.doc_id: (r.score, r.stop) for r in found.collect()} == {n: (pytest.approx(n / 600), 100 + n) for n in (50, 250)}
+
+
 def plain_targets(sizes, weights, most):
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[k % len(weights)] for k, s in enumerate(order)}
