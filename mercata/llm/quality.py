@@ -2,9 +2,11 @@
 
 Texts are measured by built-in functions. For every language and source,
 mergeable quantile sketches describe how each measure is spread, and a document
-fails if it lies far outside the middle half of its own group. Groups with few
-documents borrow the merged sketches of their language, and rare languages those
-of the whole table, so no cutoff has to be set by hand for any of them.
+fails if it lies far outside the middle half of its own group. The fewer documents
+a group has, the more its quartiles lean on those of its language, and these on
+those of the whole table, so no cutoff has to be set by hand for any of them. For
+symbols and repeated lines no group is allowed more than the median source, so a
+source full of junk does not pass it as usual.
 
 Defined cases: a null text has no words and fails the base rule; null languages
 and sources are groups of their own; repeated rows are judged alike; an empty
@@ -26,8 +28,11 @@ SYMBOL = r"[#*$%&|<>]"
 #: Measures, and the least distance from the middle half that counts as far out where a group hardly varies.
 MEASURES = {"word_length": 0.5, "symbol_rate": 0.1, "dup_line_rate": 0.4}
 
-#: Groups with fewer documents use the thresholds of the next larger group.
-SMALL_GROUP = 500
+#: Measures of junk, whose upper limit is never above that of the median source.
+JUNK = ("symbol_rate", "dup_line_rate")
+
+#: The quartiles of the next larger group count as much as those of so many own documents.
+BORROWED = 50
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -84,20 +89,34 @@ def group_fences(measured: DataFrame, reach: float) -> DataFrame:
     sketches = materialize(sketches, "quantile-sketches")
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
 
-    def fences(own: DataFrame, name: str) -> DataFrame:
-        sides = []
-        for m, least in MEASURES.items():
-            low, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.75))
-            span = F.greatest(reach * (high - low), F.lit(least))
-            sides.append(F.struct((low - span).alias("low"), (high + span).alias("high")).alias(m))
-        return own.select(*[c for c in ("lang", "source") if c in own.columns], F.col("n").alias(f"n_{name}"), F.struct(*sides).alias(name))
-
-    of_group = fences(sketches, "group")
-    of_lang = fences(sketches.groupBy("lang").agg(*merged), "language").withColumnRenamed("lang", "_lang")
-    of_all = fences(sketches.agg(*merged).filter("n > 0"), "table")
-    levels = of_group.join(of_lang, F.col("lang").eqNullSafe(F.col("_lang"))).join(F.broadcast(of_all))  # one row
-    chosen = F.when(F.col("n_group") >= SMALL_GROUP, F.col("group")).when(F.col("n_language") >= SMALL_GROUP, F.col("language"))
-    return levels.select("lang", "source", chosen.otherwise(F.col("table")).alias("fences"))
+    def quartiles(own: DataFrame, name: str) -> DataFrame:
+        side = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
+        halves = [F.struct(side(m, 0.25).alias("low"), side(m, 0.75).alias("high")).alias(m) for m in MEASURES]
+        return own.select(*[c for c in ("lang", "source") if c in own.columns], F.struct("n", *halves).alias(name))
+
+    def blend(own: Column, wider: Column) -> Column:
+        share = own["n"] / (own["n"] + BORROWED)
+        side = lambda m, s: (share * own[m][s] + (1 - share) * wider[m][s]).alias(s)
+        return F.struct(*[F.struct(side(m, "low"), side(m, "high")).alias(m) for m in MEASURES])
+
+    def span(half: Column, m: str) -> Column:
+        return F.greatest(reach * (half["high"] - half["low"]), F.lit(MEASURES[m]))
+
+    of_group = quartiles(sketches, "group")
+    of_lang = quartiles(sketches.groupBy("lang").agg(*merged), "language").withColumnRenamed("lang", "_lang")
+    of_all = quartiles(sketches.agg(*merged).filter("n > 0"), "table")
+    of_source = quartiles(sketches.groupBy("source").agg(*merged), "own")
+    limit = lambda m: F.col("own")[m]["high"] + span(F.col("own")[m], m)
+    limits = of_source.agg(F.struct(*[F.percentile_approx(limit(m), 0.5).alias(m) for m in JUNK]).alias("limits"))
+    levels = of_group.join(of_lang, F.col("lang").eqNullSafe(F.col("_lang"))).join(F.broadcast(of_all)).join(F.broadcast(limits))  # one row each
+    usual = levels.withColumn("wider", blend(F.col("language"), F.col("table"))).withColumn("usual", blend(F.col("group"), F.col("wider")))
+    fences = []
+    for m in MEASURES:
+        half = F.col("usual")[m]
+        high = half["high"] + span(half, m)
+        high = F.least(high, F.col("limits")[m]) if m in JUNK else high
+        fences.append(F.struct((half["low"] - span(half, m)).alias("low"), high.alias("high")).alias(m))
+    return usual.select("lang", "source", F.struct(*fences).alias("fences"))
 
 
 def judge_quality(
@@ -107,7 +126,8 @@ def judge_quality(
 
     The base rule asks for 20 words, with at most 30% of them in repeated runs.
     Documents that pass it are dropped if a measure lies more than ``reach``
-    times the width of the middle half outside of it.
+    times the width of the middle half outside of it, or if it has more symbols
+    or repeated lines than the median source allows.
     """
     read = docs.select(
         F.col(f"`{id_col}`").alias("id"),

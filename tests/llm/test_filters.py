@@ -77,6 +77,20 @@ def test_quality_thresholds_follow_the_group(spark, documents):
     assert quality.judge_quality(short.filter("false")).count() == 0
 
 
+def test_sources_full_of_junk_set_no_limit_of_their_own(spark, documents):
+    rng = random.Random(5)
+
+    def text(junk):  # made-up junk: every word starts with a symbol
+        return " ".join(("#" if junk else rng.choice("abcdefgh")) + "".join(rng.choices("abcdefgh", k=3)) for _ in range(60))
+
+    table, at, clean = documents([]), 0, set()
+    for source, n, every in (("a", 300, 0), ("b", 300, 0), ("c", 300, 0), ("large", 1000, 3), ("small", 200, 3)):
+        rows = [(at + k, text(every and k % every == 0)) for k in range(n)]
+        clean |= {i for i, t in rows if "#" not in t}
+        table, at = table.union(documents(rows, source=source)), at + n
+    assert {r.doc_id for r in quality.judge_quality(table).filter("kept").collect()} == clean
+
+
 @pytest.mark.parametrize(
     "url,host,path,rule,verdict",
     [
