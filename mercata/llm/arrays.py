@@ -30,6 +30,9 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BREAK = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
+#: Blocks of scripts that write no spaces, as ranges of the first two bytes of UTF-8.
+UNSPACED = ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE383), (0xE390, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0B3))
+
 _powers = np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)
 
 
@@ -86,9 +89,26 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Where the characters of Thai, Lao, Burmese, Khmer, Japanese and Chinese begin, by the first two bytes of UTF-8."""
+    lead = np.flatnonzero(data[:-1] >= 0xE0)
+    code = data[lead].astype(np.int64) << 8 | data[lead + 1]
+    return lead[np.any([(code >= a) & (code <= b) for a, b in UNSPACED], axis=0)]
+
+
 def plain_words(data: np.ndarray) -> np.ndarray:
-    """Hashes of a text's words without regard to letter case (A to Z) and ASCII punctuation."""
-    return word_hashes(_LOWER[data], *word_spans(data, _BREAK))
+    """Hashes of a text's words without regard to letter case (A to Z) and ASCII punctuation.
+
+    Characters of scripts that write no spaces are words of their own.
+    """
+    starts, ends = word_spans(data, _BREAK)
+    single = _unspaced(data)
+    if len(single):
+        after = single + np.where(data[single] >= 0xF0, 4, 3)
+        edges = np.unique(np.concatenate([starts, ends, single, after]))
+        inside = np.searchsorted(starts, edges[:-1], "right") > np.searchsorted(ends, edges[:-1], "right")
+        starts, ends = edges[:-1][inside], edges[1:][inside]
+    return word_hashes(_LOWER[data], starts, ends)
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:

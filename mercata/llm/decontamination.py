@@ -9,8 +9,11 @@ first, which loses no match. Items are handled in blocks of bounded size that tr
 texts, so texts are never shuffled and a passage in any number of documents
 costs each of them one alignment.
 
-Defined cases: words are compared without letter case and punctuation; null and
-empty texts hold nothing; items with fewer words than a seed are not searched;
+Items shorter than a seed have no room for slips and are found where they stand word for word. Such
+an item of under ``TELLING`` letters says nothing by itself and counts only as a whole text.
+
+Defined cases: words are compared without letter case and punctuation, and characters
+of scripts that write no spaces count as words; null and empty texts hold nothing;
 repeated documents give repeated rows; an empty table on either side gives none.
 """
 
@@ -33,6 +36,9 @@ SEED = 3
 #: What a changed, added or missing word costs; a matching word counts one.
 PENALTY = 0.5
 
+#: Letters (bytes of UTF-8) from which an item shorter than a seed is searched inside texts.
+TELLING = 8
+
 MATCH = "_id bigint, text_hash int, item_id bigint, score double, stop bigint"
 
 
@@ -41,6 +47,11 @@ def seeds_of(words: np.ndarray) -> np.ndarray:
     return mix(words[:-2] * MIX_A + words[1:-1] * MIX_B + words[2:])
 
 
+def runs_of(words: np.ndarray, size: int) -> np.ndarray:
+    """One hash per run of ``size`` words, fewer than a seed has."""
+    return words if size == 1 else mix(words[:-1] * MIX_A + words[1:])
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     """Best local alignment score of two word lists, and where in the passage it ends."""
     steps = PENALTY * np.arange(len(passage) + 1)
@@ -56,7 +67,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
 
 
 class SeedIndex:
-    """Seeds of a block of items, with a bit table that rules out nearly all other words at once."""
+    """Hashes of word runs and the items that own them, with a bit table that rules out nearly all other words at once."""
 
     def __init__(self, seeds: np.ndarray, owners: np.ndarray):
         order = np.argsort(seeds, kind="stable")
@@ -68,9 +79,8 @@ class SeedIndex:
     def slots(seeds: np.ndarray) -> np.ndarray:
         return (seeds >> np.uint64(42)).astype(np.int64)
 
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(place in the text, owner) of every hit."""
-        own = seeds_of(words)
+    def find(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place, owner) of every hit among the hashes of a text's word runs."""
         places = np.flatnonzero(self.maybe[self.slots(own)])
         low, high = (np.searchsorted(self.seeds, own[places], side) for side in ("left", "right"))
         counts = high - low
@@ -87,30 +97,70 @@ def most_score(item: np.ndarray, passage: np.ndarray) -> float:
     return min(bounds)
 
 
-def _matches(texts: DataFrame, items: list[np.ndarray], ids: list[int | None], least: float, enough: int) -> DataFrame:
-    """Alignments with one block of items."""
-    owners = np.repeat(np.arange(len(items)), [len(w) - SEED + 1 for w in items])
-    seeds = np.concatenate([seeds_of(w) for w in items])
-    index = SeedIndex(seeds, owners)
+class ItemBlock:
+    """A block of items, with indexes of their seeds and of the items shorter than a seed."""
+
+    def __init__(self, items: list[tuple[int | None, str]], least: float, enough: int):
+        self.ids = [i for i, _ in items]
+        self.words = [plain_words(np.frombuffer(text.encode(), dtype=np.uint8)) for _, text in items]
+        sizes = np.array([len(w) for w in self.words])
+        self.asked = np.minimum(least * sizes, enough)
+        self.telling = [len(w) >= SEED or sum(map(str.isalnum, text)) >= TELLING for w, (_, text) in zip(self.words, items)]
+        self.all_words, self.begin = np.concatenate(self.words), np.cumsum(sizes) - sizes
+        long = np.flatnonzero(sizes >= SEED)
+        self.seeds = self._index([seeds_of(self.words[k]) for k in long], long)
+        self.short = {}
+        for size in range(1, SEED):
+            own = np.flatnonzero(sizes == size)
+            if len(own):
+                self.short[size] = self._index([runs_of(self.words[k], size) for k in own], own)
+
+    @staticmethod
+    def _index(runs: list[np.ndarray], owners: np.ndarray) -> SeedIndex:
+        sizes = [len(r) for r in runs]
+        return SeedIndex(np.concatenate(runs) if runs else np.empty(0, np.uint64), np.repeat(owners, sizes))
+
+    def sharing_enough(self, found: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The found items of which the text has as many words as their score asks for; all others are no match."""
+        near = np.unique(found)
+        if not len(near):
+            return near
+        sizes = np.array([len(self.words[k]) for k in near])
+        starts = np.cumsum(sizes) - sizes
+        at = np.repeat(self.begin[near] - starts, sizes) + np.arange(sizes.sum())
+        return near[np.add.reduceat(np.isin(self.all_words[at], words).astype(np.int64), starts) >= self.asked[near]]
+
+    def matches(self, words: np.ndarray) -> Iterator[tuple[int, float, int]]:
+        """(item number, score, end of the passage) of each item that the text holds."""
+        for size, index in self.short.items():
+            if len(words) >= size:
+                places, found = index.find(runs_of(words, size))
+                for k, first in zip(*np.unique(found, return_index=True)):
+                    if self.telling[k] or len(words) == size:
+                        yield k, 1.0, int(places[first]) + size
+        if len(words) < SEED:
+            return
+        places, found = self.seeds.find(seeds_of(words))
+        for k in self.sharing_enough(found, words):
+            item, best = self.words[k], (0.0, 0)
+            hits = places[found == k]
+            for near in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * len(item)) + 1):
+                begin = max(0, near[0] - 2 * len(item))
+                passage = words[begin : near[-1] + 2 * len(item)]
+                if most_score(item, passage) >= self.asked[k]:
+                    score, stop = align(item, passage)
+                    best = max(best, (score, int(begin + stop)))
+            if best[0] >= self.asked[k]:
+                yield k, best[0] / len(item), best[1]
+
+
+def _matches(texts: DataFrame, items: list[tuple[int | None, str]], least: float, enough: int) -> DataFrame:
+    """Matches of one block of (id, text) items."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = ItemBlock(items, least, enough)
         for batch in slices(batches):
-            out = []
-            for row, data in enumerate(utf8_rows(batch.column(1))):
-                words = plain_words(data)
-                places, found = index.find(words)
-                for k in np.unique(found):
-                    item, best = items[k], (0.0, 0)
-                    asked = min(least * len(item), enough)
-                    hits = places[found == k]
-                    for near in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * len(item)) + 1):
-                        begin = max(0, near[0] - 2 * len(item))
-                        passage = words[begin : near[-1] + 2 * len(item)]
-                        if most_score(item, passage) >= asked:
-                            score, stop = align(item, passage)
-                            best = max(best, (score, int(begin + stop)))
-                    if best[0] >= asked:
-                        out.append((row, ids[k], best[0] / len(item), best[1]))
+            out = [(row, block.ids[k], score, stop) for row, data in enumerate(utf8_rows(batch.column(1))) for k, score, stop in block.matches(plain_words(data))]
             columns = list(zip(*out)) or [(), (), (), ()]
             kinds = (pa.int32(), pa.int64(), pa.float64(), pa.int64())
             rows, *rest = (pa.array(c, t) for c, t in zip(columns, kinds))
@@ -142,18 +192,20 @@ def find_test_items(
     found = []
     for k in range(blocks):
         rows = asked.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
-        words = [(row["item_id"], plain_words(np.frombuffer(row["text"].encode(), dtype=np.uint8))) for row in rows]
-        words = [(i, w) for i, w in words if len(w) >= SEED]
-        if words:
-            found.append(_matches(texts, [w for _, w in words], [i for i, _ in words], least, enough))
+        found.append(_matches(texts, [(row["item_id"], row["text"]) for row in rows], least, enough))
     return reduce(DataFrame.union, found, docs.sparkSession.createDataFrame([], MATCH)).withColumnRenamed("_id", id_col)
 
 
 def remove_test_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that hold no test item, with all their columns."""
-    found = find_test_items(docs, items, id_col=id_col, text_col=text_col).select(F.col(id_col).alias("_id"), "text_hash").distinct()
-    same = F.col(f"`{id_col}`").eqNullSafe(F.col("_id")) & (F.hash(F.col(f"`{text_col}`").cast("string")) == found["text_hash"])
-    return docs.join(found, same, "left_anti")
+    """The documents that hold no test item, with all their columns, whatever their names."""
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    found = find_test_items(texts, items, id_col="id").select(F.col("id").alias("found_id"), "text_hash").distinct()
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.col(f"`{id_col}`").cast("bigint").alias("id"),
+        F.hash(F.col(f"`{text_col}`").cast("string")).alias("hash"),
+    )
+    return rows.join(found, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("hash") == F.col("text_hash")), "left_anti").select("row.*")
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:

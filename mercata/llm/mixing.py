@@ -7,6 +7,11 @@ histograms: words are summed by source and hash bucket, the bucket where a
 source's budget runs out is found, and only that bucket is divided further.
 The final pass is a filter on the hash, so a rerun takes the same documents.
 
+Where a budget ends inside a document that is larger than what is left, the document is passed
+over and the search goes on behind it among documents that still fit, until
+the rest is a small share of the target. If taking one of these documents after all
+comes nearer to the target, the search ends with it.
+
 Defined cases: a null text has size 0 and a null source is a source of its own,
 ordered last; repeated rows share their place and are taken together; an empty
 table gives an empty mix.
@@ -64,38 +69,69 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], most: int) -> DataF
     return weighted.select("key", "source_size", F.least(F.col("weight") * share, limit).cast("double").alias("target"))
 
 
-def take_plan(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """``targets`` with the ``whole`` copies that every document gets and the ``threshold`` below which it gets one more."""
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    open_ = targets.withColumn("whole", whole).select(
-        "*", (F.col("target") - F.col("whole") * F.col("source_size")).alias("_rest"), F.lit(0).cast("bigint").alias("_from")
-    )
+def _thresholds(sizes: DataFrame, open_: DataFrame) -> DataFrame:
+    """``open_`` with the place where each source's ``rest`` runs out, counting documents of at most ``most`` words from place ``start`` on.
+
+    Columns are ``stop``, the ``words`` up to it and those at it (``edge``).
+    """
+    step = open_.withColumns({"_from": F.lit(0).cast("bigint"), "_words": F.lit(0).cast("bigint"), "_edge": F.lit(0).cast("bigint")})
+    own = ["key", "start", "most", "rest"]
     for bits in range(SCALE - STEP, -1, -STEP):
-        inside = sizes.join(open_.select("key", "_from"), "key").filter(
-            (F.col("place") >= F.col("_from")) & (F.col("place") < F.col("_from") + (1 << (bits + STEP)))
-        )
-        sums = inside.groupBy("key", F.shiftright("place", bits).alias("_bucket")).agg(F.sum("size").alias("_words"))
-        upto = F.sum("_words").over(Window.partitionBy("key").orderBy("_bucket"))
-        crossing = (
-            sums.withColumn("_upto", upto)
-            .join(open_.select("key", "_rest"), "key")
-            .filter(F.col("_upto") > F.col("_rest"))
-            .groupBy("key")
-            .agg(F.min(F.struct("_bucket", "_upto", "_words")).alias("_cross"))
+        inside = sizes.join(step.select(*own, "_from"), "key").filter(
+            (F.col("place") >= F.greatest("_from", "start")) & (F.col("place") < F.col("_from") + (1 << (bits + STEP))) & (F.col("size") <= F.col("most"))
         )
+        sums = inside.groupBy("key", F.shiftright("place", bits).alias("_bucket")).agg(F.sum("size").alias("_sum"))
+        upto = F.sum("_sum").over(Window.partitionBy("key").orderBy("_bucket"))
+        found = sums.withColumn("_upto", upto).join(step.select("key", F.col("rest").alias("_rest"), F.col("_words").alias("_before")), "key")
+        over = F.col("_before") + F.col("_upto") > F.col("_rest")
+        crossing = found.groupBy("key").agg(F.min(F.when(over, F.struct("_bucket", "_upto", "_sum"))).alias("_cross"), F.max("_upto").alias("_all"))
         # Without a bucket that exceeds the rest, everything in the range is taken.
-        open_ = materialize(
-            open_.join(crossing, "key", "left").select(
-                *targets.columns,
-                "whole",
-                F.when(F.col("_cross").isNull(), F.col("_rest")).otherwise(F.col("_rest") - F.col("_cross._upto") + F.col("_cross._words")).alias("_rest"),
+        step = materialize(
+            step.join(crossing, "key", "left").select(
+                *own,
+                (F.col("_words") + F.coalesce(F.col("_cross._upto") - F.col("_cross._sum"), "_all", F.lit(0))).alias("_words"),
                 F.coalesce(F.shiftleft("_cross._bucket", bits), F.col("_from") + (1 << (bits + STEP))).alias("_from"),
-                F.coalesce("_cross._words", F.lit(0)).alias("_edge"),
+                F.coalesce("_cross._sum", F.lit(0)).alias("_edge"),
             ),
             "mix-thresholds",
         )
-    nearer = (2 * F.col("_rest") > F.col("_edge")).cast("bigint")  # the place where the budget ends is taken if that comes nearer
-    return open_.select(*targets.columns, "whole", (F.col("_from") + nearer).alias("threshold"))
+    return step.select(*own, F.col("_from").alias("stop"), F.col("_words").alias("words"), F.col("_edge").alias("edge"))
+
+
+def take_plan(sizes: DataFrame, targets: DataFrame, near: float = 0.02) -> DataFrame:
+    """``targets`` with the ``whole`` copies that every document gets, and the ``ranges`` of places in which it gets one more.
+
+    A range counts for documents of at most ``most`` words. Further ranges are
+    sought only for sources whose rest is above ``near`` times the target.
+    """
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    plan = targets.withColumn("whole", whole)
+    open_ = plan.select(
+        "key",
+        F.lit(0).cast("bigint").alias("start"),
+        F.lit(2**62).cast("bigint").alias("most"),
+        (F.col("target") - F.col("whole") * F.col("source_size")).alias("rest"),
+    )
+    found, enough = [], near * F.col("target")
+    while True:
+        edges = materialize(_thresholds(sizes, open_).join(targets.select("key", "target"), "key"), "mix-ranges")
+        left = F.col("rest") - F.col("words")
+        over = F.when(F.col("edge") > 0, F.col("edge") - left)  # what the place where the budget ends is too much
+        found.append(edges.select("key", F.struct(F.lit(len(found)).alias("turn"), "start", "stop", "most", over.alias("over"), left.alias("left")).alias("range")))
+        open_ = edges.filter((over > enough) & (left > enough)).select(
+            "key", (F.col("stop") + 1).alias("start"), F.floor(left).alias("most"), left.alias("rest")
+        )
+        if open_.isEmpty():
+            break
+    ranges = found[0]
+    for more in found[1:]:
+        ranges = ranges.union(more)
+    last = F.struct(F.coalesce("range.over", F.lit(float("inf"))).alias("over"), "range.turn")
+    ends = ranges.groupBy("key").agg(F.collect_list("range").alias("ranges"), F.min(last).alias("last"), F.max_by("range.left", "range.turn").alias("left"))
+    end = F.when(F.col("last.over") < F.col("left"), F.col("last.turn"))
+    cut = F.filter("ranges", lambda r: F.col("end").isNull() | (r["turn"] <= F.col("end")))
+    taken = F.transform(cut, lambda r: F.struct(r["start"].alias("start"), (r["stop"] + F.when(r["turn"] == F.col("end"), 1).otherwise(0)).alias("stop"), r["most"].alias("most")))
+    return plan.join(ends.withColumn("end", end).select("key", taken.alias("ranges")), "key")
 
 
 def mix_sources(
@@ -123,7 +159,10 @@ def mix_sources(
     plan = take_plan(sizes, source_targets(sizes, weights, most))
     if plan.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
-    copies = F.col("whole") + (F.col("place") < F.col("threshold")).cast("bigint")
+    once_more = F.exists(
+        "ranges", lambda r: (F.col("place") >= r["start"]) & (F.col("place") < r["stop"]) & (F.col("size") <= r["most"])
+    )
+    copies = F.col("whole") + once_more.cast("bigint")
     return placed.join(plan, "key").select("row.*", "size", "source_size", "target", F.least(copies, F.lit(most)).alias("copies"))
 
 

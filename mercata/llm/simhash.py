@@ -206,13 +206,18 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **search: int) -> DataFrame:
-    """The document with the smallest id of every group of near copies, with all its columns."""
-    key = lambda c: F.coalesce(c.cast("bigint"), F.lit(2**63 - 1)).alias("_key")
-    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **search)
-    first = found.groupBy("component").agg(F.min(F.struct(key(F.col(id_col)), "text_hash")).alias("first")).select("first.*")
-    keyed = docs.withColumns({"_key": key(F.col(f"`{id_col}`")), "text_hash": F.hash(F.col(f"`{text_col}`").cast("string"))})
-    kept = keyed.join(first, ["_key", "text_hash"], "left_semi").dropDuplicates(["_key", "text_hash"])
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The document with the smallest id of every group of near copies, with all its columns, whatever their names."""
+    def key(value: Column) -> Column:
+        return F.coalesce(value.cast("bigint"), F.lit(2**63 - 1)).alias("_key")
+
+    found = near_duplicates(docs.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").alias("_text")), id_col="_id", text_col="_text", **search)
+    first = found.groupBy("component").agg(F.min(F.struct(key(F.col("_id")), "text_hash")).alias("first")).select("first.*")
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        key(F.col(f"`{id_col}`")),
+        F.hash(F.col(f"`{text_col}`").cast("string")).alias("text_hash"),
+    )
+    return rows.join(first, ["_key", "text_hash"], "left_semi").dropDuplicates(["_key", "text_hash"]).select("row.*")
 
 
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ def test_archives_round_trip(spark, split_bytes):
     rng = random.Random(1)
     noise = bytes(rng.randrange(256) for _ in range(5000))  # holds no pattern, so it stays long when packed
     payloads = [None, b"", b"short", b"short", noise, noise, b"a" * 100, b"a" * 100, b"a" * 100, b"\x1f\x8b\x08 not a member" * 99]
-    payloads += [noise[k:] + warc.MAGIC for k in range(40)]
+    payloads += [noise[k:] + warc.MAGIC for k in range(150)]
     rows = [(k, f"http://x/{k}\r\nForged: 1" if k % 2 else None, "2024-01-01T00:00:00Z", p) for k, p in enumerate(payloads)]
     records = spark.createDataFrame(rows, "record_id bigint, uri string, date string, payload binary").repartition(3)
     folder = new_work_dir(spark, "archive-test")
@@ -34,8 +35,6 @@ def test_archives_round_trip(spark, split_bytes):
 
 
 def test_alignment_matches_plain_dynamic_program():
-    import numpy as np
-
     rng = np.random.default_rng(5)
     for _ in range(30):
         a, b = rng.integers(0, 4, rng.integers(1, 12)), rng.integers(0, 4, rng.integers(1, 25))
@@ -84,6 +83,36 @@ def test_one_edited_copy_in_many_documents_is_found(spark, documents):
     assert found == {(k, i): score for k in range(50) for i, score in ((1, pytest.approx(28.5 / 40)), (2, pytest.approx(3.5 / 5)))}
 
 
+def test_short_items_and_items_without_spaces_are_found(spark, documents):
+    items = [(1, "Photosynthesis?"), (2, "Avogadro constant"), (3, "yes"), (4, "光合作用在哪种细胞器中进行"), (5, "พืชสังเคราะห์ด้วยแสงที่ไหน")]
+    rows = [
+        (1, "On photosynthesis, and more"),
+        (2, "the avogadro  constant is"),
+        (3, "yes it is"),
+        (4, "avogadro's constant"),
+        (5, "Yes."),
+        (6, "请问光合作用在哪种细胞器中进行呢"),
+        (7, "光和影在哪种画中"),
+        (8, "ถามว่าพืชสังเคราะห์ด้วยแสงที่ไหนครับ"),
+        (9, None),
+    ]
+    found = decontamination.find_test_items(documents(rows), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.score) for r in found} == {(1, 1, 1.0), (2, 2, 1.0), (5, 3, 1.0), (6, 4, 1.0), (8, 5, 1.0)}
+
+
+def test_items_of_common_words_match_as_if_every_pair_was_aligned(spark, documents):
+    rng = random.Random(12)
+    words = ["the", "of", "a", "in", "is", "to", "it", "cell", "on", "by"]
+    items = [(k, " ".join(rng.choices(words, k=rng.randint(6, 16)))) for k in range(120)]
+    rows = [(k, " ".join([*rng.choices(words, k=rng.randint(0, 15)), rng.choice(items)[1]])) for k in range(150)]
+    found = decontamination.find_test_items(documents(rows), spark.createDataFrame(items, "item_id bigint, text string"), least=0.7).collect()
+    codes = {w: k for k, w in enumerate(words)}
+    plain = {i: np.array([codes[w] for w in t.split()]) for i, t in rows + [(1000 + i, t) for i, t in items]}
+    want = {(d, i) for d, _ in rows for i, _ in items if decontamination.align(plain[1000 + i], plain[d])[0] >= 0.7 * len(plain[1000 + i])}
+    assert {(r.doc_id, r.item_id) for r in found} == want
+    assert len(want) > 150
+
+
 def test_excerpts_of_long_items_are_found(spark, documents):
     item, other = [f"w{i}" for i in range(600)], [f"other{i}" for i in range(100)]
     rows = [(n, " ".join([*other, *item[200 : 200 + n], *other])) for n in (20, 49, 50, 250)]
@@ -105,6 +134,17 @@ def plain_targets(sizes, weights, most):
         full |= over
 
 
+def test_a_large_document_on_the_edge_does_not_end_the_search(spark):
+    sizes = {"a": [3000, *[75] * 40], "b": [5000] * 3, "c": [4000, 1500, 100, 30]}
+    for turn in range(3):  # ids decide where on the scale a document stands
+        rows = [(100 * turn + k, "w " * n, s, 0) for s, own in sizes.items() for k, n in enumerate(own)]
+        mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string, size int"), weights=(1, 9, 1)).collect()
+        taken, target = Counter(), {r.source: r.target for r in mixed}
+        for r in mixed:
+            taken[r.source] += r.size * r.copies
+        assert abs(taken["a"] - target["a"]) <= 0.05 * target["a"], (turn, taken, target)
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(8)
     shares = {"a": 900, "b": 30, "é": 300, "Z": 60, None: 200, "empty": 3}

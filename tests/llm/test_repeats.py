@@ -12,7 +12,7 @@ import pytest
 from mercata.llm import arrays
 from mercata.llm.repeats import anchored_stretches, covered, keyed, repeated_spans
 from mercata.llm.substring_dedup import remove_repeated_passages
-from mercata.llm.suffix_dedup import remove_repeated_strings
+from mercata.llm.suffix_dedup import remove_repeated_strings, without_repeated_strings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -105,3 +105,16 @@ def test_empty_table_and_carried_columns(spark, documents):
     clash = documents([(1, "abcdefgh" * 4), (2, "ij")]).withColumnRenamed("lang", "spans").withColumnRenamed("source", "_text")
     got = remove_repeated_strings(clash.drop("n_chars"), length=10, carry=("_text",)).orderBy("doc_id").collect()
     assert [(r["_text"], bytes(r.kept)) for r in got] == [("web", b""), ("web", b"ij")]
+
+
+def test_repeated_passages_stay_in_the_first_document_only(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(k, f"own{k}\n{passage}\n end{k}", "u", "a", "b", "c", "d", k) for k in (3, 1, 2)] + [(4, None, None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _id string, _key string, text_hash string, kept string, spans string, n_bytes int")
+    out = without_repeated_strings(docs, length=50)
+    assert out.columns == docs.columns
+    got = {r.doc_id: r for r in out.collect()}
+    assert {i: r.text for i, r in got.items()} == {1: f"own1\n{passage}\n end1", 2: "own2\n\n end2", 3: "own3\n\n end3", 4: ""}
+    assert tuple(got[3])[2:] == ("u", "a", "b", "c", "d", 3)
+    by_bytes = {r.doc_id: r.text for r in without_repeated_strings(docs, length=100, unit="bytes").collect()}
+    assert passage in by_bytes[1] and "p30" not in by_bytes[2] + by_bytes[3]
