@@ -1,4 +1,4 @@
-"""Training corpus from raw documents: toxic texts, near copies, repeated strings and test items go, then sources are mixed.
+"""Training corpus from raw documents: toxic texts, near copies, repeated passages and test items go, then sources are mixed.
 
 Each stage takes the documents that the one before it kept, and is written as
 Parquet before the next one reads it, so a lost executor never costs more than
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mercata.llm.decontamination import remove_test_items
 from mercata.llm.mixing import mix_sources
 from mercata.llm.simhash import keep_one_of_each
-from mercata.llm.suffix_dedup import remove_repeated_strings
+from mercata.llm.suffix_dedup import without_repeated_strings
 from mercata.llm.toxicity import toxicity_score, train_on_labels
 from mercata.session import materialize
 
@@ -31,11 +31,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return keep_one_of_each(docs, shingle=3, distance=2)
 
 
-def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the strings of 400 bytes that occur more than once; null texts become empty."""
-    rest = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = remove_repeated_strings(docs, length=400, carry=rest, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
-    return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, without the passages of 50 words that an earlier document holds.
+
+    Texts with long unbroken stretches, such as scripts without spaces and
+    encoded data, have few words; they also lose strings of 400 bytes that an earlier one of them
+    holds. Null texts become empty.
+    """
+    cut = materialize(without_repeated_strings(docs, length=50, unit="words"), "without-passages")
+    unbroken = F.col("text").rlike(r"[^\x20\x09-\x0D]{200}")
+    rest = without_repeated_strings(cut.filter(unbroken), length=400, unit="bytes")
+    both = cut.filter(~unbroken).unionByName(rest)
+    return both.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,7 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("toxicity", drop_toxic),
     ("near copies", drop_near_copies),
-    ("repeated strings", cut_repeated_strings),
+    ("repeated strings", cut_repeated_passages),
     ("test items", drop_test_items),
     ("source mix", mix),
 ]
