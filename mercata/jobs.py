@@ -9,10 +9,13 @@ marts, rejections and the change feed's tables replace the stored table, below
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercata.models import commerce_models as models
-from mercata.plans import analytics, audits, cdc, gold, refresh, rejections
+from mercata.plans import analytics, audits, cdc, gold, incremental, refresh, rejections
 from mercata.plans.commerce import CONTRACTS, ENTITIES
 from mercata.plans.commerce import CUSTOMERS
 from mercata.plans.silver import Silver, conform_rows
@@ -437,6 +440,14 @@ def incremental_silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     return inc.run(s.bronze("orders"))
 
 
+def incremental_refresh(spark: SparkSession, folder: str, cut: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+    """What each silver table and mart gained and lost when files loaded after ``cut`` were taken in."""
+    bronze = BronzeFolder(spark, folder)
+    lake = incremental.IncrementalLake(spark, new_work_dir(spark, "incremental-lake"))
+    lake.refresh(lambda e: bronze[e].filter(F.col("_ingestion_timestamp") <= F.lit(cut)))
+    return lake.refresh(bronze.__getitem__)
+
+
 # Baskets and identities -----------------------------------------------------
 
 

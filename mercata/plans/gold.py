@@ -87,20 +87,13 @@ def product_sales(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def top_products(
-    order_items: DataFrame,
-    orders: DataFrame,
-    products: DataFrame,
-    n: int = 100,
-    run_time: dt.datetime | None = None,
-) -> DataFrame:
-    """Products of completed orders ranked by revenue, keeping the best ``n`` dense ranks.
+def best_products(sales: DataFrame, products: DataFrame, n: int = 100, run_time: dt.datetime | None = None) -> DataFrame:
+    """Product totals with their attributes, ranked by revenue, keeping the best ``n`` dense ranks.
 
     The global rank is computed with a rank filter that Spark turns into a
     per-partition group limit before the single-partition exchange, so only
     the candidate rows meet in one task.
     """
-    sales = product_sales(order_items, orders)
     attrs = products.select("product_id", "product_name", "category", "subcategory", "brand")
     ranked = sales.join(attrs, "product_id").withColumn(
         "revenue_rank",
@@ -121,6 +114,17 @@ def top_products(
     )
 
 
+def top_products(
+    order_items: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    n: int = 100,
+    run_time: dt.datetime | None = None,
+) -> DataFrame:
+    """Products of completed orders ranked by revenue, keeping the best ``n`` dense ranks."""
+    return best_products(product_sales(order_items, orders), products, n, run_time)
+
+
 def customer_totals(orders: DataFrame) -> DataFrame:
     """Per (customer_id, currency) totals over completed orders."""
     return (
@@ -213,6 +217,16 @@ def build_marts(silver, run_time: dt.datetime | None = None) -> dict[str, DataFr
     }
 
 
+#: The key of each mart.
+KEYS = {
+    "daily_revenue": ("order_date", "currency"),
+    "sales_by_country": ("order_date", "country", "currency"),
+    "top_products": ("product_id", "currency"),
+    "customer_revenue": ("customer_id", "currency"),
+    "payment_success_rate": ("payment_date", "payment_method", "currency"),
+    "shipment_delivery_summary": ("shipment_date", "shipping_country", "carrier"),
+}
+
 #: How each mart is ordered for a preview; a minus means descending.
 PREVIEW_ORDER = {
     "daily_revenue": ("order_date", "currency"),

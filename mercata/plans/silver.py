@@ -36,27 +36,18 @@ def conform_rows(bronze: DataFrame, contract: EntityContract) -> DataFrame:
     return latest_per_key(validate(standardise(bronze, contract), contract), contract.key)
 
 
-def silver_customers(bronze: DataFrame, compat: bool = False) -> DataFrame:
-    """Valid customers, one per id, then one per email (newest load, then lowest id)."""
-    contract = K.CUSTOMERS_COMPAT if compat else K.CUSTOMERS
-    per_id = conform_rows(bronze, contract)
-    return newest_then_lowest(per_id, "email", "_ingestion_timestamp", "customer_id")
-
-
-def silver_products(bronze: DataFrame, compat: bool = False) -> DataFrame:
-    """Valid catalog rows with price and cost in band, one per product id."""
-    return conform_rows(bronze, K.PRODUCTS_COMPAT if compat else K.PRODUCTS)
+def one_per_email(winners: DataFrame) -> DataFrame:
+    """Of the customers that share an email, the one loaded last, then the one with the lowest id."""
+    return newest_then_lowest(winners, "email", "_ingestion_timestamp", "customer_id")
 
 
-def silver_orders(bronze: DataFrame, customers: DataFrame) -> DataFrame:
-    """Valid order headers of known customers, one per order id."""
-    winners = conform_rows(bronze, K.ORDERS)
+def with_customer(winners: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders of known customers."""
     return require_parent(winners, customers.select("customer_id"), "customer_id")
 
 
-def silver_order_items(bronze: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Valid lines of known orders and products whose totals reconcile with the subtotal."""
-    winners = conform_rows(bronze, K.ORDER_ITEMS)
+def reconciled_lines(winners: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines of known orders and products whose totals add up to the order's subtotal."""
     known = require_parent(
         require_parent(winners, orders.select("order_id"), "order_id"),
         products.select("product_id"),
@@ -69,22 +60,46 @@ def _not_before_order(time_col: str):
     return lambda c, p: c(time_col) >= p("order_timestamp")
 
 
+def after_order(winners: DataFrame, orders: DataFrame) -> DataFrame:
+    """Payments of known orders made at or after the order."""
+    heads = orders.select("order_id", "order_timestamp")
+    return require_parent(winners, heads, "order_id", _not_before_order("payment_timestamp"))
+
+
+def of_live_order(winners: DataFrame, orders: DataFrame) -> DataFrame:
+    """Shipments of known orders that were not cancelled, sent at or after ordering."""
+    live = orders.filter(F.col("order_status") != "cancelled").select("order_id", "order_timestamp")
+    return require_parent(winners, live, "order_id", _not_before_order("shipment_timestamp"))
+
+
+def silver_customers(bronze: DataFrame, compat: bool = False) -> DataFrame:
+    """Valid customers, one per id, then one per email (newest load, then lowest id)."""
+    return one_per_email(conform_rows(bronze, K.CUSTOMERS_COMPAT if compat else K.CUSTOMERS))
+
+
+def silver_products(bronze: DataFrame, compat: bool = False) -> DataFrame:
+    """Valid catalog rows with price and cost in band, one per product id."""
+    return conform_rows(bronze, K.PRODUCTS_COMPAT if compat else K.PRODUCTS)
+
+
+def silver_orders(bronze: DataFrame, customers: DataFrame) -> DataFrame:
+    """Valid order headers of known customers, one per order id."""
+    return with_customer(conform_rows(bronze, K.ORDERS), customers)
+
+
+def silver_order_items(bronze: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Valid lines of known orders and products whose totals reconcile with the subtotal."""
+    return reconciled_lines(conform_rows(bronze, K.ORDER_ITEMS), orders, products)
+
+
 def silver_payments(bronze: DataFrame, orders: DataFrame) -> DataFrame:
     """Valid payment attempts of known orders made at or after the order."""
-    winners = conform_rows(bronze, K.PAYMENTS)
-    return require_parent(
-        winners,
-        orders.select("order_id", "order_timestamp"),
-        "order_id",
-        _not_before_order("payment_timestamp"),
-    )
+    return after_order(conform_rows(bronze, K.PAYMENTS), orders)
 
 
 def silver_shipments(bronze: DataFrame, orders: DataFrame) -> DataFrame:
     """Valid shipments of known, non-cancelled orders, sent at or after ordering."""
-    winners = conform_rows(bronze, K.SHIPMENTS)
-    live = orders.filter(F.col("order_status") != "cancelled").select("order_id", "order_timestamp")
-    return require_parent(winners, live, "order_id", _not_before_order("shipment_timestamp"))
+    return of_live_order(conform_rows(bronze, K.SHIPMENTS), orders)
 
 
 class Silver:

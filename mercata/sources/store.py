@@ -64,12 +64,18 @@ class LakeStore:
         if self.table_format == "parquet":
             version = f"{self.path(layer, name)}/{uuid.uuid4().hex}"
             df.write.parquet(version)
-            change = "ALTER" if self.spark.catalog.tableExists(qualified) else "CREATE"
-            self.spark.sql(f"{change} VIEW {qualified} AS SELECT * FROM parquet.`{version}`")
+            self.point(f"SELECT * FROM parquet.`{version}`", layer, name)
         else:
             df.writeTo(qualified).using(self.table_format).createOrReplace()
         return self.read(layer, name)
 
+    def point(self, query: str, layer: str, name: str) -> None:
+        """Let ``layer.name`` stand for the rows of a query over stored files, in one catalog change."""
+        self.ensure_namespace(layer)
+        qualified = self._qualified(layer, name)
+        change = "ALTER" if self.spark.catalog.tableExists(qualified) else "CREATE"
+        self.spark.sql(f"{change} VIEW {qualified} AS {query}")
+
     def read(self, layer: str, name: str) -> DataFrame:
         """The stored table; an unknown layer is an error."""
         return self.spark.table(self._qualified(layer, name))
