@@ -7,7 +7,7 @@ document's n-grams stands from its place in the profile.
 
 Defined cases: null texts and texts without a letter are ``und`` with score 0;
 texts that share no n-gram with any profile go to the first language by name
-with score 0; equal distances go to the first language by name; without any
+with score 0; repeated rows count and are judged one by one; equal distances go to the first language by name; without any
 learnable text everything is ``und``.
 """
 
@@ -25,6 +25,9 @@ from mercata.llm.arrays import slices
 
 SPACE = 32
 
+#: One row per language is broadcast up to this many languages.
+BROADCAST_LANGUAGES = 50_000
+
 
 @cache
 def letters() -> np.ndarray:
@@ -52,7 +55,11 @@ def ranked(grams: np.ndarray, size: int) -> np.ndarray:
 def learn_profiles(docs: DataFrame, size: int = 300, sample: int = 5_000, lang_col: str = "lang", text_col: str = "text") -> dict[str, list[int]]:
     """Profile of each language from at most about ``sample`` of its texts, chosen by hash."""
     known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("lang is not null and text is not null")
+    # Texts are chosen where they lie; only a table of very many languages would be too large to send there.
     share = known.groupBy("lang").agg((F.lit(sample) / F.count(F.lit(1))).alias("share"))
+    few = share.limit(BROADCAST_LANGUAGES + 1).collect()
+    if len(few) <= BROADCAST_LANGUAGES:
+        share = F.broadcast(docs.sparkSession.createDataFrame(few, share.schema))
     chosen = known.join(share, "lang").filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

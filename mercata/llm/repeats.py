@@ -75,16 +75,24 @@ def anchored_stretches(docs: DataFrame, window: int, unit: str) -> DataFrame:
 
 
 def repeated_spans(
-    docs: DataFrame, places: DataFrame, window: int, unit: str, earlier_only: bool, group_limit: int = 20_000
+    docs: DataFrame,
+    places: DataFrame,
+    window: int,
+    unit: str,
+    earlier_only: bool,
+    group_limit: int = 20_000,
+    shared: DataFrame | None = None,
 ) -> DataFrame:
     """(_id, _text_hash, spans) of the units covered by repeated windows; spans may touch and overlap.
 
     ``places`` are the stretches to judge, at least all whose anchor occurs
-    more than once. A window is repeated if it also starts anywhere else, or,
+    more than once; ``shared`` names these anchors if they are known. A window is repeated if it also starts anywhere else, or,
     with ``earlier_only``, in a document with a smaller id.
     """
     here = F.struct("_id", "_text_hash", "first", "last")
     contents = places.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n"), F.min(here).alias("least"))
+    # Stretches meet by anchor only once equal ones are counted together, so a common anchor is no hot key.
+    contents = contents if shared is None else contents.join(shared, "anchor", "left_semi")
     variants = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("uses")).filter("uses > 1")
     if earlier_only:
         whole, witness = ~F.col("_id").eqNullSafe(F.col("least._id")), F.col("_id").eqNullSafe(F.col("least._id"))

@@ -46,7 +46,7 @@ class SuffixArrayFamily:
         keys = new.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
         met = keys.filter("n > 1").select("anchor")
         for _, level in self.levels:
-            met = met.union(level.select("anchor").join(keys, "anchor", "left_semi").distinct())
+            met = met.union(level.select("anchor").distinct().join(keys, "anchor", "left_semi"))
         self.shared.append(materialize(met.distinct(), "shared-suffixes"))
         batches, equal = 1, [new]
         while self.levels and self.levels[-1][0] == batches:
@@ -56,10 +56,13 @@ class SuffixArrayFamily:
             new = materialize(reduce(DataFrame.unionByName, equal).sortWithinPartitions("anchor"), "suffix-level")
         self.levels.append((batches, new))
 
-    def shared_suffixes(self) -> DataFrame:
-        """All suffixes whose key occurs more than once in the family."""
-        keys = reduce(DataFrame.union, self.shared).distinct()
-        return reduce(DataFrame.unionByName, [level for _, level in self.levels]).join(keys, "anchor", "left_semi")
+    def suffixes(self) -> DataFrame:
+        """All suffixes of the family."""
+        return reduce(DataFrame.unionByName, [level for _, level in self.levels])
+
+    def shared_keys(self) -> DataFrame:
+        """The keys of suffixes that occur more than once in the family."""
+        return reduce(DataFrame.union, self.shared).distinct()
 
 
 def _cut(texts: DataFrame, length: int, batches: int, unit: str, keep_first: bool, whole_characters: bool) -> DataFrame:
@@ -67,7 +70,7 @@ def _cut(texts: DataFrame, length: int, batches: int, unit: str, keep_first: boo
     family = SuffixArrayFamily(length, unit)
     for k in range(batches):
         family.add(texts.filter(F.pmod("_text_hash", F.lit(batches)) == k))
-    spans = repeated_spans(texts, family.shared_suffixes(), length, unit, earlier_only=keep_first)
+    spans = repeated_spans(texts, family.suffixes(), length, unit, earlier_only=keep_first, shared=family.shared_keys())
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows):

@@ -8,7 +8,8 @@ finish the last one, so every record is read once, whatever the split size.
 Writing makes one archive per partition. Each is written beside its final name
 and then put in place, so a task that runs again replaces its own archive.
 
-Defined cases: null payloads are written as empty ones; members that are no
+Defined cases: null payloads are written as empty ones; repeated rows
+are written as records of their own; members that are no
 WARC record, or are cut off, are passed over; a folder without archives gives an
 empty table.
 """
@@ -26,6 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercata.session import path_exists
+
 MAGIC = b"\x1f\x8b\x08"
 STEP = 1 << 16
 
@@ -135,12 +138,16 @@ def members(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
         at = data.find(MAGIC, upto)
 
 
-def read_warc(spark: SparkSession, folder: str, split_bytes: int = 16 << 20) -> DataFrame:
-    """All records of the ``*.warc.gz`` archives below ``folder``.
+def read_warc(spark: SparkSession, folder: str, split_bytes: int = 16 << 20, most_tasks: int = 20_000) -> DataFrame:
+    """All records of the ``*.warc.gz`` archives below ``folder``; none if the folder does not exist.
+
+    Archives are read in ranges of ``split_bytes``. A task reads one range, or several in turn where that would make more than ``most_tasks``.
 
     ``payload_bytes`` and ``payload_digest`` are what the record declares; a
     revisit declares those of the record it refers to and has no payload itself.
     """
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], RECORD)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("path", "length")
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
     splits = files.select("path", "length", F.explode(starts.cast("array<bigint>")).alias("start"))
@@ -161,4 +168,4 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 16 << 20) ->
                             rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return splits.repartition(max(1, splits.count())).mapInArrow(read, RECORD)
+    return splits.repartition(min(max(1, splits.count()), most_tasks)).mapInArrow(read, RECORD)

@@ -34,6 +34,15 @@ def test_archives_round_trip(spark, split_bytes):
         assert got[k].payload_digest == got[target].payload_digest
 
 
+def test_several_ranges_in_one_task_and_missing_folders(spark):
+    folder = new_work_dir(spark, "archive-ranges")
+    assert warc.read_warc(spark, folder).count() == 0
+    rows = [(k, f"http://x/{k}", "2024-01-01T00:00:00Z", str(k).encode() * 50) for k in range(60)]
+    warc.write_warc(warc.mark_revisits(spark.createDataFrame(rows, "record_id bigint, uri string, date string, payload binary")), folder)
+    read = warc.read_warc(spark, folder, split_bytes=500, most_tasks=2)
+    assert sorted(int(r.record_id) for r in read.collect()) == list(range(60))
+
+
 def test_alignment_matches_plain_dynamic_program():
     rng = np.random.default_rng(5)
     for _ in range(30):
