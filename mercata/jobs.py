@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.models import commerce_models as models
-from mercata.plans import analytics, audits, cdc, gold, incremental, refresh, rejections
+from mercata.models.lifetime_value import lifetime_value
+from mercata.plans import analytics, audits, cdc, erasure, gold, incremental, journeys, refresh, rejections, snapshots
 from mercata.plans.commerce import CONTRACTS, ENTITIES
 from mercata.plans.commerce import CUSTOMERS
 from mercata.plans.silver import Silver, conform_rows
@@ -448,6 +449,32 @@ def incremental_refresh(spark: SparkSession, folder: str, cut: dt.datetime = dt.
     return lake.refresh(bronze.__getitem__)
 
 
+def erase_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed customers after the personal data of all inactive customers was erased from every stored layer."""
+    bronze = BronzeFolder(spark, folder)
+    store = LakeStore(spark, f"{shared_dir(spark)}/lake")
+    for e in ENTITIES:
+        store.write(bronze[e], "bronze", e)
+    refresh.refresh_silver(store)
+    refresh.refresh_gold(store)
+    return erasure.erase_customers(store, store.read("silver", "customers").filter("NOT is_active").select("customer_id"))
+
+
+#: Refresh times whose marts are kept by default, before the latest load.
+SNAPSHOT_TIMES = tuple(dt.datetime(year, 1, 1) for year in (2024, 2025, 2026))
+
+
+def gold_mart_snapshots(spark: SparkSession, folder: str, times: tuple[dt.datetime, ...] = SNAPSHOT_TIMES) -> DataFrame:
+    """The rows of all marts as they stood at each refresh time and after the latest load."""
+    bronze = BronzeFolder(spark, folder)
+    kept = snapshots.MartSnapshots(spark, new_work_dir(spark, "mart-snapshots"))
+    latest = max(filter(None, (bronze[e].agg(F.max("_ingestion_timestamp")).first()[0] for e in ENTITIES)), default=None)
+    for time in (*times, *([latest] if latest else [])):
+        landed = Silver(lambda e, time=time: bronze[e].filter(F.col("_ingestion_timestamp") <= F.lit(time)), materialize=True)
+        kept.take(gold.build_marts(landed), time)
+    return kept.all()
+
+
 # Baskets and identities -----------------------------------------------------
 
 
@@ -469,6 +496,17 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_identity_clusters(conform_rows(bronze["customers"], CUSTOMERS))
 
 
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Category sequences that at least a tenth of all buying customers follow."""
+    s = silver_of(spark, folder, materialize=True)
+    return journeys.purchase_sequences(s.order_items, s.orders, s.products)
+
+
+def delivery_time_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of parcels still undelivered after each number of hours, per carrier."""
+    return journeys.delivery_time_survival(silver_of(spark, folder, materialize=True).shipments)
+
+
 # Models ---------------------------------------------------------------------
 
 
@@ -532,3 +570,8 @@ def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Behavioural customer segments by k-means."""
     s = silver_of(spark, folder)
     return models.customer_segments(s.orders, s.payments, s.shipments)
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str, as_of: dt.datetime = dt.datetime(2025, 3, 1)) -> DataFrame:
+    """Orders and revenue expected of each customer in the year from ``as_of`` on."""
+    return lifetime_value(gold.completed(silver_of(spark, folder).orders), as_of)

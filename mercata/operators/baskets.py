@@ -1,4 +1,4 @@
-"""Market-basket operators: co-occurring product pairs and frequent itemsets.
+"""Market-basket operators: co-occurring product pairs, frequent itemsets and frequent sequences.
 
 A basket is the set of distinct products of one order. Pair counting prunes
 products below the support threshold before pairing (a pair can never be
@@ -6,14 +6,16 @@ more frequent than either of its products), stores the pruned baskets once
 (as Parquet in the shared folder, so both sides of the pairing read them
 rather than recompute them), then pairs products within each basket by a self-join on the order id and counts pairs with a partial
 aggregate, so a product on a tenth of all baskets is combined map-side.
-Frequent itemsets of any size use Spark's parallel FP-Growth.
+Frequent itemsets of any size use Spark's parallel FP-Growth, and frequent
+sequences its PrefixSpan.
 """
 
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,3 +71,25 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.001) -> DataFrame
         F.size("items").cast("int").alias("size"),
         F.col("freq").cast("bigint").alias("order_count"),
     )
+
+
+def frequent_sequences(paths: DataFrame, min_support: str, longest: int) -> DataFrame:
+    """(sequence, length, count, support) of every pattern that at least ``min_support`` of the paths contain.
+
+    ``paths`` has a ``sequence`` of steps, each a set of items. A path contains
+    a pattern if the pattern's steps are subsets of different steps of the path, in the same order.
+    ``min_support`` is a decimal fraction as text, held exactly. ``longest``
+    bounds the number of items a pattern can have.
+    """
+    total = paths.count()
+    least = max(math.ceil(Fraction(min_support) * total), 1)
+    # The miner rounds support times rows up; half a row less gives just this count, free of rounding errors.
+    miner = PrefixSpan(minSupport=(least - 0.5) / max(total, 1), maxPatternLength=longest, sequenceCol="sequence")
+    found = miner.findFrequentSequentialPatterns(paths)
+    steps = F.transform("sequence", lambda step: F.array_sort(step))
+    return found.select(
+        steps.alias("sequence"),
+        F.aggregate("sequence", F.lit(0), lambda n, step: n + F.size(step)).alias("length"),
+        F.col("freq").alias("count"),
+        (F.col("freq") / F.lit(total)).alias("support"),
+    )

@@ -138,6 +138,29 @@ def status_transitions(feed: DataFrame) -> DataFrame:
     )
 
 
+def lag_per_change(deliveries: DataFrame) -> DataFrame:
+    """Per change and its UTC hour: number of deliveries and their lags, as whole microseconds."""
+    lag_us = F.unix_micros("captured_at") - F.unix_micros("commit_ts")
+    return deliveries.groupBy(F.date_trunc("hour", "commit_ts").alias("hour"), "lsn").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max(lag_us).alias("max_lag"),
+        F.sum(lag_us).alias("sum_lag"),
+        F.min(lag_us).alias("first_lag"),
+    )
+
+
+def lag_per_hour(changes: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Hourly capture health from one row per change."""
+    return changes.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.sum("rows").cast("bigint").alias("deliveries"),
+        (F.sum("rows") - F.count(F.lit(1))).cast("bigint").alias("redelivered"),
+        (F.max("max_lag") / F.lit(1e6)).alias("max_lag_seconds"),
+        (F.sum("sum_lag") / F.sum("rows") / F.lit(1e6)).alias("avg_lag_seconds"),
+        F.count_if(F.col("first_lag") > late_after_seconds * 1_000_000).alias("late_changes"),
+    )
+
+
 def capture_lag(feed: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per UTC hour of commit: changes, deliveries, redeliveries and capture lag.
 
@@ -145,21 +168,7 @@ def capture_lag(feed: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     hour. Lags are summed as whole microseconds and divided once, so the mean
     does not depend on the order in which partial sums meet.
     """
-    lag_us = F.unix_micros("captured_at") - F.unix_micros("commit_ts")
-    per_change = feed.groupBy("lsn", F.date_trunc("hour", "commit_ts").alias("hour")).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.max(lag_us).alias("_max_lag"),
-        F.sum(lag_us).alias("_sum_lag"),
-        F.min(lag_us).alias("_first_lag"),
-    )
-    return per_change.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("changes"),
-        F.sum("_rows").cast("bigint").alias("deliveries"),
-        (F.sum("_rows") - F.count(F.lit(1))).cast("bigint").alias("redelivered"),
-        (F.max("_max_lag") / F.lit(1e6)).alias("max_lag_seconds"),
-        (F.sum("_sum_lag") / F.sum("_rows") / F.lit(1e6)).alias("avg_lag_seconds"),
-        F.count_if(F.col("_first_lag") > late_after_seconds * 1_000_000).alias("late_changes"),
-    )
+    return lag_per_hour(lag_per_change(feed), late_after_seconds)
 
 
 # Reference statements of the change-feed results, in plain SQL over a table

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from mercata.operators.conform import latest_per_key, standardise, validate
 from mercata.plans import commerce as K
 from mercata.plans import gold, silver
-from mercata.session import materialize
+from mercata.session import path_exists
 from mercata.sources.csv import land_csv
 from mercata.sources.store import LAYERS, LakeStore
 
@@ -99,42 +99,38 @@ class IncrementalOrders:
     """Silver orders kept current by merging bronze loads by key.
 
     The stored table is a Parquet table with one partition per load, which
-    holds the load's valid winner of every order it brought; winners whose
-    customer is unknown are kept but marked. Merging a load writes its own
+    holds the load's valid winner of every order it brought. Merging a load writes its own
     partition only, and merging it again replaces that partition with the same
-    rows. The current table is the newest winner of each key, less the marked ones.
+    rows. The current table is the newest winner of each key whose customer is known by
+    then, so orders that landed before their customer come in with it.
 
     A write appears as a whole when its job commits, so after a stop the
-    next run goes on from the last load that was stored.
+    next run goes on from what was stored.
     """
 
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.customers = materialize(customers.select("customer_id"), "known-customers")
-        self.schema = f"{K.ORDERS.ddl()}, known boolean, load bigint"
+        self.customers = customers
+        self.schema = f"{K.ORDERS.ddl()}, load bigint"
 
     def stored(self) -> DataFrame:
         """All stored winners, by ``load`` (microseconds since the epoch)."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
-        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        if not path_exists(self.spark, self.root):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.root)
 
     def current(self) -> DataFrame:
         """The newest valid version of every order of a known customer."""
-        newest = latest_per_key(self.stored(), K.ORDERS.key, ("load",))
-        return newest.filter("known").select(*K.ORDERS.output_columns)
+        return silver.with_customer(latest_per_key(self.stored().drop("load"), K.ORDERS.key), self.customers)
 
     def merge(self, loads: DataFrame, first: int = 0) -> None:
         """Store bronze rows, each load in its own partition; times up to ``first`` are one load."""
         load = F.greatest(F.unix_micros("_ingestion_timestamp"), F.lit(first))
         valid = validate(standardise(loads, K.ORDERS), K.ORDERS).withColumn("load", load)
         winners = latest_per_key(valid, [K.ORDERS.key, "load"])
-        parents = self.customers.withColumnRenamed("customer_id", "_parent")
-        marked = winners.join(parents, F.col("customer_id") == F.col("_parent"), "left").withColumn("known", F.col("_parent").isNotNull())
         (
-            marked.select(*K.ORDERS.output_columns, "known", "load")
+            winners.select(*K.ORDERS.output_columns, "load")
             .hint("rebalance", "load")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -145,12 +141,15 @@ class IncrementalOrders:
     def run(self, bronze: DataFrame, cut: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
         """Store every load that is not stored yet, and return the current table.
 
-        All rows up to ``cut`` are the first load; later ones form one load per
-        ``_ingestion_timestamp``. Pending loads are written by one job.
+        In the first run, all rows up to ``cut`` are one load; all others form one load per
+        ``_ingestion_timestamp``. Later runs take in whatever is not stored, loads with an
+        older time than stored ones included. Pending loads are written by one job.
         """
-        first = int(cut.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-        mark = self.stored().agg(F.max("load")).first()[0]
-        self.merge(bronze if mark is None else bronze.filter(F.col("_ingestion_timestamp") > F.timestamp_micros(F.lit(mark))), first)
+        taken = self.stored().select("_ingestion_timestamp").distinct()
+        if taken.isEmpty():
+            self.merge(bronze, int(cut.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000))
+        else:
+            self.merge(bronze.join(taken, "_ingestion_timestamp", "left_anti").select(*bronze.columns))
         return self.current()
 
 

@@ -59,16 +59,19 @@ class LakeStore:
 
     def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Create or wholly replace ``layer.name`` with ``df``; returns the stored table."""
-        self.ensure_namespace(layer)
-        qualified = self._qualified(layer, name)
         if self.table_format == "parquet":
-            version = f"{self.path(layer, name)}/{uuid.uuid4().hex}"
+            version = self.new_version(layer, name)
             df.write.parquet(version)
             self.point(f"SELECT * FROM parquet.`{version}`", layer, name)
         else:
-            df.writeTo(qualified).using(self.table_format).createOrReplace()
+            self.ensure_namespace(layer)
+            df.writeTo(self._qualified(layer, name)).using(self.table_format).createOrReplace()
         return self.read(layer, name)
 
+    def new_version(self, layer: str, name: str) -> str:
+        """A folder for the next version of a Parquet table, which readers don't see before ``point``."""
+        return f"{self.path(layer, name)}/{uuid.uuid4().hex}"
+
     def point(self, query: str, layer: str, name: str) -> None:
         """Let ``layer.name`` stand for the rows of a query over stored files, in one catalog change."""
         self.ensure_namespace(layer)

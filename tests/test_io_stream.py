@@ -138,6 +138,17 @@ def test_incremental_orders_resume_where_they_stopped(spark, workdir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_incremental_orders_take_in_late_loads_and_late_customers(spark, workdir):
+    customers = silver_customers(bronze_frame(spark, "customers", CUSTOMERS))
+    bronze = bronze_frame(spark, "orders", [_load(o, day) for day, o in enumerate(ORDERS, 1)])
+    cut = dt.datetime(2024, 1, 2, 12)
+    late = F.dayofmonth("_ingestion_timestamp").isin(1, 4)
+    IncrementalOrders(spark, f"{workdir}/late", customers.limit(0)).run(bronze.filter(~late), cut)
+    got = IncrementalOrders(spark, f"{workdir}/late", customers).run(bronze, cut)
+    expected = silver_orders(bronze, customers).select(*K.ORDERS.output_columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_streaming_upsert_survives_restart_and_ignores_old_changes(spark, workdir):
     schema = "lsn bigint, op string, commit_ts timestamp, captured_at timestamp, order_id bigint, " \
         "after struct<customer_id:bigint,order_timestamp:timestamp,status:string,currency:string," \
