@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mercata.models import commerce_models as models
 from mercata.models.lifetime_value import lifetime_value
-from mercata.plans import analytics, audits, cdc, erasure, gold, incremental, journeys, refresh, rejections, snapshots
+from mercata.plans import analytics, audits, cdc, drift, erasure, gold, incremental, journeys, refresh, rejections, snapshots
 from mercata.plans.commerce import CONTRACTS, ENTITIES
 from mercata.plans.commerce import CUSTOMERS
 from mercata.plans.silver import Silver, conform_rows
@@ -213,6 +213,13 @@ def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return audits.column_profile({f"bronze_{e}": bronze[e] for e in ENTITIES})
 
 
+def load_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed loads whose prices, amounts or quantities are distributed unlike those of all earlier loads."""
+    history = drift.LoadHistory(spark, new_work_dir(spark, "load-history"))
+    history.take(BronzeFolder(spark, folder).__getitem__)
+    return history.report()
+
+
 # Analytics ------------------------------------------------------------------
 
 
