@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mercata.models import commerce_models as models
 from mercata.models.lifetime_value import lifetime_value
-from mercata.plans import analytics, audits, cdc, drift, erasure, gold, incremental, journeys, refresh, rejections, snapshots
+from mercata.plans import analytics, audits, cdc, drift, erasure, gold, incremental, journeys, outages, refresh, rejections, snapshots
 from mercata.plans.commerce import CONTRACTS, ENTITIES
 from mercata.plans.commerce import CUSTOMERS
 from mercata.plans.silver import Silver, conform_rows
@@ -514,6 +514,11 @@ def delivery_time_survival(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.delivery_time_survival(silver_of(spark, folder, materialize=True).shipments)
 
 
+def payment_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a payment method stopped working: at least three failed attempts in a row."""
+    return outages.payment_outages(silver_of(spark, folder, materialize=True).payments)
+
+
 # Models ---------------------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from mercata import jobs
-from mercata.plans import analytics, audits, cdc, gold, silver
+from mercata.plans import analytics, audits, cdc, gold, outages, silver
 from mercata.plans import commerce as K
 
 CASES = [
@@ -55,6 +55,7 @@ CASES = [
     ("category_country_cube", analytics.CATEGORY_COUNTRY_CUBE_SQL),
     ("product_pairs", analytics.PRODUCT_PAIRS_SQL),
     ("approx_heavy_hitter_products", analytics.HEAVY_HITTER_PRODUCTS_SQL),
+    ("payment_outages", outages.PAYMENT_OUTAGES_SQL),
 ]
 
 
