@@ -29,6 +29,7 @@ def basket_items(lines: DataFrame, basket: str = "order_id", item: str = "produc
 
 def pair_statistics(items: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs (a < b) found together in at least ``min_baskets`` baskets, with support, confidence and lift."""
+    items = materialize(items, "baskets")
     n_baskets = items.agg(F.count_distinct("basket")).scalar()
     item_counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("_baskets"))
     frequent = item_counts.filter(F.col("_baskets") >= min_baskets)
@@ -64,7 +65,7 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.001) -> DataFrame
     Baskets are built per order (the distinct products of one order) and
     mined with FP-Growth, whose support threshold is the same ceiling.
     """
-    baskets = items.groupBy("basket").agg(F.collect_set("item").alias("items"))
+    baskets = materialize(items.groupBy("basket").agg(F.collect_set("item").alias("items")), "baskets")
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
     return model.freqItemsets.select(
         F.array_sort("items").alias("items"),

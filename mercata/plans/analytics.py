@@ -142,13 +142,17 @@ def category_country_cube(
         .join(products.select("product_id", "category"), "product_id")
         .join(customers.select("customer_id", "country"), "customer_id")
     )
+    # The cube copies its input for every subtotal, so lines of one order and category are added up before.
+    per_order = lines.groupBy("order_id", "category", "country").agg(
+        F.sum("line_total").alias("line_total"), F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("lines")
+    )
     return (
-        lines.cube("category", "country")
+        per_order.cube("category", "country")
         .agg(
             F.grouping_id().cast("int").alias("grouping_id"),
             C.money_sum("line_total").alias("revenue"),
             F.sum("quantity").cast("bigint").alias("units"),
-            F.count(F.lit(1)).alias("line_count"),
+            F.sum("lines").alias("line_count"),
             F.count_distinct("order_id").alias("order_count"),
         )
         .select("category", "country", "grouping_id", "revenue", "units", "line_count", "order_count")
@@ -212,6 +216,7 @@ def rfm_scores(orders: DataFrame, as_of: dt.date = dt.date(2026, 3, 2)) -> DataF
         )
         .withColumn("recency_days", F.datediff(F.lit(as_of), F.col("_last_day")).cast("int"))
     )
+    measures = materialize(measures, "customer-measures")
     r = value_ranks(measures, "recency_days", ascending=False).select(
         "recency_days", quintile_score(F.col("_rank"), F.col("_n")).alias("r_score")
     )

@@ -197,23 +197,11 @@ def contract_audit(silver_tables: dict[str, DataFrame]) -> DataFrame:
         measures = [F.count(F.lit(1)).alias("_rows"), F.count_distinct(contract.key).alias("_keys")]
         non_null = [f.name for f in contract.fields if not f.nullable]
         measures += [F.count_if(F.col(c).isNull()).alias(c) for c in non_null]
-        stats = df.agg(*measures)
-        stack = ", ".join(f"'{c}', `{c}`" for c in non_null)
-        nulls = stats.selectExpr(
-            f"stack({len(non_null)}, {stack}) as (column_name, violations)"
-        ).select(
-            F.lit(entity).alias("table_name"),
-            "column_name",
-            F.lit("not_null").alias("check"),
-            F.col("violations").cast("bigint").alias("violations"),
-        )
-        keys = stats.select(
-            F.lit(entity).alias("table_name"),
-            F.lit(contract.key).alias("column_name"),
-            F.lit("primary_key").alias("check"),
-            (F.col("_rows") - F.col("_keys")).cast("bigint").alias("violations"),
+        stack = ", ".join(f"'{c}', 'not_null', `{c}`" for c in non_null)
+        found = df.agg(*measures).selectExpr(
+            f"stack({len(non_null) + 1}, {stack}, '{contract.key}', 'primary_key', _rows - _keys) as (column_name, check, violations)"
         )
-        frames += [nulls, keys]
+        frames.append(found.select(F.lit(entity).alias("table_name"), "column_name", "check", "violations"))
     types = spark.createDataFrame(
         type_rows, "table_name string, column_name string, check string, violations bigint"
     )

@@ -12,9 +12,8 @@ Per table, bronze rows = silver rows + rejection rows. Superseded versions are
 found by joining each valid row to its key's single winner (a join whose right
 side is unique per key, so adaptive skew splitting applies), and identical
 copies of a winner are counted with an aggregate; no window ever holds all
-versions of one key in one task. When the silver tables are materialised,
-each entity's standardised rows and winners are stored once as well, since
-several branches read them.
+versions of one key in one task. Each entity is standardised and its winners
+are chosen once: the silver tables to compare with are built from the same rows.
 """
 
 from __future__ import annotations
@@ -76,22 +75,36 @@ def _superseded(valid: DataFrame, winners: DataFrame, key: str) -> DataFrame:
     return losers.unionByName(copies)
 
 
-def entity_rejections(
-    bronze: DataFrame,
-    contract: EntityContract,
-    silver: Silver,
-) -> DataFrame:
+class TracedSilver(Silver):
+    """Silver tables that also show which rows they were chosen from."""
+
+    def __init__(self, silver: Silver):
+        super().__init__(silver.bronze, materialize=silver.materialize)
+        self._traced: dict[str, tuple[DataFrame, DataFrame]] = {}
+
+    def traced(self, entity: str) -> tuple[DataFrame, DataFrame]:
+        """All standardised rows, ``_ok`` if valid, and the winners among them, both with their raw id."""
+        if entity not in self._traced:
+            contract = K.CONTRACTS[entity]
+            rows = standardise(self.bronze(entity), contract, keep_raw_id=True).withColumn("_ok", row_valid(contract))
+            if self.materialize:
+                rows = materialize(rows, f"standardised-{entity}")
+            winners = latest_per_key(rows.filter("_ok").drop("_ok"), contract.key)
+            if self.materialize:
+                winners = materialize(winners, f"winners-{entity}")
+            self._traced[entity] = rows, winners
+        return self._traced[entity]
+
+    def winners(self, entity: str) -> DataFrame:
+        return self.traced(entity)[1].drop(RAW_ID)
+
+
+def entity_rejections(contract: EntityContract, silver: TracedSilver) -> DataFrame:
     """Rejections of one entity's bronze rows against the silver tables of ``silver``."""
     entity, key = contract.entity, contract.key
-    ok = row_valid(contract)
-    std = standardise(bronze, contract, keep_raw_id=True).withColumn("_ok", ok)
-    if silver.materialize:
-        std = materialize(std, f"standardised-{entity}")
+    std, winners = silver.traced(entity)
     invalid = _as_rejection(std.filter(~F.col("_ok")), entity, "invalid", first_failed_column(contract))
     valid = std.filter(F.col("_ok")).drop("_ok")
-    winners = latest_per_key(valid, key)
-    if silver.materialize:
-        winners = materialize(winners, f"winners-{entity}")
     out = [invalid, _as_rejection(_superseded(valid, winners, key), entity, "superseded")]
 
     if entity == "customers":
@@ -135,9 +148,8 @@ def entity_rejections(
 
 def silver_rejections(silver: Silver) -> DataFrame:
     """Rejections of all six entities."""
-    frames = [
-        entity_rejections(silver.bronze(e), K.CONTRACTS[e], silver) for e in K.ENTITIES
-    ]
+    traced = TracedSilver(silver)
+    frames = [entity_rejections(K.CONTRACTS[e], traced) for e in K.ENTITIES]
     result = frames[0]
     for f in frames[1:]:
         result = result.unionByName(f)

@@ -128,29 +128,34 @@ class Silver:
     def bronze(self, entity: str) -> DataFrame:
         return self._bronze(entity)
 
+    def winners(self, entity: str) -> DataFrame:
+        """The latest valid version of each key, before emails and parents are looked at."""
+        legacy = {"customers": K.CUSTOMERS_COMPAT, "products": K.PRODUCTS_COMPAT} if self.compat else {}
+        return conform_rows(self.bronze(entity), legacy.get(entity, K.CONTRACTS[entity]))
+
     @cached_property
     def customers(self) -> DataFrame:
-        return self._keep(silver_customers(self.bronze("customers"), compat=self.compat), "customers")
+        return self._keep(one_per_email(self.winners("customers")), "customers")
 
     @cached_property
     def products(self) -> DataFrame:
-        return self._keep(silver_products(self.bronze("products"), compat=self.compat), "products")
+        return self._keep(self.winners("products"), "products")
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self._keep(silver_orders(self.bronze("orders"), self.customers), "orders")
+        return self._keep(with_customer(self.winners("orders"), self.customers), "orders")
 
     @cached_property
     def order_items(self) -> DataFrame:
-        return self._keep(silver_order_items(self.bronze("order_items"), self.orders, self.products), "order_items")
+        return self._keep(reconciled_lines(self.winners("order_items"), self.orders, self.products), "order_items")
 
     @cached_property
     def payments(self) -> DataFrame:
-        return self._keep(silver_payments(self.bronze("payments"), self.orders), "payments")
+        return self._keep(after_order(self.winners("payments"), self.orders), "payments")
 
     @cached_property
     def shipments(self) -> DataFrame:
-        return self._keep(silver_shipments(self.bronze("shipments"), self.orders), "shipments")
+        return self._keep(of_live_order(self.winners("shipments"), self.orders), "shipments")
 
     def table(self, entity: str) -> DataFrame:
         if entity not in K.ENTITIES:
