@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from mercata.plans.cdc import capture_lag
 from mercata.plans.erasure import erase_customers
 from mercata.plans.snapshots import MartSnapshots
 from mercata.session import new_work_dir
+from mercata.sources import compact as compaction
 from mercata.sources.compact import Files, compact, compact_layer
 from mercata.sources.store import LakeStore
 from mercata.streaming.capture import CaptureHealth
@@ -42,6 +44,16 @@ def test_compaction_keeps_every_row(spark, monkeypatch):
     assert (again.row_count, again.files_before, again.files_after) == (3005, new.count, new.count)
 
 
+def test_tables_are_compacted_side_by_side(spark, monkeypatch):
+    store = LakeStore(spark, new_work_dir(spark, "compact-layer-test"))
+    for name in ("customers", "orders"):
+        store.write(spark.range(5), "bronze", name)
+    both = Barrier(2, timeout=60)
+    monkeypatch.setattr(LakeStore, "list_tables", lambda *_: spark.createDataFrame([("customers",), ("orders",)], "table_name string"))
+    monkeypatch.setattr(compaction, "compact", lambda *_: (both.wait(), (Files(2, 20), Files(1, 10)))[1])
+    assert sorted(map(tuple, compact_layer(store, "bronze").collect())) == [("customers", 5, 2, 1, 10), ("orders", 5, 2, 1, 10)]
+
+
 def test_folded_batches_read_the_same(spark):
     table = KeyedTable(spark, new_work_dir(spark, "fold-test"), "k", ("t",))
     batch = lambda rows: spark.createDataFrame(rows, "k int, t int, v string")
