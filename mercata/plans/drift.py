@@ -29,6 +29,9 @@ WATCHED = {
 
 SLOTS = 256
 
+#: Blocks of loads are compared in so many tasks. Slots are few bytes until they are dealt to blocks, too few for Spark to choose more tasks than one.
+TASKS = 256
+
 SUMMARIES = "loads.summaries"
 SUMMARY_KEY = ("table_name", "column_name", "_ingestion_timestamp")
 
@@ -76,6 +79,7 @@ def drift(summaries: DataFrame) -> DataFrame:
     by_level = slots.withColumn("level", F.explode(F.sequence(F.lit(0), F.length(F.bin("last")) - 1)))
     # In each pair of neighbouring blocks, the later one looks up how many values of the earlier one are no greater than its own.
     by_level = by_level.withColumn("pair", F.expr("shiftright(t, level + 1)")).withColumn("later", F.expr("shiftright(t, level) % 2 = 1"))
+    by_level = by_level.repartition(TASKS, "table_name", "column_name", "level", "pair")
     weight = F.when(F.col("later"), 0).otherwise(F.col("up_to") - F.col("below"))
     by_value = Window.partitionBy("table_name", "column_name", "level", "pair").orderBy("value")
     seen = by_level.select(

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from math import sqrt
 
 import pytest
 
-from mercata.plans.drift import WATCHED, LoadHistory
+from mercata.plans.drift import WATCHED, LoadHistory, drift
 from tests.conftest import bronze_frame
 
 START = dt.datetime(2024, 1, 1)
@@ -81,3 +82,11 @@ def test_no_loads(spark, tmp_path):
     history = LoadHistory(spark, str(tmp_path))
     history.take(lambda entity: bronze_frame(spark, entity, []))
     assert set(WATCHED) and history.report().count() == 0
+
+
+def test_blocks_of_loads_are_dealt_to_many_tasks(spark):
+    slots = "array<struct<value: bigint, below: bigint, up_to: bigint>>"
+    loads = [("orders", "tax_amount", dt.datetime(2024, 1, day), 1, [(day, 0, 1)]) for day in range(1, 9)]
+    summaries = spark.createDataFrame(loads, f"table_name string, column_name string, _ingestion_timestamp timestamp, value_count bigint, slots {slots}")
+    plan = drift(summaries)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(table_name#\d+, column_name#\d+, level#\d+, pair#\d+", plan)
