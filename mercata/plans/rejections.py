@@ -9,9 +9,8 @@ Stages, in pipeline order:
 * ``unreconciled``    - order lines of an order whose line sum differs from its subtotal.
 
 Per table, bronze rows = silver rows + rejection rows. Superseded versions are
-found by joining each valid row to its key's single winner (a join whose right
-side is unique per key, so adaptive skew splitting applies), and identical
-copies of a winner are counted with an aggregate; no window ever holds all
+the valid rows less one for each winner. Rows are counted by what is reported of them,
+so whole rows are not shuffled again, and no task ever holds all
 versions of one key in one task. Each entity is standardised and its winners
 are chosen once: the silver tables to compare with are built from the same rows.
 """
@@ -34,7 +33,7 @@ from mercata.operators.conform import (
     standardise,
 )
 from mercata.plans import commerce as K
-from mercata.plans.contracts import EntityContract
+from mercata.plans.contracts import LINEAGE_COLUMNS, EntityContract
 from mercata.plans.silver import Silver
 from mercata.session import materialize
 
@@ -52,27 +51,10 @@ def _as_rejection(df: DataFrame, entity: str, stage: str, rule=None) -> DataFram
     )
 
 
-def _superseded(valid: DataFrame, winners: DataFrame, key: str) -> DataFrame:
-    """Valid rows that lost their key: non-winning versions, plus all but one identical winner copy."""
-    cols = valid.columns
-    v, w = valid.alias("_v"), winners.alias("_w")
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(f"_v.{c}").eqNullSafe(F.col(f"_w.{c}"))
-    flagged = v.join(w, F.col(f"_v.{key}") == F.col(f"_w.{key}")).select(
-        *[F.col(f"_v.{c}").alias(c) for c in cols], same.alias("_is_winner")
-    )
-    losers = flagged.filter(~F.col("_is_winner")).drop("_is_winner")
-    copies = (
-        flagged.filter(F.col("_is_winner"))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .join(winners, key)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))))
-        .select(*cols)
-    )
-    return losers.unionByName(copies)
+def _superseded(valid: DataFrame, winners: DataFrame) -> DataFrame:
+    """Valid rows that lost their key: all but one row for each winner, told by raw id and lineage alone."""
+    told = [RAW_ID, *LINEAGE_COLUMNS]
+    return valid.select(*told).exceptAll(winners.select(*told))
 
 
 class TracedSilver(Silver):
@@ -105,7 +87,7 @@ def entity_rejections(contract: EntityContract, silver: TracedSilver) -> DataFra
     std, winners = silver.traced(entity)
     invalid = _as_rejection(std.filter(~F.col("_ok")), entity, "invalid", first_failed_column(contract))
     valid = std.filter(F.col("_ok")).drop("_ok")
-    out = [invalid, _as_rejection(_superseded(valid, winners, key), entity, "superseded")]
+    out = [invalid, _as_rejection(_superseded(valid, winners), entity, "superseded")]
 
     if entity == "customers":
         kept = newest_then_lowest(winners, "email", "_ingestion_timestamp", "customer_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mercata.plans import gold
 from mercata.plans.cdc import capture_lag
 from mercata.plans.erasure import erase_customers
+from mercata.plans.rejections import _superseded
 from mercata.plans.snapshots import MartSnapshots
 from mercata.session import new_work_dir
 from mercata.sources import compact as compaction
@@ -130,3 +131,11 @@ def test_capture_health_does_not_depend_on_batches(spark, parts):
         health.start(stream, f"{work}/checkpoint").awaitTermination()
     assert rows_of(health.hours()) == rows_of(capture_lag(rows).select(*health.hours().columns))
     assert 0 < health.settled().count() < health.hours().count()
+
+
+def test_superseded_rows_are_told_by_lineage_alone(spark):
+    valid = spark.createDataFrame([("O1", "a", 1, "f"), ("O1", "a", 1, "f"), ("O1", "b", 2, "g")], "order_id string, _raw_id string, _ingestion_timestamp int, _source_file string")
+    valid = valid.withColumn("wide", F.repeat("_raw_id", 9))
+    lost = _superseded(valid, valid.filter("_raw_id = 'a'").limit(1))
+    assert sorted(map(tuple, lost.collect())) == [("a", 1, "f"), ("b", 2, "g")]
+    assert "wide" not in lost._jdf.queryExecution().optimizedPlan().toString()
