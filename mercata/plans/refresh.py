@@ -121,8 +121,13 @@ class IncrementalOrders:
         return self.spark.read.schema(self.schema).parquet(self.root)
 
     def current(self) -> DataFrame:
-        """The newest valid version of every order of a known customer."""
-        return silver.with_customer(latest_per_key(self.stored().drop("load"), K.ORDERS.key), self.customers)
+        """The newest valid version of every order of a known customer.
+
+        A load holds an order once, so there is next to nothing to combine before the versions of an order meet;
+        trying it would sort all that a task reads.
+        """
+        versions = self.stored().drop("load").repartition(K.ORDERS.key)
+        return silver.with_customer(latest_per_key(versions, K.ORDERS.key), self.customers)
 
     def merge(self, loads: DataFrame, first: int = 0) -> None:
         """Store bronze rows, each load in its own partition; times up to ``first`` are one load."""

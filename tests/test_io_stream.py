@@ -138,6 +138,15 @@ def test_incremental_orders_resume_where_they_stopped(spark, workdir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_current_orders_are_read_without_sorting_each_file(spark, workdir):
+    customers = silver_customers(bronze_frame(spark, "customers", CUSTOMERS))
+    inc = IncrementalOrders(spark, f"{workdir}/unsorted", customers)
+    plan = inc.run(bronze_frame(spark, "orders", [_load(o, 1) for o in ORDERS]))._jdf.queryExecution().executedPlan().toString()
+    above = plan.split("FileScan parquet [order_id")[0]
+    steps = [line for line in above.splitlines() if "Exchange" in line or "Aggregate" in line]
+    assert "Exchange" in steps[-1]
+
+
 def test_incremental_orders_take_in_late_loads_and_late_customers(spark, workdir):
     customers = silver_customers(bronze_frame(spark, "customers", CUSTOMERS))
     bronze = bronze_frame(spark, "orders", [_load(o, day) for day, o in enumerate(ORDERS, 1)])
