@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from mercata.plans import gold
 from mercata.plans.cdc import capture_lag
+from mercata.plans.commerce import CONTRACTS
 from mercata.plans.erasure import erase_customers
 from mercata.plans.rejections import _superseded
-from mercata.plans.snapshots import MartSnapshots
+from mercata.plans.snapshots import MartSnapshots, SilverOverTime
 from mercata.session import new_work_dir
 from mercata.sources import compact as compaction
 from mercata.sources.compact import Files, compact, compact_layer
@@ -139,3 +140,19 @@ def test_superseded_rows_are_told_by_lineage_alone(spark):
     lost = _superseded(valid, valid.filter("_raw_id = 'a'").limit(1))
     assert sorted(map(tuple, lost.collect())) == [("a", 1, "f"), ("b", 2, "g")]
     assert "wide" not in lost._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_silver_over_time_reads_landed_rows_once(spark):
+    # made-up products: one re-sent with a new name, one landed late, one re-sent twice in a load
+    def product(n, name, day):
+        return (f"PROD00000{n}", name, "Toys", "Kites", "Brand", "10.00", "5.00", "2024-01-01 00:00:00", "True", dt.datetime(2024, 1, day), f"s3a://zone/products_{day}.csv")
+
+    rows = [product(1, "Old", 1), product(1, "New", 3), product(2, "Late", 5), product(3, "A", 2), product(3, "B", 2), product(3, "C", 9)]
+    columns = [*CONTRACTS["products"].columns, "_ingestion_timestamp", "_source_file"]
+    bronze = spark.createDataFrame(rows, ", ".join(f"{c} {'timestamp' if c == '_ingestion_timestamp' else 'string'}" for c in columns))
+    asked = []
+    times = [dt.datetime(2024, 1, day) for day in (6, 2, 4, 4)]
+    history = SilverOverTime(lambda entity: asked.append(entity) or bronze, times)
+    got = {t.day: sorted(r.product_name for r in history.at(t).products.collect()) for t in history.times}
+    assert got == {2: ["B", "Old"], 4: ["B", "New"], 6: ["B", "Late", "New"]}
+    assert asked == ["products"]
