@@ -10,16 +10,16 @@ Stages, in pipeline order:
 
 Per table, bronze rows = silver rows + rejection rows. Superseded versions are
 the valid rows less one for each winner. Rows are counted by what is reported of them,
-so whole rows are not shuffled again, and no task ever holds all
-versions of one key in one task. Each entity is standardised and its winners
-are chosen once: the silver tables to compare with are built from the same rows.
+so whole rows are shuffled only to choose the winners, and no task ever holds all
+versions of one key in one task. Winners are chosen once and stored with only the columns
+that later tests look at; only ids with several valid versions are searched for losers.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercata.operators.conform import (
@@ -28,19 +28,30 @@ from mercata.operators.conform import (
     latest_per_key,
     missing_parent,
     newest_then_lowest,
+    reconciled_orders,
     require_parent,
-    row_valid,
     standardise,
+    validate,
 )
 from mercata.plans import commerce as K
 from mercata.plans.contracts import LINEAGE_COLUMNS, EntityContract
 from mercata.plans.silver import Silver
 from mercata.session import materialize
 
+#: What the tests after the choice of a winner look at, beside its id and lineage.
+TESTED = {
+    "customers": ("email",),
+    "products": (),
+    "orders": ("customer_id", "order_timestamp", "order_status", "subtotal_amount"),
+    "order_items": ("order_id", "product_id", "line_total"),
+    "payments": ("order_id", "payment_timestamp"),
+    "shipments": ("order_id", "shipment_timestamp"),
+}
+
 OUTPUT = ["table_name", "record_id", "_source_file", "_ingestion_timestamp", "stage", "rule"]
 
 
-def _as_rejection(df: DataFrame, entity: str, stage: str, rule=None) -> DataFrame:
+def _as_rejection(df: DataFrame, entity: str, stage: str | Column, rule: Column | None = None) -> DataFrame:
     return df.select(
         F.lit(entity).alias("table_name"),
         F.col(RAW_ID).alias("record_id"),
@@ -51,43 +62,56 @@ def _as_rejection(df: DataFrame, entity: str, stage: str, rule=None) -> DataFram
     )
 
 
-def _superseded(valid: DataFrame, winners: DataFrame) -> DataFrame:
-    """Valid rows that lost their key: all but one row for each winner, told by raw id and lineage alone."""
-    told = [RAW_ID, *LINEAGE_COLUMNS]
+def _superseded(valid: DataFrame, winners: DataFrame, *more: str) -> DataFrame:
+    """Valid rows that lost their key: all but one row for each winner, told by raw id, lineage and ``more`` alone."""
+    told = [RAW_ID, *LINEAGE_COLUMNS, *more]
     return valid.select(*told).exceptAll(winners.select(*told))
 
 
+def _invalid_or_superseded(rows: DataFrame, winners: DataFrame, contract: EntityContract) -> DataFrame:
+    """Standardised rows that fail a row test, with its ``rule``, or lost their key.
+
+    Landed rows are read once for both, and valid rows of an id that has no other version are left out early.
+    """
+    told = rows.select(contract.key, RAW_ID, *LINEAGE_COLUMNS, first_failed_column(contract).alias("rule"))
+    contested = winners.filter("_versions > 1").withColumn("rule", F.lit(None).cast("string"))
+    ids = contested.select(contract.key, F.lit(True).alias("_contested"))
+    lost = told.join(ids, contract.key, "left").filter("rule is not null or _contested")
+    return _superseded(lost, contested, "rule")
+
+
 class TracedSilver(Silver):
-    """Silver tables that also show which rows they were chosen from."""
+    """Silver tables, as far as later tests look at them, that also show which rows they were chosen from."""
 
     def __init__(self, silver: Silver):
         super().__init__(silver.bronze, materialize=silver.materialize)
         self._traced: dict[str, tuple[DataFrame, DataFrame]] = {}
 
     def traced(self, entity: str) -> tuple[DataFrame, DataFrame]:
-        """All standardised rows, ``_ok`` if valid, and the winners among them, both with their raw id."""
+        """All standardised rows, and the winners among them with the number of their ``_versions``; both with their raw id."""
         if entity not in self._traced:
             contract = K.CONTRACTS[entity]
-            rows = standardise(self.bronze(entity), contract, keep_raw_id=True).withColumn("_ok", row_valid(contract))
-            if self.materialize:
-                rows = materialize(rows, f"standardised-{entity}")
-            winners = latest_per_key(rows.filter("_ok").drop("_ok"), contract.key)
+            rows = standardise(self.bronze(entity), contract, keep_raw_id=True)
+            winners = latest_per_key(validate(rows, contract), contract.key, versions="_versions")
+            winners = winners.select(contract.key, *TESTED[entity], *LINEAGE_COLUMNS, RAW_ID, "_versions")
+            if entity == "order_items":  # asked by several tests, so it is looked up once
+                known = self.products.select("product_id", F.lit(True).alias("_known"))
+                winners = winners.join(known, "product_id", "left").withColumn("_known", F.coalesce("_known", F.lit(False)))
             if self.materialize:
                 winners = materialize(winners, f"winners-{entity}")
             self._traced[entity] = rows, winners
         return self._traced[entity]
 
     def winners(self, entity: str) -> DataFrame:
-        return self.traced(entity)[1].drop(RAW_ID)
+        return self.traced(entity)[1].drop(RAW_ID, "_versions")
 
 
 def entity_rejections(contract: EntityContract, silver: TracedSilver) -> DataFrame:
     """Rejections of one entity's bronze rows against the silver tables of ``silver``."""
     entity, key = contract.entity, contract.key
     std, winners = silver.traced(entity)
-    invalid = _as_rejection(std.filter(~F.col("_ok")), entity, "invalid", first_failed_column(contract))
-    valid = std.filter(F.col("_ok")).drop("_ok")
-    out = [invalid, _as_rejection(_superseded(valid, winners), entity, "superseded")]
+    stage = F.when(F.col("rule").isNull(), "superseded").otherwise("invalid")
+    out = [_as_rejection(_invalid_or_superseded(std, winners, contract), entity, stage, F.col("rule"))]
 
     if entity == "customers":
         kept = newest_then_lowest(winners, "email", "_ingestion_timestamp", "customer_id")
@@ -97,13 +121,11 @@ def entity_rejections(contract: EntityContract, silver: TracedSilver) -> DataFra
         orphans = missing_parent(winners, silver.customers.select("customer_id"), "customer_id")
         out.append(_as_rejection(orphans, entity, "orphan"))
     elif entity == "order_items":
-        known = require_parent(
-            require_parent(winners, silver.orders.select("order_id"), "order_id"),
-            silver.products.select("product_id"),
-            "product_id",
-        )
-        out.append(_as_rejection(winners.join(known.select(key), key, "left_anti"), entity, "orphan"))
-        unreconciled = known.join(silver.order_items.select(key), key, "left_anti")
+        orders, of_product = silver.orders, winners.filter("_known")
+        known = require_parent(of_product, orders.select("order_id"), "order_id")
+        orphans = winners.filter("not _known").unionByName(missing_parent(of_product, orders.select("order_id"), "order_id"))
+        out.append(_as_rejection(orphans, entity, "orphan"))
+        unreconciled = missing_parent(known, reconciled_orders(known, orders), "order_id")
         out.append(_as_rejection(unreconciled, entity, "unreconciled"))
     elif entity == "payments":
         orphans = missing_parent(

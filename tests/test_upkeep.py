@@ -12,7 +12,8 @@ from mercata.plans import gold
 from mercata.plans.cdc import capture_lag
 from mercata.plans.commerce import CONTRACTS
 from mercata.plans.erasure import erase_customers
-from mercata.plans.rejections import _superseded
+from mercata.plans.rejections import TracedSilver, _superseded, silver_rejections
+from mercata.plans.silver import Silver
 from mercata.plans.snapshots import MartSnapshots, SilverOverTime
 from mercata.session import new_work_dir
 from mercata.sources import compact as compaction
@@ -142,6 +143,26 @@ def test_superseded_rows_are_told_by_lineage_alone(spark):
     assert "wide" not in lost._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_winners_are_stored_with_what_later_tests_look_at(spark):
+    # made-up lines: one re-sent, one of an unknown order, one broken
+    def line(n, order, price, day):
+        return ((f" item0000000{n}", order, "PROD000001", "1", price, "0", "5.00"), dt.datetime(2024, 1, day), f"s3a://zone/order_items_{day}.csv")
+
+    lines = [line(1, "ORD00000001", "5.00", 1), line(1, "ORD00000001", "5.00", 2), line(2, "ORD00000002", "5.00", 1), line(3, "ORD00000001", "4.00", 1)]
+    frames = {
+        "customers": [("CUST000001", "a@example.com", "A", "B", "US", "C", "2020-01-01", "VIP", "True")],
+        "products": [("PROD000001", "Kite", "Toys", "Kites", "Brand", "10.00", "5.00", "2024-01-01 00:00:00", "True")],
+        "orders": [("ORD00000001", "CUST000001", "2024-01-01 10:00:00", "completed", "USD", "5.00", "0", "0", "5.00", "paypal")],
+        "order_items": lines, "payments": [], "shipments": [],
+    }
+    silver = Silver({entity: bronze_frame(spark, entity, rows) for entity, rows in frames.items()}.__getitem__)
+    winners = TracedSilver(silver).traced("order_items")[1]
+    assert {"unit_price", "quantity", "discount_amount"}.isdisjoint(winners.columns)
+    assert {(r.order_item_id, r["_versions"]) for r in winners.collect()} == {("ITEM00000001", 2), ("ITEM00000002", 1)}
+    got = {(r.record_id, r["_ingestion_timestamp"].day, r.stage, r.rule) for r in silver_rejections(silver).collect()}
+    assert got == {(" item00000001", 1, "superseded", None), (" item00000002", 1, "orphan", None), (" item00000003", 1, "invalid", "line_total")}
+
+
 def test_silver_over_time_reads_landed_rows_once(spark):
     # made-up products: one re-sent with a new name, one landed late, one re-sent twice in a load
     def product(n, name, day):
