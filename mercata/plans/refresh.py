@@ -3,9 +3,9 @@
 ``full_refresh`` rebuilds the bronze, silver and gold tables of a
 ``LakeStore`` in one session. Each layer reads the *stored* layer below it,
 so every table's lineage starts at a stored table and a failed run can be
-resumed layer by layer. Tables are written parents first; the run stops at
-the first failure, leaving earlier tables replaced, and a rerun rebuilds the
-same tables and counts.
+resumed layer by layer. Tables are written parents first, and those that don't
+depend on each other side by side; the run stops at the first failure, leaving
+earlier tables replaced, and a rerun rebuilds the same tables and counts.
 
 ``IncrementalOrders`` keeps silver orders current by merging newly landed
 bronze batches instead of rebuilding the table.
@@ -14,6 +14,8 @@ bronze batches instead of rebuilding the table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +31,21 @@ REFRESH_LAYERS = (*LAYERS, "all")
 COUNT_SCHEMA = "layer string, table_name string, row_count bigint"
 
 
+#: Silver tables in the order in which they are written; those of a group don't depend on each other.
+SILVER_GROUPS = (("customers", "products"), ("orders",), ("order_items", "payments", "shipments"))
+
+
+def _write(store: LakeStore, layer: str, tables: dict[str, Callable[[], DataFrame]]) -> list[tuple[str, str, int]]:
+    return [(layer, name, rows) for name, rows in store.write_together(layer, tables).items()]
+
+
 def refresh_bronze(spark: SparkSession, store: LakeStore, raw_dir: str, load_time: dt.datetime | None = None):
     """Land each entity's CSV folder ``<raw_dir>/<entity>/`` into ``bronze.<entity>``."""
-    out = []
-    for entity in K.ENTITIES:
-        df = land_csv(spark, f"{raw_dir.rstrip('/')}/{entity}", K.CONTRACTS[entity].columns, load_time)
-        out.append(("bronze", entity, store.write(df, "bronze", entity).count()))
-    return out
+
+    def landed(entity: str) -> DataFrame:
+        return land_csv(spark, f"{raw_dir.rstrip('/')}/{entity}", K.CONTRACTS[entity].columns, load_time)
+
+    return _write(store, "bronze", {entity: partial(landed, entity) for entity in K.ENTITIES})
 
 
 def refresh_silver(store: LakeStore):
@@ -56,8 +66,8 @@ def refresh_silver(store: LakeStore):
         "shipments": lambda: silver.silver_shipments(b("shipments"), s("orders")),
     }
     out = []
-    for entity in K.ENTITIES:
-        out.append(("silver", entity, store.write(builders[entity](), "silver", entity).count()))
+    for group in SILVER_GROUPS:
+        out += _write(store, "silver", {entity: builders[entity] for entity in group})
     return out
 
 
@@ -72,7 +82,7 @@ class StoredSilver:
 def refresh_gold(store: LakeStore, run_time: dt.datetime | None = None):
     """Publish the six marts from stored silver."""
     marts = gold.build_marts(StoredSilver(store), run_time)
-    return [("gold", name, store.write(df, "gold", name).count()) for name, df in marts.items()]
+    return _write(store, "gold", {name: partial(lambda df: df, df) for name, df in marts.items()})
 
 
 def full_refresh(

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import shutil
 import tempfile
+import threading
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -92,6 +94,24 @@ def test_store_and_full_refresh(spark, workdir):
         full_refresh(spark, store, raw, "platinum")
 
 
+def test_tables_written_side_by_side_change_in_order_up_to_a_failure(spark, workdir):
+    store = LakeStore(spark, f"{workdir}/together")
+    names = ("customers", "products", "orders")
+    before = {name: store.write(spark.range(1), "bronze", name).count() for name in names}
+    meet = threading.Barrier(len(names), timeout=60)
+
+    def table(rows):
+        meet.wait()
+        if rows is None:
+            raise ValueError("unreadable")
+        return spark.range(rows)
+
+    with pytest.raises(ValueError, match="unreadable"):
+        store.write_together("bronze", {name: partial(table, rows) for name, rows in zip(names, (2, None, 3))})
+    assert {name: store.read("bronze", name).count() for name in names} == {**before, "customers": 2}
+    assert store.write_together("bronze", {name: partial(table, 4) for name in names}) == dict.fromkeys(names, 4)
+
+
 def _load(data, day, n=0):
     return (data, dt.datetime(2024, 1, day, 1), f"s3a://x/orders_202401{day:02d}_n{n:03d}.csv")
 
