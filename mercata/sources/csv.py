@@ -83,4 +83,4 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def base_name(uri) -> F.Column:
     """The last path segment of a file URI, for comparing ``file:/a`` with ``s3a://b/a``."""
-    return F.regexp_extract(uri, r"([^/]+)$", 1)
+    return F.substring_index(uri, "/", -1)

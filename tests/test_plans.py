@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from mercata import jobs
+from mercata.plans import commerce as K
+from mercata.plans.silver import conform_rows
+from mercata.sources.bronze import read_bronze
 
 CORE = [
     "silver_customers", "silver_orders", "silver_order_items", "silver_payments", "silver_shipments",
@@ -40,3 +45,10 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     plan = _plan(jobs.cdc_capture_lag(spark, sf_small))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("after" not in s.split("ReadSchema")[-1] for s in scans)
+
+
+def test_landed_text_is_parsed_once(spark, sf_small):
+    bronze = read_bronze(spark, sf_small, "order_items")
+    plan = _plan(conform_rows(bronze, K.ORDER_ITEMS))
+    for column in K.ORDER_ITEMS.columns:
+        assert len(re.findall(rf"\btrim\({column}#", plan)) == 1, column
